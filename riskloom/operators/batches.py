@@ -14,8 +14,9 @@ import riskloom
 # Functions that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(riskloom)
 
-# The most partial sums that are added up in any one place.
-FAN_IN = 16
+# The most partial sums, by number and by size, that are added up in any one place.
+_FAN_IN = 16
+_FAN_IN_BYTES = 256 << 20
 
 
 def to_matrix(arrays: pa.Array) -> np.ndarray:
@@ -30,6 +31,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, without overflow."""
+    return np.exp(-np.logaddexp(0.0, -margins))
+
+
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: str = "features") -> Column:
     """Apply a function from matrices to matrices to an array column, a batch at a time."""
 
@@ -40,13 +46,14 @@ def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: str = "feat
 
 
 def sum_batches(
-    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], fan_in: int = FAN_IN
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], length: int
 ) -> np.ndarray:
-    """The sum over all batches of a fixed-size vector, such as a gradient or a histogram.
+    """The sum over all batches of a vector of ``length`` doubles, such as a histogram.
 
-    Every partition adds up its own batches. The partial sums are then merged in a tree, so about
-    ``fan_in`` vectors are collected however many partitions there are.
+    Every partition adds up its own batches. The partial sums are then merged in a tree, so only
+    a handful of vectors is collected however many partitions there are.
     """
+    fan_in = min(_FAN_IN, max(2, _FAN_IN_BYTES // (8 * length)))
     partials = rows.mapInArrow(lambda batches: _add(map(statistic, batches)), "total binary")
     partitions = rows.rdd.getNumPartitions()
     while partitions > fan_in:
@@ -54,7 +61,7 @@ def sum_batches(
         partials = partials.repartition(partitions).mapInArrow(
             lambda batches: _add(_vectors(batches)), "total binary"
         )
-    return sum(_vectors(partials.toArrow().to_batches()))
+    return sum(_vectors(partials.toArrow().to_batches()), np.zeros(length))
 
 
 def _add(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from riskloom.functions.sql import constant_array
 from riskloom.operators.folds import training_folds
 from riskloom.operators.moments import DECIMALS, PEARSON, merge_moments, moments, pairwise_moments
 from riskloom.operators.vectors import Features
+from riskloom.operators.vocabulary import category_values
 from riskloom.schema import LABEL
 
 EXTREMES = 15
@@ -110,15 +111,16 @@ def heatmap(features: Features, names: Sequence[str]) -> DataFrame:
     )
 
 
-def indicator_correlations(categories: DataFrame, rows: int, defaults: int) -> DataFrame:
+def indicator_correlations(applications: DataFrame) -> DataFrame:
     """Per category: ``n_rows``, ``default_rate`` and the ``corr`` of its indicator with the label.
 
-    ``categories`` lists the label beside each ``column_name`` and ``category`` of a table with
-    that many ``rows`` and ``defaults``. Both sides are 0 or 1, so four counts give the
-    coefficient and no indicator is ever built.
+    Both sides are 0 or 1, so four counts give the coefficient and no indicator is ever built.
     """
+    labelled = applications.where(f"{LABEL} IS NOT NULL")
+    rows, defaults = labelled.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
     counts = (
-        categories.where("category IS NOT NULL")
+        category_values(labelled, [LABEL])
+        .where("category IS NOT NULL")
         .groupBy("column_name", "category")
         .agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({LABEL} = 1) AS n_defaults"))
     )

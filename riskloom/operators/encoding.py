@@ -15,7 +15,7 @@ from riskloom.operators.vocabulary import Vocabulary, category_values, entries
 def indicator_formulas(vocabulary: Vocabulary) -> list[Formula]:
     """``{column}_{category}``: 1 where the column holds exactly that text and otherwise 0."""
     return [
-        Formula(f"{column}_{category}", f"int({quote(column)} <=> {text(category)})")
+        Formula(f"{column}_{category}", f"int(string({quote(column)}) <=> {text(category)})")
         for column, category in entries(vocabulary)
     ]
 
@@ -47,9 +47,8 @@ def indicator_rows(encoded: DataFrame, vocabulary: Vocabulary, keep: Collection[
 def unseen_count(vocabulary: Vocabulary) -> str:
     """SQL for how many of a row's string columns hold a value that the vocabulary lacks."""
     unseen = (
-        f"int({quote(column)} IS NOT NULL"
-        f" AND NOT array_contains({constant_array(categories, 'string')}, {quote(column)}))"
-        for column, categories in vocabulary.items()
+        f"int(array_contains({constant_array(known, 'string')}, string({quote(column)})) IS FALSE)"
+        for column, known in vocabulary.items()
     )
     return " + ".join(["0", *unseen])
 

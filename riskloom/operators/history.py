@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import distinct_names, exact_name, measure_columns, require_columns
 from riskloom.functions.sql import Formula
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach, salted_join
 from riskloom.operators.profiles import Totals, aggregate, category_formulas, numeric_formulas
 from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
 from riskloom.schema import APPLICANT, LOAN, LOANS, STATEMENTS
@@ -74,6 +74,13 @@ def statement_profile(statements: DataFrame) -> DataFrame:
     return aggregate(statements, LOAN, statement_formulas(measure_columns(statements), vocabulary))
 
 
+def loan_history(loans: DataFrame, per_loan: DataFrame) -> DataFrame:
+    """Every loan row, repeats included, with its borrower and its loan's own profile."""
+    rows = loans.select(LOAN, APPLICANT)
+    # Copies of a row differ in nothing, so only their place in the input can spread them.
+    return salted_join(rows, per_loan.hint("merge"), LOAN, "left", F.monotonically_increasing_id())
+
+
 def loan_owners(loans: DataFrame) -> DataFrame:
     """Each loan that has a borrower, once, with the number of ``copies`` of its row.
 

@@ -36,14 +36,14 @@ class _Bracket:
     inside: float
 
 
-def exact_medians(features: Features, task_values: int = TASK_VALUES) -> DataFrame:
+def exact_medians(features: Features, rows: int, task_values: int = TASK_VALUES) -> DataFrame:
     """Per ``position``: ``n_values``, ``median_value``, ``min_value`` and ``max_value``.
 
-    The median of an even count is the mean of the two middle values. The rows are read more
-    than once, so materialize them first if they are costly to compute.
+    The median of an even count is the mean of the two middle values. ``rows`` is the row count.
+    A large table is read more than once, so materialize it first if it is costly to compute.
     """
     values = features.observations().selectExpr("position AS slot", "value")
-    medians = _medians(values, len(features.names), features.rows.count(), task_values)
+    medians = _medians(values, len(features.names), rows, task_values)
     return medians.withColumnRenamed("slot", "position")
 
 

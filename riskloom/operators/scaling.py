@@ -35,13 +35,13 @@ class Scaling:
     statistics: list[FeatureStatistics]
 
     @classmethod
-    def fit(cls, training: Features) -> Scaling:
-        """Find each feature's exact median and range."""
-        rows = training.rows.count()
+    def fit(cls, training: Features, rows: int | None = None) -> Scaling:
+        """Find each feature's exact median and range. Passing the row count saves a pass."""
+        rows = training.rows.count() if rows is None else rows
         return cls(
             [
                 FeatureStatistics(training.names[position], rows - n_values, *values)
-                for position, n_values, *values in sorted(exact_medians(training).collect())
+                for position, n_values, *values in sorted(exact_medians(training, rows).collect())
                 if n_values > 0
             ]
         )

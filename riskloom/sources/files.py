@@ -1,6 +1,7 @@
 """Small-file operations on any file system that Hadoop supports."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,13 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new JSON document so that readers find either all of it or no file."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, document)
+    move(spark, draft, path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     file_system, location = _locate(spark, path)

@@ -32,14 +32,18 @@ def read_input(
     """Read one of the lender's tables and check that its key columns and label are there.
 
     ``location`` is a Parquet or CSV file or folder, or ``table:NAME`` for a catalog table.
-    Required columns may be spelled in any case and come back in the spelling asked for.
     """
     table = _read_location(spark, location, name)
     required = (*REQUIRED_COLUMNS[name], *also_required)
+    return with_required_columns(table, required, f"{name} ({location})")
+
+
+def with_required_columns(table: DataFrame, required: Sequence[str], table_name: str) -> DataFrame:
+    """Check for columns that may be spelled in any case, and give them the spelling asked for."""
     spelling = {column.lower(): column for column in required if column not in table.columns}
     if spelling:
         table = table.toDF(*(spelling.get(column.lower(), column) for column in table.columns))
-    require_columns(table, required, f"{name} ({location})")
+    require_columns(table, required, table_name)
     return table
 
 

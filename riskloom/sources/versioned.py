@@ -109,10 +109,8 @@ class VersionedTable:
         return folder
 
     def _commit(self, manifest: _Manifest, label: str) -> None:
-        draft = f"{self._path}/manifests/{uuid.uuid4().hex}.draft"
-        final = f"{self._path}/manifests/{manifest.version:010d}.{_checked(label)}.json"
-        files.write_json(self._spark, draft, asdict(manifest))
-        files.move(self._spark, draft, final)
+        path = f"{self._path}/manifests/{manifest.version:010d}.{_checked(label)}.json"
+        files.publish_json(self._spark, path, asdict(manifest))
 
     def _manifest_path(self, label: str) -> str | None:
         return files.last_match(self._spark, f"{self._path}/manifests/*.{label}.json")
