@@ -20,12 +20,13 @@ def indicator_formulas(vocabulary: Vocabulary) -> list[Formula]:
     ]
 
 
-def one_hot(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def one_hot(table: DataFrame, vocabulary: Vocabulary, keep: Collection[str] = ()) -> DataFrame:
     """The table's other columns, then the vocabulary's indicators in place of its string columns.
 
-    No level is dropped as a baseline. Null and unknown values give 0 in all indicators.
+    No level is dropped as a baseline. Null and unknown values give 0 in all indicators. String
+    columns in ``keep`` pass through like those of other types.
     """
-    encoded = set(category_columns(table))
+    encoded = set(category_columns(table)).difference(keep)
     others = [Formula(name, quote(name)) for name in table.columns if name not in encoded]
     formulas = [*others, *indicator_formulas(vocabulary)]
     columns = table.selectExpr(*(formula.sql for formula in formulas))

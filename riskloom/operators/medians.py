@@ -53,9 +53,9 @@ def class_medians(features: Features, task_values: int = TASK_VALUES) -> DataFra
     values = features.where(f"{LABEL} IN (0, 1)").observations(LABEL).selectExpr(slot, "value")
     medians = _medians(values, 2 * len(features.names), features.rows.count(), task_values)
     by_class = [
-        F.expr(f"max(if(slot % 2 = {label}, {column}, NULL)) AS {prefix}_{outcome}")
+        F.expr(f"max(if(slot % 2 = {label}, {column}, {default})) AS {prefix}_{outcome}")
         for label, outcome in enumerate(("repaid", "not_repaid"))
-        for prefix, column in (("n", "n_values"), ("median", "median_value"))
+        for prefix, column, default in (("n", "n_values", "0"), ("median", "median_value", "NULL"))
     ]
     return medians.groupBy(F.expr("int(slot div 2) AS position")).agg(*by_class)
 

@@ -27,7 +27,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
     """
     train, test = read_table(spark, data_dir, TRAIN), read_table(spark, data_dir, TEST)
     vocabulary = shared_vocabulary(*fit_vocabularies(train, test))
-    encoded = one_hot(stack_applications(train, test), vocabulary)
+    encoded = one_hot(stack_applications(train, test), vocabulary, _KEYS)
     stored = write_table(encoded, f"{output_folder(spark, output)}/encoded", ["split"])
     return indicator_rows(stored, vocabulary, _KEYS)
 
