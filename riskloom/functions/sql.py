@@ -7,9 +7,12 @@ data goes through the escaping functions below.
 """
 
 import json
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
+_PLAIN_TEXT = re.compile(r'[\w ,.:+"\[\]-]*', re.ASCII)
+
 
 class Formula(NamedTuple):
     """A derived column: its exact name and the SQL that computes it."""
@@ -20,7 +23,7 @@ class Formula(NamedTuple):
 
 def text(value: str) -> str:
     """A string literal. Hex form keeps quotes, backslashes and ``${...}`` away from the parser."""
-    return f"string(x'{value.encode().hex()}')"
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(x'{value.encode().hex()}')"
 
 
 def quote(name: str) -> str:

@@ -61,7 +61,7 @@ def sum_batches(
         partials = partials.repartition(partitions).mapInArrow(
             lambda batches: _add(_vectors(batches)), "total binary"
         )
-    return sum(_vectors(partials.toArrow().to_batches()), np.zeros(length))
+    return sum((np.frombuffer(row.total) for row in partials.collect()), np.zeros(length))
 
 
 def _add(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -75,4 +75,4 @@ def _add(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for total in batch.column("total"):
-            yield np.frombuffer(total.as_buffer(), np.float64)
+            yield np.frombuffer(total.as_buffer())

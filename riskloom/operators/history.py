@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import distinct_names, exact_name, measure_columns, require_columns
-from riskloom.functions.sql import Formula
+from riskloom.functions.sql import Formula, quote
 from riskloom.operators.joins import attach, salted_join
 from riskloom.operators.profiles import Totals, aggregate, category_formulas, numeric_formulas
 from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
@@ -59,7 +59,7 @@ def statement_formulas(
     numbers: Sequence[str],
     vocabulary: Vocabulary,
     totals_of: Callable[[str], Totals] = Totals.of_values,
-    copies: str = "1L",
+    copies: str | None = None,
 ) -> list[Formula]:
     """The features of one loan: the statistics of its statements, then their categories."""
     return [
@@ -124,9 +124,15 @@ def history_features(
 
 
 def _client_formulas(loan_columns: Sequence[str]) -> list[Formula]:
-    column_of = {exact_name(column): column for column in loan_columns}
-    return numeric_formulas(
-        list(column_of),
-        CLIENT_PREFIX,
-        lambda name: Totals.of_repeated_values(column_of[name], "copies"),
-    )
+    column_of = {exact_name(column): quote(column) for column in loan_columns}
+
+    def totals(name: str) -> Totals:
+        # Features that are missing together share one count: the mean and the extremes of a
+        # column need a value of it, while all other features need only a statement.
+        stem, _, statistic = name.rpartition("_")
+        needs_value = statistic in ("mean", "max", "min")
+        witness = column_of[f"{stem}_max"] if needs_value else quote(loan_columns[0])
+        count, value = f"sum(if({witness} IS NULL, 0L, copies))", f"double({column_of[name]})"
+        return Totals(count, f"max({value})", f"min({value})", f"sum({value} * copies)")
+
+    return numeric_formulas(list(column_of), CLIENT_PREFIX, totals)

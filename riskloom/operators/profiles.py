@@ -41,13 +41,6 @@ class Totals:
         value = number(column)
         return cls(f"count({value})", f"max({value})", f"min({value})", f"sum({value})")
 
-    @classmethod
-    def of_repeated_values(cls, column: str, copies: str) -> Totals:
-        """Totals over rows that each stand for as many equal rows as ``copies`` says."""
-        value = number(column)
-        count = f"sum(if({value} IS NULL, 0L, {copies}))"
-        return cls(count, f"max({value})", f"min({value})", f"sum({value} * {copies})")
-
 
 def numeric_formulas(
     columns: Sequence[str], prefix: str, totals_of: Callable[[str], Totals] = Totals.of_values
@@ -67,16 +60,21 @@ def numeric_formulas(
     return formulas
 
 
-def category_formulas(vocabulary: Vocabulary, prefix: str, copies: str = "1L") -> list[Formula]:
+def category_formulas(
+    vocabulary: Vocabulary, prefix: str, copies: str | None = None
+) -> list[Formula]:
     """``{prefix}_{column}_{category}_count`` and ``_count_norm``.
 
-    The share divides by all of the key's rows, also those in which the column is null.
+    The share divides by all of the key's rows, also those in which the column is null. If a row
+    stands for several, ``copies`` names the column that says how many.
     """
+    all_rows = f"sum({copies})" if copies else "count(1)"
     formulas = []
     for column, category in entries(vocabulary):
         name = f"{prefix}_{column}_{category}_count"
-        count = f"sum(if({quote(column)} = {text(category)}, {copies}, 0L))"
-        formulas += [Formula(name, count), Formula(f"{name}_norm", f"{count} / sum({copies})")]
+        matches = f"{quote(column)} = {text(category)}"
+        count = f"sum(if({matches}, {copies}, 0))" if copies else f"count(if({matches}, 1, NULL))"
+        formulas += [Formula(name, count), Formula(f"{name}_norm", f"{count} / {all_rows}")]
     return formulas
 
 
@@ -85,7 +83,8 @@ def aggregate(table: DataFrame, key: str, formulas: Sequence[Formula]) -> DataFr
     keyed = table.where(f"{quote(key)} IS NOT NULL")
     if not formulas:
         return keyed.selectExpr(quote(key)).distinct()
-    profile = keyed.groupBy(F.expr(quote(key))).agg(*(F.expr(f.sql) for f in formulas))
+    columns = (F.expr(f"{formula.sql} AS _{index}") for index, formula in enumerate(formulas))
+    profile = keyed.groupBy(F.expr(quote(key))).agg(*columns)
     return profile.toDF(key, *distinct_names(f.name for f in formulas))
 
 

@@ -34,24 +34,35 @@ def fit_vocabularies(*tables: DataFrame, limit: int = MAX_CATEGORIES) -> list[Vo
     No category is ever left out: more than ``limit`` of them is an error, which usually means
     that a free-text or id column is among the inputs.
     """
-    found = union_all(
-        category_values(table).selectExpr(f"{index} AS table_index", "*")
-        for index, table in enumerate(tables)
-    )
-    found = found.where("category IS NOT NULL").distinct()
+    vocabularies: list[Vocabulary] = [{c: [] for c in category_columns(t)} for t in tables]
+    slots: list[tuple[str, list[str]]] = []
+    scans = []
+    for table, vocabulary in zip(tables, vocabularies):
+        if vocabulary:
+            scans.append(_numbered_values(table, list(vocabulary), first_slot=len(slots)))
+            slots += vocabulary.items()
+    if not scans:
+        return vocabularies
+    found = union_all(scans).where("category IS NOT NULL").distinct()
     rows = found.limit(limit + 1).collect()
     if len(rows) > limit:
-        widest = found.groupBy("table_index", "column_name").count().orderBy(F.desc("count"))
-        _, column, count = widest.first()
+        slot, count = found.groupBy("slot").count().orderBy(F.desc("count")).first()
         raise InputError(
-            f"more than {limit} categories cannot be made into columns; {column} has {count}"
+            f"more than {limit} categories cannot be made columns; {slots[slot][0]} has {count}"
         )
-    vocabularies = [{name: [] for name in category_columns(table)} for table in tables]
-    for index, column, category in sorted(rows):
-        vocabularies[index][column].append(category)
+    for slot, category in sorted(rows):
+        slots[slot][1].append(category)
     return vocabularies
 
 
+def _numbered_values(table: DataFrame, columns: list[str], first_slot: int) -> DataFrame:
+    """Like :func:`category_values` with a number for each column, which is cheaper to group by."""
+    if len(columns) == 1:
+        return table.selectExpr(f"{first_slot} AS slot", f"{quote(columns[0])} AS category")
+    pairs = ", ".join(f"{slot}, {quote(name)}" for slot, name in enumerate(columns, first_slot))
+    return table.selectExpr(f"stack({len(columns)}, {pairs}) AS (slot, category)")
+
+
 def entries(vocabulary: Vocabulary) -> list[tuple[str, str]]:
     """All (column, category) pairs, in the order their derived columns appear."""
     return [(column, category) for column, values in vocabulary.items() for category in values]

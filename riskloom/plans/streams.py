@@ -64,7 +64,7 @@ def stream_application_scoring(
     folder, at = output_folder(spark, output), Locations.in_folder(spark, data_dir)
     fit_and_save(spark, at.train, at.loans, at.statements, f"{folder}/saved_models")
     test, loans, statements = (read_table(spark, data_dir, t) for t in (TEST, LOANS, STATEMENTS))
-    job = ScoringStream(spark, f"{folder}/scoring", f"{folder}/saved_models", loans, statements)
+    job = ScoringStream(spark, f"{folder}/scoring", loans, statements, f"{folder}/saved_models")
     return backfill(job, test, APPLICANT).drop("n_unseen")
 
 

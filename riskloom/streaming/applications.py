@@ -19,9 +19,9 @@ class ScoringStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        model_folder: str,
         loans: DataFrame,
         statements: DataFrame,
+        model_folder: str,
     ) -> None:
         super().__init__(spark, folder)
         self._scorer = Scorer.load(spark, model_folder)
