@@ -85,10 +85,10 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     seen: Counter[str] = Counter()
     columns = []
     for name in names:
-        seen[name.casefold()] += 1
-        variant = seen[name.casefold()]
-        needs_suffix = variant > 1 or _CASE_SUFFIX.search(name)
-        columns.append(f"{name}__case{variant}" if needs_suffix else name)
+        folded = name.casefold()
+        seen[folded] += 1
+        needs_suffix = seen[folded] > 1 or _CASE_SUFFIX.search(folded)
+        columns.append(f"{name}__case{seen[folded]}" if needs_suffix else name)
     return columns
 
 

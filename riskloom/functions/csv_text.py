@@ -4,6 +4,8 @@ Every function takes and returns a SQL fragment. The patterns use possessive qua
 run in linear time and constant stack on fields of any length.
 """
 
+from collections.abc import Collection
+
 from riskloom.functions.sql import text
 
 # What spreadsheets, databases and C runtimes write for a missing value.
@@ -34,7 +36,9 @@ TYPE_PATTERNS = {
     "bigint": r"[+-]?[0-9]++",
     "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
     "boolean": r"(?i:true|false)",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}.*+)?",
 }
+PLAIN_TYPES = ("bigint", "double", "boolean")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -74,11 +78,12 @@ def parse_as(field: str, type_name: str) -> str:
     return f"if({fits}, try_cast({field} AS {type_name}), NULL)"
 
 
-def fitting_types(field: str) -> str:
+def fitting_types(field: str, candidates: Collection[str]) -> str:
     """A bit set of the types that the field fits, null if missing. Combine with ``bit_and``."""
     bits = " + ".join(
         f"if({parse_as(field, type_name)} IS NULL, 0, {1 << bit})"
         for bit, type_name in enumerate(TYPE_PATTERNS)
+        if type_name in candidates
     )
     return f"if({unless_missing(field)} IS NULL, NULL, {bits})"
 

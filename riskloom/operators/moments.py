@@ -7,6 +7,7 @@ recognised exactly and not by a sum of squares that is merely close to zero.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -86,25 +87,27 @@ def pairwise_moments(features: Features) -> DataFrame:
 
 def _matrix_moments(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> _Moments:
     """Moments of the column pairs (a, b). Columns that are missing in the same rows share work."""
-    present = ~np.isnan(matrix)
     alike: dict[bytes, list[int]] = {}
-    for column, pattern in enumerate(np.packbits(present, axis=0).T):
+    for column, pattern in enumerate(np.packbits(np.isnan(matrix), axis=0).T):
         alike.setdefault(pattern.tobytes(), []).append(column)
+    groups = [(np.array(c), matrix.T[c], ~np.isnan(matrix[:, c[0]])) for c in alike.values()]
 
     # Entry [i, j] describes column i over the rows in which column j is present too.
     count, mean, squares, products, low, high = np.zeros((6, matrix.shape[1], matrix.shape[1]))
-    for columns in alike.values():
-        rows = present[:, columns[0]]
-        block, seen = matrix[rows], present[rows]
-        n = seen.sum(axis=0)
-        centre = block.sum(axis=0, where=seen) / np.maximum(n, 1)
-        centred = np.where(seen, block - centre, 0.0)
-        count[:, columns] = n[:, None]
-        mean[:, columns] = centre[:, None]
-        squares[:, columns] = np.einsum("ij,ij->j", centred, centred)[:, None]
-        products[:, columns] = centred.T @ centred[:, columns]
-        low[:, columns] = np.fmin.reduce(block, axis=0, initial=np.inf)[:, None]
-        high[:, columns] = np.fmax.reduce(block, axis=0, initial=-np.inf)[:, None]
+
+    def centred(values: np.ndarray, cells: tuple) -> np.ndarray:
+        count[cells] = values.shape[1]
+        low[cells] = values.min(axis=1, initial=np.inf, keepdims=True)
+        high[cells] = values.max(axis=1, initial=-np.inf, keepdims=True)
+        mean[cells] = centre = values.sum(axis=1, keepdims=True) / max(values.shape[1], 1)
+        values -= centre
+        squares[cells] = np.einsum("ij,ij->i", values, values)[:, None]
+        return values
+
+    for (i, x, has_x), (j, y, has_y) in combinations_with_replacement(groups, 2):
+        both, cells, mirrored = np.flatnonzero(has_x & has_y), (i[:, None], j), (j[:, None], i)
+        block = centred(x.take(both, axis=1), cells) @ centred(y.take(both, axis=1), mirrored).T
+        products[cells], products[mirrored] = block, block.T
 
     result = {"n_pairs": count[a, b].astype(np.int64), "sxy": products[a, b]}
     for v, cells in (("x", (a, b)), ("y", (b, a))):

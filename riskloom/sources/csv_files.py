@@ -46,7 +46,8 @@ def read_csv(
 
     With a schema, columns are matched by name and a value that does not fit its type fails the
     job. Without one, an extra pass finds the narrowest type that fits all values of each column.
-    Spark's own inference is not used because one ``NA`` would turn numbers into categories.
+    Spark's own inference is not used because one ``NA`` would turn numbers into categories. ISO
+    dates and times become timestamps, since as text each of them would be a category.
     """
     fields = read_csv_text(spark, path, multiline)
     if schema is None:
@@ -69,8 +70,7 @@ def _with_inferred_types(fields: DataFrame) -> DataFrame:
     columns = [quote(name) for name in fields.columns]
     if not columns:
         return fields
-    fitting = fields.selectExpr(
-        *(f"bit_and({csv_text.fitting_types(c)}) AS c{i}" for i, c in enumerate(columns))
-    )
+    bit_sets = (csv_text.fitting_types(column, csv_text.TYPE_PATTERNS) for column in columns)
+    fitting = fields.selectExpr(*(f"bit_and({bits}) AS c{i}" for i, bits in enumerate(bit_sets)))
     types = fitting.selectExpr(*map(csv_text.narrowest_type, fitting.columns)).first()
     return fields.selectExpr(*map(csv_text.parse_as, columns, types)).toDF(*fields.columns)

@@ -124,7 +124,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     evidence = fields.groupBy("file_id", "place", "n_fields").agg(
         F.expr(f"count({csv_text.unless_missing('field')}) AS n"),
-        F.expr(f"bit_and({csv_text.fitting_types('field')}) AS fitting"),
+        F.expr(f"bit_and({csv_text.fitting_types('field', csv_text.PLAIN_TYPES)}) AS fitting"),
     )
     columns = _headers(lines).selectExpr(
         "file_id", "array_size(header) AS n_columns", "posexplode(header) AS (place, column_name)"

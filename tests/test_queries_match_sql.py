@@ -26,8 +26,9 @@ def _check(spark, name: str, data_dir: str) -> None:
 
 
 def test_only_models_and_estimates_lack_sql():
-    others = [query for name, query in QUERIES.items() if name not in WITH_SQL]
-    assert all(q.__module__.endswith("training") or q.__name__.startswith("approx") for q in others)
+    models = {name for name, query in QUERIES.items() if query.__module__.endswith("training")}
+    estimates = {name for name in QUERIES if name.startswith("approx_")}
+    assert QUERIES.keys() - WITH_SQL == {*models, "stream_application_scoring", *estimates}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
