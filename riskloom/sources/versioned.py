@@ -54,6 +54,11 @@ class VersionedTable:
         """The small facts that were stored along with the latest write."""
         return self._manifest().notes
 
+    def live_folders(self) -> list[str]:
+        """The data folders of the current rows. Others may go once no job needs older versions."""
+        manifest = self._manifest()
+        return [f"{self._path}/data/{name}" for name in (*manifest.snapshots, *manifest.changes)]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         manifest = self._manifest()

@@ -56,6 +56,7 @@ def test_upserts_replace_and_clear_keys_before_and_after_folding(spark, tmp_path
     assert rows(stored.read()) == [(1, "x"), (2, "back"), (3, "d"), (4, "z")]
     assert rows(stored.upserted("one")) == [(1, "x"), (4, "y")]
     assert stored.notes() == {"source": "feed"}
+    assert rows(spark.read.parquet(*stored.live_folders())) == rows(stored.read())
     assert stored.has("one") and not stored.has("ne")
     with pytest.raises(InputError, match="label"):
         stored.has("*")
