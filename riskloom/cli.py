@@ -74,9 +74,10 @@ class _Commands:
 
     def resume(self) -> None:
         """Cross-validate fold by fold, continuing whatever the output folder already holds."""
-        learner = learner_for(self.options.model_type, **dict(self.options.set))
-        job = ResumableTraining(self.spark, self._inputs(), self.output, learner, self.options.folds)
-        job.run(self.options.max_folds)
+        options = self.options
+        learner = learner_for(options.model_type, **dict(options.set))
+        job = ResumableTraining(self.spark, self._inputs(), self.output, learner, options.folds)
+        job.run(options.max_folds)
         if job.is_finished():
             _show(job.metrics().orderBy("fold"))
 

@@ -100,7 +100,7 @@ class BorrowerProfiles:
             self._profiles.replace(self._summarise(self._book.loans()), INITIAL)
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Merge a delivery and refresh its borrowers. Repeating it finishes what is left, if any."""
+        """Merge a delivery and refresh its borrowers. A repeat only finishes what is undone."""
         self._book.apply(changes, label)
         if not self._profiles.has(label):
             affected = self._book.borrowers_affected_by(label)

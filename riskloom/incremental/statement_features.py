@@ -1,5 +1,8 @@
 """Stored client features that take in new statements without reading the earlier ones."""
 
+from collections.abc import Callable
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ class StatementFeatures:
         self._loans = loans
 
     def add(self, statements: DataFrame, label: str) -> None:
-        """Take in a delivery. Repeating its label counts nothing twice and finishes what is left."""
+        """Take in a delivery. Repeating its label only finishes what is left undone, if any."""
         if not self._totals.has(label):
             self._merge_totals(statements, label)
         if self._features.has(label):
@@ -45,7 +48,7 @@ class StatementFeatures:
             self._refresh_touched(label, layout)
         else:
             # New columns concern every row, so all are derived anew from the stored totals.
-            rows = self._extend(self._applicants, loan_owners(self._loans), self._totals.read(), layout)
+            rows = _extend(self._applicants, loan_owners(self._loans), self._totals.read(), layout)
             self._features.replace(rows, label, **layout)
 
     def read(self) -> DataFrame:
@@ -59,22 +62,14 @@ class StatementFeatures:
         return owners.select(APPLICANT).distinct()
 
     def _merge_totals(self, statements: DataFrame, label: str) -> None:
-        numbers, categories = measure_columns(statements), category_columns(statements)
-        group = [LOAN, *map(quote, categories)]
-        columns = [(f"{column}_{kind}", column, kind) for column in numbers for kind in _MERGED_BY]
-        delivered = statements.groupBy(*group).agg(
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(getattr(Totals.of_values(c), kind)).alias(name) for name, c, kind in columns),
-        )
-        with cached(delivered):
+        numbers = measure_columns(statements)
+        with cached(_add_up(statements, numbers, Totals.of_values, "count(*)")) as delivered:
             [vocabulary] = fit_vocabularies(delivered)
             totals = delivered.where(f"{LOAN} IS NOT NULL")
             if self._totals.exists():
                 vocabulary = _union(self._totals.notes()["vocabulary"], vocabulary)
                 earlier = self._totals.read().join(totals.select(LOAN), LOAN, "left_semi")
-                merged = (F.expr(getattr(_stored(c), kind)).alias(name) for name, c, kind in columns)
-                grouped = totals.unionByName(earlier).groupBy(*group)
-                totals = grouped.agg(F.expr("sum(n_rows) AS n_rows"), *merged)
+                totals = _add_up(totals.unionByName(earlier), numbers, _stored, "sum(n_rows)")
             self._totals.upsert(totals, label, numbers=numbers, vocabulary=vocabulary)
 
     def _refresh_touched(self, label: str, layout: dict) -> None:
@@ -83,12 +78,20 @@ class StatementFeatures:
             totals = self._totals.read().join(owners.select(LOAN), LOAN, "left_semi")
             stored = self._features.read().join(touched, APPLICANT, "left_semi")
             applicants = keep_columns(stored, self._applicants.columns)
-            self._features.upsert(self._extend(applicants, owners, totals, layout), label, **layout)
+            self._features.upsert(_extend(applicants, owners, totals, layout), label, **layout)
+
 
-    @staticmethod
-    def _extend(applicants: DataFrame, owners: DataFrame, totals: DataFrame, layout: dict) -> DataFrame:
-        formulas = statement_formulas(layout["numbers"], layout["vocabulary"], _stored, "n_rows")
-        return attach(applicants, client_profile(owners, aggregate(totals, LOAN, formulas)), APPLICANT)
+def _add_up(
+    rows: DataFrame, numbers: list[str], totals_of: Callable[[str], Totals], row_count: str
+) -> DataFrame:
+    """The totals to store for each loan and status, from statements or from other totals."""
+    totals = (
+        F.expr(f"{sql} AS {quote(f'{column}_{kind}')}")
+        for column in numbers
+        for kind, sql in asdict(totals_of(column)).items()
+    )
+    groups = rows.groupBy(LOAN, *map(quote, category_columns(rows)))
+    return groups.agg(F.expr(f"{row_count} AS n_rows"), *totals)
 
 
 def _stored(column: str) -> Totals:
@@ -97,5 +100,10 @@ def _stored(column: str) -> Totals:
     return Totals(**merged)
 
 
+def _extend(applicants: DataFrame, owners: DataFrame, totals: DataFrame, layout: dict) -> DataFrame:
+    formulas = statement_formulas(layout["numbers"], layout["vocabulary"], _stored, "n_rows")
+    return attach(applicants, client_profile(owners, aggregate(totals, LOAN, formulas)), APPLICANT)
+
+
 def _union(known: Vocabulary, found: Vocabulary) -> Vocabulary:
     return {column: sorted({*values, *found[column]}) for column, values in known.items()}

@@ -56,7 +56,7 @@ def write_correlation_report(spark: SparkSession, train: str, output: str) -> Co
 def write_class_density(
     spark: SparkSession, train: str, output: str, feature: str = BENCHMARK_SCORE
 ) -> DataFrame:
-    """Write one feature's density among repaid and among unpaid applications to ``class_density``."""
+    """Write ``class_density``: one feature's curves for repaid and for unpaid applications."""
     return _write_curves(_read_with_feature(spark, train, feature), feature, output)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import side_by_side
 from riskloom.functions.columns import measure_columns
-from riskloom.functions.sql import quote
 from riskloom.incremental.statement_features import StatementFeatures
 from riskloom.operators.column_summary import control_totals, per_table
 from riskloom.operators.history import history_features, loan_profile
@@ -18,7 +17,7 @@ from riskloom.operators.projection import keep_columns, nan_to_null
 from riskloom.operators.vectors import Features
 from riskloom.operators.vocabulary import fit_vocabularies
 from riskloom.schema import APPLICANT
-from riskloom.sources.csv_files import read_csv_text, write_csv
+from riskloom.sources.csv_files import read_csv_verbatim, write_csv
 from riskloom.sources.inputs import Inputs, Locations, stack_applications
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import write_table
@@ -61,7 +60,7 @@ class FeatureTable:
         return Features.pack(self.rows, self.history_columns(), keys).long(*keys)
 
     def stored(self, path: str) -> FeatureTable:
-        """Write both wide tables, to ``split=train`` and ``split=test``, and read them from there."""
+        """Write the wide tables to ``split=train`` and ``split=test``, and read from there."""
         return replace(self, rows=write_table(self.rows, path, ["split"]))
 
 
@@ -81,8 +80,7 @@ def export_feature_table(spark: SparkSession, locations: Locations, output: str)
     def export(split: str) -> DataFrame:
         path, wide = f"{output}/{split}_bureau_raw", table.wide(split)
         write_csv(wide, path)
-        typed = (f"CAST({quote(f.name)} AS {f.dataType.simpleString()})" for f in wide.schema)
-        return read_csv_text(spark, path, multiline=True).selectExpr(*typed).toDF(*wide.columns)
+        return read_csv_verbatim(spark, path, wide.schema, multiline=True)
 
     splits = list(table.own_columns)
     exported = side_by_side(spark, [partial(export, split) for split in splits])

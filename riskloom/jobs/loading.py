@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.concurrency import side_by_side
-from riskloom.errors import MissingInputError
+from riskloom.errors import InputError, MissingInputError
 from riskloom.operators.column_summary import control_totals, per_table
 from riskloom.schema import REQUIRED_COLUMNS, UPLOADS
 from riskloom.sources import files
@@ -33,6 +33,8 @@ def load_csv_inputs(
     def read(name: str, path: str) -> DataFrame:
         if not files.exists(spark, path):
             raise MissingInputError(f"{name}: there is no file or folder {path}")
+        if any(files.contains(spark, f"{output}/{table}", path) for table in INPUT_NAMES):
+            raise InputError(f"writing the tables to {output} would overwrite the input {path}")
         table = read_csv(spark, path, (schemas or {}).get(name), multiline)
         return with_required_columns(table, REQUIRED_COLUMNS[name], f"{name} ({path})")
 

@@ -56,9 +56,10 @@ class ResumableTraining:
             for fold in chosen:
                 _log.info("run %d is fitting fold %d", run_no, fold)
                 scored = self._learner.fit(training.only_folds([fold])).score(vectors.rows)
-                outcome = (f"{fold} AS model_fold", "probabilities[0] AS score", f"{run_no} AS run_no")
-                rows = scored.selectExpr("split", APPLICANT, LABEL, "fold", *outcome)
-                self._scores.append(rows, f"fold-{fold}")
+                rows = scored.selectExpr(
+                    "*", f"{fold} AS model_fold", "probabilities[0] AS score", f"{run_no} AS run_no"
+                )
+                self._scores.append(rows.drop("probabilities"), f"fold-{fold}")
         if chosen == missing and not self.is_finished():
             means = self.test_scores().groupBy(APPLICANT).agg(F.avg("probability").alias(LABEL))
             write_csv(means, predictions_path(self._folder, self._learner.model_type))
@@ -70,7 +71,7 @@ class ResumableTraining:
         return files.exists(self._spark, f"{self._folder}/finished.json")
 
     def test_scores(self) -> DataFrame:
-        """Every test application's probability by each finished fold, and the run that fitted it."""
+        """Each finished fold's probability for every test application, and the run it came from."""
         scores = self._scores.read().where(IS_TEST)
         return scores.selectExpr(APPLICANT, "model_fold AS fold", "score AS probability", "run_no")
 

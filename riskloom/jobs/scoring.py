@@ -38,5 +38,7 @@ def score_applications(
     """Score the applications at a location with saved models; see :meth:`Scorer.score`."""
     scorer = Scorer.load(spark, model_folder)
     needed = scorer.layout.application_columns()
-    history = scorer.history(read_input(spark, loans, LOANS), read_input(spark, statements, STATEMENTS))
+    history = scorer.history(
+        read_input(spark, loans, LOANS), read_input(spark, statements, STATEMENTS)
+    )
     return scorer.score(read_input(spark, applications, TEST, needed), history)

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.vectors import Features
 from riskloom.schema import APPLICANT
 
+# Once there are enough partitions to fill a large cluster, they grow before they multiply further.
+_ENOUGH_PARTITIONS = 4096
+_MAX_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -36,7 +40,8 @@ class TrainingSet:
         Placement and order follow from the ids alone. Random draws are made per partition, so
         this makes them the same on any cluster, for any input order and after any task retry.
         """
-        partitions = max(1, math.ceil(self.rows * len(self.features.names) / cells))
+        wanted = max(1, math.ceil(self.rows * len(self.features.names) / cells))
+        partitions = max(min(wanted, _ENOUGH_PARTITIONS), wanted // _MAX_GROWTH)
         return rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT)
 
 

@@ -74,7 +74,7 @@ class ModelData:
     def training_set(self, vectors: Features) -> TrainingSet:
         """The training rows among some of these vectors, checked to be fit for training."""
         rows = self.row_count("train")
-        by_class = [[self._counts["train", k, label] for k in range(self.folds)] for label in (0, 1)]
+        by_class = [[self._counts["train", k, y] for k in range(self.folds)] for y in (0, 1)]
         unlabelled = rows - sum(map(sum, by_class))
         if unlabelled:
             raise InputError(f"{LABEL} is neither 0 nor 1 in {unlabelled} row(s) of {TRAIN}")
@@ -94,7 +94,7 @@ class ModelData:
             )
             for name, table in self.inputs.by_name().items()
         )
-        history_columns = sum(map(len, self.layout.history.names_by_origin().values()))
+        history_columns = len(self.layout.history.names())
         derived = [
             (stage, name, self.row_count(split), columns)
             for split, name in (("train", TRAIN), ("test", TEST))

@@ -70,10 +70,9 @@ class FeatureLayout:
         ``history`` holds the history features of this layout. ``keep`` lists SQL expressions
         to carry along.
         """
-        history_names = [name for names in self.history.names_by_origin().values() for name in names]
         elements = [
             *map(number, self.numbers),
-            *map(number, distinct_names(history_names)),
+            *map(number, distinct_names(self.history.names())),
             *(f"double({formula.sql})" for formula in indicator_formulas(self.indicators)),
         ]
         vector = f"{array_of(elements, 'double')} AS features"

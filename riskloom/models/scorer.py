@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,10 +93,10 @@ class Scorer:
         self.check(applications)
         keep = [
             APPLICANT,
-            "has_loans IS NOT NULL AS has_loans",
+            "_found IS NOT NULL AS has_loans",
             f"{unseen_count(self.layout.indicators)} AS n_unseen",
         ]
-        vectors = self.layout.encode(applications, history.selectExpr("*", "1 AS has_loans"), keep)
+        vectors = self.layout.encode(applications, history.selectExpr("*", "1 AS _found"), keep)
         prepared = self.scaling.apply(vectors) if self.scaling else vectors
         return self.models.score(prepared.rows).selectExpr(
             APPLICANT, "has_loans", f"{MEAN_PROBABILITY} AS {LABEL}", "n_unseen"

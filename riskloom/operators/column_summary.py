@@ -79,7 +79,9 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(table: DataFrame, outputs: Mapping[str, Callable[[T.StructField], str]]) -> DataFrame:
+def _summarise(
+    table: DataFrame, outputs: Mapping[str, Callable[[T.StructField], str]]
+) -> DataFrame:
     """Aggregate the table to a single row of arrays and unfold that to one row per column."""
     outputs = {
         "column_name string": lambda field: text(exact_name(field.name)),

@@ -49,11 +49,11 @@ def with_ranks(correlations: DataFrame) -> DataFrame:
     Ties go by name, and an undefined correlation has no rank. The input has one row per feature,
     so it is small whatever the size of the data.
     """
-    ranks = (
-        f"if(corr IS NULL, NULL, row_number() OVER (ORDER BY {order} NULLS LAST, feature)) AS {name}"
-        for name, order in (("signed_rank", "corr"), ("strength_rank", "abs(corr) DESC"))
+    signed, strength = (
+        f"if(corr IS NULL, NULL, row_number() OVER (ORDER BY {order} NULLS LAST, feature))"
+        for order in ("corr", "abs(corr) DESC")
     )
-    return correlations.selectExpr("*", *ranks)
+    return correlations.selectExpr("*", f"{signed} AS signed_rank", f"{strength} AS strength_rank")
 
 
 def lowest(correlations: DataFrame, count: int = EXTREMES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import distinct_names, exact_name, measure_columns, require_columns
 from riskloom.functions.sql import Formula, quote
-from riskloom.operators.joins import attach, salted_join
+from riskloom.operators.joins import attach
 from riskloom.operators.profiles import Totals, aggregate, category_formulas, numeric_formulas
 from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
 from riskloom.schema import APPLICANT, LOAN, LOANS, STATEMENTS
@@ -54,6 +54,10 @@ class HistoryLayout:
         }
         return {origin: [f.name for f in group] for origin, group in formulas.items()}
 
+    def names(self) -> list[str]:
+        """The exact feature names in column order."""
+        return [name for names in self.names_by_origin().values() for name in names]
+
 
 def statement_formulas(
     numbers: Sequence[str],
@@ -74,11 +78,17 @@ def statement_profile(statements: DataFrame) -> DataFrame:
     return aggregate(statements, LOAN, statement_formulas(measure_columns(statements), vocabulary))
 
 
-def loan_history(loans: DataFrame, per_loan: DataFrame) -> DataFrame:
-    """Every loan row, repeats included, with its borrower and its loan's own profile."""
-    rows = loans.select(LOAN, APPLICANT)
-    # Copies of a row differ in nothing, so only their place in the input can spread them.
-    return salted_join(rows, per_loan.hint("merge"), LOAN, "left", F.monotonically_increasing_id())
+def loan_history(loans: DataFrame, per_loan: DataFrame, run_length: int = 100_000) -> DataFrame:
+    """Every loan row, repeats included, with its borrower and its loan's own profile.
+
+    Copies of a row are joined as one. They are then written out again in runs of ``run_length``
+    that spread over the tasks, so a heavily repeated loan burdens neither step.
+    """
+    counted = loans.groupBy(LOAN, APPLICANT).agg(F.expr("count(*) AS copies"))
+    run_starts = f"explode(sequence(0L, copies - 1, {run_length}L)) AS done"
+    runs = attach(counted, per_loan, LOAN).selectExpr("*", run_starts).repartition(LOAN, "done")
+    each_copy = f"explode(array_repeat(0, int(least(copies - done, {run_length})))) AS copy"
+    return runs.selectExpr("*", each_copy).drop("copies", "done", "copy")
 
 
 def loan_owners(loans: DataFrame) -> DataFrame:

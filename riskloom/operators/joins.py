@@ -1,10 +1,10 @@
 """Equi-joins against tables that have one row per key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At a few dozen bytes per row this is a hash table of well under 100 MB.
-BROADCAST_ROWS = 1_000_000
+# Lookup rows take about 100 bytes at most, so a broadcast stays near 50 MB.
+BROADCAST_ROWS = 500_000
 
 # A key counts as hot from this share of the rows, so at most 1 / HOT_SHARE keys are collected.
 HOT_SHARE = 0.001
@@ -29,22 +29,15 @@ def lookup_join(
     spread_by: str,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Broadcast a narrow lookup table that is counted to be small, or else :func:`salted_join`."""
-    if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, spread_by)
+    """Join rows, of which one key may hold any share, to a narrow table with one row per key.
 
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column | str
-) -> DataFrame:
-    """Join rows, of which one key may hold any share, to a table with one row per key.
-
-    The rows of hot keys are spread over all shuffle partitions by ``spread_by``, and only those
-    keys' lookup rows are copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that is counted to be small is broadcast. Otherwise the rows of hot keys are spread
+    over all shuffle partitions by their ``spread_by`` column, and only those keys' lookup rows
+    are copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot_keys = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot_keys)) or 'NULL'})")
+    if lookup.count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), key, how)
+    is_hot = F.col(key).isin(rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0])
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -133,7 +133,7 @@ def category_profile_rows(profile: DataFrame, vocabulary: Vocabulary) -> DataFra
 def sparse_category_profile(table: DataFrame, key: str) -> DataFrame:
     """Like :func:`category_profile_rows` without the zero counts, so it needs no vocabulary."""
     values = category_values(table.where(f"{quote(key)} IS NOT NULL"), [key])
-    counts = values.groupBy(key, "column_name", "category").agg(F.expr("count(*) AS category_count"))
+    counts = values.groupBy(*values.columns).agg(F.expr("count(*) AS category_count"))
     all_rows = f"sum(category_count) OVER (PARTITION BY {quote(key)}, column_name)"
     shares = counts.withColumn("count_norm", F.expr(f"category_count / {all_rows}"))
     return shares.where("category IS NOT NULL")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,14 @@ class Features:
     def select(self, names: Collection[str]) -> Features:
         """Only the named features, in their present order."""
         wanted = set(names)
-        kept = [name in wanted for name in self.names]
-        if all(kept):
+        kept = [position for position, name in enumerate(self.names) if name in wanted]
+        if len(kept) == len(self.names):
             return self
-        vector = F.expr(f"filter(features, (x, i) -> {constant_array(kept, 'boolean')}[i])")
-        remaining = [name for name in self.names if name in wanted]
-        return Features(self.rows.withColumn("features", vector), remaining)
+        # Copying runs of neighbours compiles to plain loops, which a filter with a lambda does not.
+        runs = (list(run) for _, run in groupby(enumerate(kept), lambda pair: pair[1] - pair[0]))
+        slices = [f"slice(features, {run[0][1] + 1}, {len(run)})" for run in runs]
+        vector = F.expr(f"concat({', '.join(slices or ['slice(features, 1, 0)'])})")
+        return Features(self.rows.withColumn("features", vector), [self.names[i] for i in kept])
 
     def transform(self, sql: str) -> Features:
         """Replace every element by a SQL expression of its value ``x`` and its position ``i``."""

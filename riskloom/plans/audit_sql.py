@@ -18,9 +18,9 @@ def _for_each_table(query: str) -> str:
     )
 
 
-_COLUMNS = _for_each_table(
-    "SELECT column_name, column_type, (row_number() OVER ())::INT AS ordinal FROM (DESCRIBE {table})"
-)
+_COLUMNS = _for_each_table("""
+    SELECT column_name, column_type, (row_number() OVER ())::INT AS ordinal FROM (DESCRIBE {table})
+""")
 _FIELDS = _for_each_table("""
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
     UNPIVOT INCLUDE NULLS (field FOR column_name IN (COLUMNS(*)))
@@ -40,7 +40,8 @@ TABLE_SHAPES = f"""
     WITH {MODEL_INPUTS},
     raw AS (
         FROM ({_for_each_table("SELECT count(*) AS n_rows FROM {table}")})
-        JOIN (SELECT table_name, count(*) AS n_columns FROM ({_COLUMNS}) GROUP BY 1) USING (table_name)
+        JOIN (SELECT table_name, count(*) AS n_columns FROM ({_COLUMNS}) GROUP BY 1)
+        USING (table_name)
     ),
     own AS (FROM raw WHERE table_name LIKE 'application%')
     SELECT stage, table_name, n_rows, n_columns::INT AS n_columns
@@ -90,7 +91,8 @@ CATEGORY_VOCABULARY = f"""
         GROUP BY table_name, column_name, category
     )
     SELECT table_name, column_name, category,
-           (row_number() OVER (PARTITION BY table_name, column_name ORDER BY category))::INT AS ordinal,
+           (row_number() OVER (PARTITION BY table_name, column_name ORDER BY category))::INT
+               AS ordinal,
            n_rows, share
     FROM counts WHERE category IS NOT NULL
 """

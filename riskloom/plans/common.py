@@ -29,4 +29,5 @@ def training_history(
 
 def feature_rows(wide: DataFrame, *keys: str) -> DataFrame:
     """A wide profile with one row per key and ``feature``."""
-    return Features.pack(wide, [name for name in wide.columns if name not in keys], keys).long(*keys)
+    columns = [name for name in wide.columns if name not in keys]
+    return Features.pack(wide, columns, keys).long(*keys)

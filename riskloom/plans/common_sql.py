@@ -171,7 +171,9 @@ def with_history(table: str, keys: str) -> str:
     """A subquery with ``keys``, ``feature`` and ``value`` for every row and history feature."""
     return f"""(
         SELECT {keys}, feature, value
-        FROM (SELECT *, unnest((SELECT list(DISTINCT feature) FROM history)) AS feature FROM {table})
+        FROM (
+            SELECT *, unnest((SELECT list(DISTINCT feature) FROM history)) AS feature FROM {table}
+        )
         LEFT JOIN history USING (sk_id_curr, feature)
     )"""
 

@@ -37,7 +37,8 @@ _RANKED = """
 
 _EXTREMES = """
     extremes AS (
-        SELECT section, (row_number() OVER (PARTITION BY section ORDER BY signed_rank))::INT AS ordinal,
+        SELECT section,
+               (row_number() OVER (PARTITION BY section ORDER BY signed_rank))::INT AS ordinal,
                feature, corr
         FROM (
             (SELECT 'lowest' AS section, * FROM ranks ORDER BY signed_rank LIMIT 15)

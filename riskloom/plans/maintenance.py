@@ -22,7 +22,9 @@ def loan_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
     return book.loans()
 
 
-def loan_profile_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loan_profile_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored numeric borrower profiles after the change feed is applied month by month."""
     profiles = BorrowerProfiles(
         spark, output_folder(spark, output), lambda loans: numeric_profile(loans, APPLICANT, LOANS)

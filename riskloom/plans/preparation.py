@@ -1,18 +1,21 @@
 """Queries for each step from application tables to the model-ready matrix and its folds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import side_by_side
 from riskloom.functions.columns import feature_columns
 from riskloom.functions.sql import constant_array
-from riskloom.models.data import IS_TRAIN, encode_applications
+from riskloom.models.data import IS_TEST, IS_TRAIN, encode_applications
 from riskloom.models.layout import FeatureLayout
 from riskloom.operators.encoding import alignment_report, indicator_rows, one_hot
 from riskloom.operators.folds import class_weights, fold_column
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.vectors import Features
 from riskloom.operators.vocabulary import fit_vocabularies, shared_vocabulary
-from riskloom.plans.common import feature_rows, output_folder
+from riskloom.plans.common import output_folder
 from riskloom.schema import APPLICANT, LABEL, TEST, TRAIN
 from riskloom.sources.inputs import Inputs, stack_applications
 from riskloom.sources.tables import read_table, write_table
@@ -23,13 +26,13 @@ _KEYS = ("split", APPLICANT)
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every application's 0/1 indicator for each category that both application tables have.
 
-    The two wide tables are written to ``encoded``, one folder per split.
+    The wide tables are written to ``train_encoded`` and ``test_encoded``.
     """
     train, test = read_table(spark, data_dir, TRAIN), read_table(spark, data_dir, TEST)
     vocabulary = shared_vocabulary(*fit_vocabularies(train, test))
     encoded = one_hot(stack_applications(train, test), vocabulary, _KEYS)
-    stored = write_table(encoded, f"{output_folder(spark, output)}/encoded", ["split"])
-    return indicator_rows(stored, vocabulary, _KEYS)
+    _write_splits(encoded, output_folder(spark, output), "encoded")
+    return indicator_rows(encoded, vocabulary, _KEYS)
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,26 +57,26 @@ def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every application's numbers, with the training median where one ``was_missing``.
 
-    The two wide tables are written to ``filled``, one folder per split.
+    The wide tables are written to ``train_filled`` and ``test_filled``.
     """
     numbers, scaling = _own_numbers(spark, data_dir)
     kept = numbers.select(scaling.names)
-    filled = scaling.fill(Features(kept.rows.selectExpr("*", "features AS original"), kept.names))
-    write_table(filled.wide(*_KEYS, LABEL), f"{output_folder(spark, output)}/filled", ["split"])
-    return filled.values(*_KEYS, "original").selectExpr(
-        *_KEYS, f"{filled.name_at()} AS feature", "value", "original[position] IS NULL AS was_missing"
+    filled = scaling.fill(Features(kept.rows.selectExpr("*", "features AS given"), kept.names))
+    _write_splits(filled.wide(*_KEYS, LABEL), output_folder(spark, output), "filled")
+    return filled.values(*_KEYS, "given").selectExpr(
+        *_KEYS, f"{filled.name_at()} AS feature", "value", "given[position] IS NULL AS was_missing"
     )
 
 
 def min_max_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every application's filled numbers, scaled by the training range.
 
-    The two wide tables are written to ``scaled``, one folder per split.
+    The wide tables are written to ``train_scaled`` and ``test_scaled``.
     """
     numbers, scaling = _own_numbers(spark, data_dir)
-    scaled = scaling.apply(numbers).wide(*_KEYS, LABEL)
-    stored = write_table(scaled, f"{output_folder(spark, output)}/scaled", ["split"])
-    return feature_rows(stored.drop(LABEL), *_KEYS)
+    scaled = scaling.apply(numbers)
+    _write_splits(scaled.wide(*_KEYS, LABEL), output_folder(spark, output), "scaled")
+    return scaled.long(*_KEYS)
 
 
 def preprocessing_statistics(
@@ -110,10 +113,20 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _own_numbers(spark: SparkSession, data_dir: str) -> tuple[Features, Scaling]:
     train, test = read_table(spark, data_dir, TRAIN), read_table(spark, data_dir, TEST)
-    numbers = Features.pack(stack_applications(train, test), feature_columns(train), [*_KEYS, LABEL])
+    applications = stack_applications(train, test)
+    numbers = Features.pack(applications, feature_columns(train), [*_KEYS, LABEL])
     return numbers, Scaling.fit(numbers.where(IS_TRAIN))
 
 
+def _write_splits(applications: DataFrame, folder: str, suffix: str) -> None:
+    tables = {
+        "train": applications.where(IS_TRAIN).drop("split"),
+        "test": applications.where(IS_TEST).drop("split", LABEL),
+    }
+    writes = [partial(write_table, t, f"{folder}/{split}_{suffix}") for split, t in tables.items()]
+    side_by_side(applications.sparkSession, writes)
+
+
 def _model_inputs(spark: SparkSession, data_dir: str) -> Features:
     inputs = Inputs.from_folder(spark, data_dir)
     return encode_applications(inputs, FeatureLayout.fit(inputs))

@@ -32,7 +32,7 @@ def _preparation(values: str) -> str:
 
 
 def _places(table: str) -> str:
-    return f"(SELECT column_name, column_type, row_number() OVER () AS place FROM (DESCRIBE {table}))"
+    return f"(SELECT *, row_number() OVER () AS place FROM (DESCRIBE {table}))"
 
 
 def _suffixed(names: str, prefix: str, suffixes: list[str]) -> str:
@@ -68,7 +68,7 @@ _LOAN_LEVEL_NAMES = f"""
     UNION ALL {_suffixed(_STATUS_NAMES, "bureau_balance", _COUNTS)}
 """
 
-# All model inputs as a long table, their statistics, and their order. A path sorts within an origin.
+# All model inputs as a long table, their statistics and their order. Paths sort within an origin.
 MODEL_INPUTS = f"""
     {APPLICATIONS}, {HISTORY}, {_INDICATORS},
     model_values AS (

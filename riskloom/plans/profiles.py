@@ -23,7 +23,9 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_feature_table(spark, locations, output_folder(spark, output)).long()
 
 
-def feature_table_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_table_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write both wide feature tables as CSV, and return the control totals of the files."""
     locations = Locations.in_folder(spark, data_dir)
     return export_feature_table(spark, locations, output_folder(spark, output))
@@ -53,7 +55,9 @@ def applicant_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(applications, loan_numeric_profile(spark, data_dir), APPLICANT)
 
 
-def loan_category_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loan_category_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per borrower, the count and share of their loans in every state, currency and kind."""
     path = f"{output_folder(spark, output)}/loan_category_profile"
     return _category_rows(read_table(spark, data_dir, LOANS), APPLICANT, LOANS, path)
@@ -71,7 +75,9 @@ def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(statement_profile(read_table(spark, data_dir, STATEMENTS)), LOAN)
 
 
-def loan_history_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loan_history_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every loan row with its borrower and its statement features, null if it has no statements."""
     per_loan = statement_profile(read_table(spark, data_dir, STATEMENTS))
     wide = loan_history(read_table(spark, data_dir, LOANS), per_loan)
@@ -80,10 +86,11 @@ def loan_history_profile(spark: SparkSession, data_dir: str, output: str | None
 
 
 def nested_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per borrower, the statistics of their loans' statement features; each loan weighs the same."""
+    """Per borrower, the statistics of their loans' statement features; loans weigh the same."""
     per_loan = statement_profile(read_table(spark, data_dir, STATEMENTS))
     wide = client_profile(loan_owners(read_table(spark, data_dir, LOANS)), per_loan)
-    return feature_rows(write_table(wide, f"{output_folder(spark, output)}/nested_profile"), APPLICANT)
+    stored = write_table(wide, f"{output_folder(spark, output)}/nested_profile")
+    return feature_rows(stored, APPLICANT)
 
 
 def _category_rows(table: DataFrame, key: str, prefix: str, path: str | None = None) -> DataFrame:

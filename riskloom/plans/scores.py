@@ -20,7 +20,7 @@ _DENOISED = "if(abs(value) < 1e15D, rint(value * 1e9D) / 1e9D, value)"
 
 
 def external_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact AUC of each bought-in score. Higher scores are safer, so risk is minus the score."""
+    """The exact AUC of each bought-in score. Higher is safer, so risk is minus the score."""
     scores = Features.pack(read_table(spark, data_dir, TRAIN), EXTERNAL_SCORES, [LABEL])
     risks = scores.observations(LABEL).selectExpr("*", "-value AS risk")
     return scores.named(auc(risks, ["position"], "risk"))

@@ -37,7 +37,8 @@ EXTERNAL_SCORE_FOLD_METRICS = f"""
         FROM {areas("parts", "model_fold, inside")} GROUP BY model_fold
     )
     FROM per_fold
-    UNION ALL SELECT 'overall', (SELECT avg(train) FROM per_fold), auc FROM {areas("risks", "feature")}
+    UNION ALL SELECT 'overall', (SELECT avg(train) FROM per_fold), auc
+    FROM {areas("risks", "feature")}
 """
 
 SCORE_AUC_BY_CATEGORY = f"""

@@ -11,8 +11,8 @@ from riskloom.sources.tables import read_table
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, label and bought-in scores of every training application."""
-    columns = [APPLICANT, LABEL, *EXTERNAL_SCORES]
-    return projection.nan_to_null(projection.keep_columns(read_table(spark, data_dir, TRAIN), columns))
+    train = projection.nan_to_null(read_table(spark, data_dir, TRAIN))
+    return projection.keep_columns(train, [APPLICANT, LABEL, *EXTERNAL_SCORES])
 
 
 def drop_id_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,6 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the applications to score as CSV, and return them as a recipient would read them."""
     applications = read_table(spark, data_dir, TEST)
-    path = f"{output_folder(spark, output)}/{TEST}"
+    path = f"{output_folder(spark, output)}/applications_to_score"
     write_csv(applications, path)
     return read_csv(spark, path, applications.schema, multiline=True)

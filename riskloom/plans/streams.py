@@ -36,7 +36,8 @@ def stream_nested_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every borrower's two-level statement features, as the statements stream in."""
-    job = ClientProfileStream(spark, output_folder(spark, output), read_table(spark, data_dir, LOANS))
+    loans = read_table(spark, data_dir, LOANS)
+    job = ClientProfileStream(spark, output_folder(spark, output), loans)
     wide = backfill(job, read_table(spark, data_dir, STATEMENTS), "received_at")
     return feature_rows(wide, APPLICANT)
 
@@ -53,7 +54,8 @@ def stream_loan_category_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every borrower's loan category counts, as the change feed streams in out of order."""
-    job = LoanCategoryStream(spark, output_folder(spark, output), read_table(spark, data_dir, LOANS))
+    loans = read_table(spark, data_dir, LOANS)
+    job = LoanCategoryStream(spark, output_folder(spark, output), loans)
     return backfill(job, read_table(spark, data_dir, LOAN_CHANGES), "change_id")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.resumable import ResumableTraining
 from riskloom.jobs.scoring import fit_and_save, score_applications
 from riskloom.jobs.training import compare_models, train_and_score
-from riskloom.models import experiments
+from riskloom.models import experiments, pruning
 from riskloom.models.boosting import Boosting
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.data import ModelData
@@ -124,18 +124,10 @@ def importance_pruning_refit(
 
     They are written to ``pruned_features``, and the AUCs of every step to ``pruning_steps``.
     """
-    steps = experiments.prune_features(_data(spark, data_dir), Boosting(rounds))
+    steps = pruning.prune_features(_data(spark, data_dir), Boosting(rounds))
     folder = output_folder(spark, output)
-    trail = ((i, s.n_features, len(s.used), s.train, s.valid, s.accepted) for i, s in enumerate(steps))
-    columns = "step int, n_features int, n_used int, train double, valid double, accepted boolean"
-    write_table(small_table(spark, trail, columns), f"{folder}/pruning_steps")
-    final = [step for step in steps if step.accepted][-1]
-    kept = (
-        (name, importance, rank, steps[0].valid, final.valid)
-        for rank, (name, importance) in enumerate(final.used, start=1)
-    )
-    columns = "feature string, importance double, feature_rank int, valid_before double, valid double"
-    return write_table(small_table(spark, kept, columns), f"{folder}/pruned_features")
+    write_table(pruning.steps_table(spark, steps), f"{folder}/pruning_steps")
+    return write_table(pruning.kept_features(spark, steps), f"{folder}/pruned_features")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from riskloom.functions.csv_text import MISSING_TOKENS
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
+_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 _PARSED = f"""
     split_lines AS (
@@ -24,7 +25,8 @@ _PARSED = f"""
         FROM files
     ),
     header_fields AS (
-        SELECT file_id, generate_subscripts(header, 1)::INT AS ordinal, unnest(header) AS column_name
+        SELECT file_id, generate_subscripts(header, 1)::INT AS ordinal,
+               unnest(header) AS column_name
         FROM files
     ),
     cells AS (
@@ -33,7 +35,7 @@ _PARSED = f"""
                CASE WHEN fields[ordinal] NOT IN {MISSING_TOKENS} THEN fields[ordinal] END AS cell,
                CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+')
                     THEN try_cast(cell AS BIGINT) END AS whole,
-               CASE WHEN regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               CASE WHEN regexp_full_match(cell, '{_DECIMAL}')
                     THEN try_cast(cell AS DOUBLE) END AS fractional,
                CASE lower(cell) WHEN 'true' THEN true WHEN 'false' THEN false END AS truth
         FROM split_lines JOIN files USING (file_id) JOIN header_fields USING (file_id)

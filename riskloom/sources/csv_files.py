@@ -28,15 +28,17 @@ def write_csv(table: DataFrame, path: str) -> None:
     ).csv(path, mode="overwrite")
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read every field as text; only empty fields become null.
+def read_csv_verbatim(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+) -> DataFrame:
+    """Read fields as they are, so only empty ones become null. Without a schema all are text.
 
     A record of the wrong length or a part file with another header fails the job. Set
     ``multiline`` if quoted fields may hold line breaks. Each file is then read by one task, so
     it suits folders of part files but not one huge file.
     """
     options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
-    return spark.read.options(**options).csv(path)
+    return spark.read.options(**options).csv(path, schema)
 
 
 def read_csv(
@@ -49,7 +51,7 @@ def read_csv(
     Spark's own inference is not used because one ``NA`` would turn numbers into categories. ISO
     dates and times become timestamps, since as text each of them would be a category.
     """
-    fields = read_csv_text(spark, path, multiline)
+    fields = read_csv_verbatim(spark, path, multiline=multiline)
     if schema is None:
         return _with_inferred_types(fields)
     require_columns(fields, schema.names, path)

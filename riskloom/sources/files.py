@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies inside it, however either is spelled."""
+    located = (_locate(spark, folder), _locate(spark, path))
+    outer, inner = (f"{system.makeQualified(location).toString()}/" for system, location in located)
+    return inner.startswith(outer)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import side_by_side
 from riskloom.functions.columns import is_numeric
 from riskloom.functions.sql import quote
 from riskloom.schema import LABEL, LOANS, STATEMENTS, TEST, TRAIN
@@ -42,7 +44,8 @@ class Inputs:
     @classmethod
     def load(cls, spark: SparkSession, locations: Locations) -> Inputs:
         """Read the tables, failing on a missing input, key column or label."""
-        return cls(*(read_input(spark, path, name) for path, name in zip(locations, INPUT_NAMES)))
+        reads = [partial(read_input, spark, *named) for named in zip(locations, INPUT_NAMES)]
+        return cls(*side_by_side(spark, reads))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:

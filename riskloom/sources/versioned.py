@@ -96,7 +96,7 @@ class VersionedTable:
     def upsert(
         self, rows: DataFrame, label: str, cleared: DataFrame | None = None, **notes: Any
     ) -> None:
-        """Make these the only rows of their keys. The keys in ``cleared`` lose their old rows too."""
+        """Make these the only rows of their keys. Keys in ``cleared`` lose their old rows too."""
         last = self._manifest() if self.exists() else _Manifest(-1, rows.schema.jsonValue(), [])
         version = last.version + 1
         change = rows.to(_nullable(last.schema)).selectExpr("*", "false AS _cleared")

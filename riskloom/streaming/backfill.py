@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.errors import InputError
 from riskloom.sources import files
 from riskloom.sources.scratch import scratch_folder
 from riskloom.streaming.job import StreamJob, read_inbox
@@ -9,13 +10,17 @@ from riskloom.streaming.job import StreamJob, read_inbox
 DELIVERIES = 3
 
 
-def backfill(job: StreamJob, table: DataFrame, unit: str, deliveries: int = DELIVERIES) -> DataFrame:
+def backfill(
+    job: StreamJob, table: DataFrame, unit: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream all rows of the table through a new job in several deliveries; return its result.
 
     Rows that are equal in the ``unit`` columns arrive together. The job is started from its
     checkpoint for each delivery and stops when it has caught up, as under a scheduler.
     """
     spark = table.sparkSession
+    if files.exists(spark, job.checkpoint):
+        raise InputError(f"the job in {job.folder} has run before, so rows might count twice")
     staging = scratch_folder(spark)
     inbox = f"{staging}/inbox"
     numbered = table.selectExpr("*", f"pmod(xxhash64({unit}), {deliveries}) AS delivery")

@@ -22,7 +22,7 @@ class UploadStream(StreamJob):
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Set the rejects aside, then let the records compete with their applicants' stored ones."""
+        """Set the rejects aside, then let the records compete with those already stored."""
         if self._applicants.has(label):
             return
         parsed = parse_uploads(batch, require_applicant=True)
@@ -34,7 +34,8 @@ class UploadStream(StreamJob):
                 stored = self._applicants.read().join(uploaded, APPLICANT, "left_semi")
                 records = records.unionByName(stored)
             latest = F.expr("max_by(struct(*), struct(file_id, line_no)) AS latest")
-            self._applicants.upsert(records.groupBy(APPLICANT).agg(latest).select("latest.*"), label)
+            winners = records.groupBy(APPLICANT).agg(latest).select("latest.*")
+            self._applicants.upsert(winners, label)
 
     def result(self) -> DataFrame:
         """The latest accepted record of every applicant."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.base import TrainingSet
 from riskloom.operators.vectors import Features
-from riskloom.sources.tables import small_table as table
+from riskloom.sources.tables import small_table
 
-__all__ = ["features_of", "frame", "logistic_minimum", "pair_auc", "rows", "table", "training_set"]
+table = small_table
 
 
 def rows(result: DataFrame) -> list[tuple]:
@@ -46,6 +46,17 @@ def pair_auc(scores, labels) -> float:
     return float(np.mean((differences > 0) + (differences == 0) / 2))
 
 
+def pair_metrics(scores: np.ndarray, labels, folds) -> np.ndarray:
+    """Training and validation AUC per fold and overall, from one column of scores per model."""
+    labels, folds = np.asarray(labels), np.asarray(folds, dtype=int)
+    per_fold = [
+        [pair_auc(column[part], labels[part]) for part in (folds != fold, folds == fold)]
+        for fold, column in enumerate(scores.T)
+    ]
+    pooled = pair_auc(scores[np.arange(len(labels)), folds], labels)
+    return np.array([*per_fold, [np.mean(per_fold, axis=0)[0], pooled]])
+
+
 def logistic_minimum(matrix: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
     """The weights and then the intercept, checked to make the penalised gradient vanish."""
     design = np.column_stack([matrix, np.ones(len(matrix))])

@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskloom.plans.common_sql import APPLICATION_CATEGORIES
+
 HOT_APPLICANT = 7
 HOT_LOAN = 1000
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
@@ -39,11 +41,10 @@ ODD_TEXTS = [
 _TEXT, _INT, _LONG, _DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
 _TIME = pa.timestamp("us", "UTC")
 
-_CATEGORIES = "contract segment income_source schooling household dwelling occupation employer_sector"
 _DOUBLES = "ext_source_1 ext_source_2 ext_source_3 pilot_score amt_income twin offset only_repaid"
 APPLICATION = pa.schema(
     [("sk_id_curr", _LONG), ("target", _INT)]
-    + [(name, _TEXT) for name in _CATEGORIES.split()]
+    + [(name, _TEXT) for name in APPLICATION_CATEGORIES.split(", ")]
     + [(name, _DOUBLE) for name in _DOUBLES.split()]
     + [(name, _INT) for name in ("days_employed", "car_age", "flag_car", "flag_rare", "flag_const")]
 )
@@ -66,7 +67,8 @@ UPLOAD = pa.schema([("file_id", _LONG), ("line_no", _INT), ("line_text", _TEXT)]
 # Uploads that are corrupted on purpose, made up for the tests. None stands for an absent line.
 UPLOADS = [
     [
-        "sk_id_curr,target,ext_source_3,amt_income,cnt_children,has_car,segment,branch_code,fax,remarks",
+        "sk_id_curr,target,ext_source_3,amt_income,cnt_children,"
+        "has_car,segment,branch_code,fax,remarks",
         '1,0,0.5,2.5E+04,+2,TRUE,Everyday,007,,"say ""hi"", ok"',
         '1,0,0.5,2.5E+04,+2,TRUE,Everyday,007,,"say ""hi"", ok"',
         '2,1,.5,"12,500.00",two,false,"NA",#N/A N/A,None,c:\\scans\\',
@@ -160,7 +162,7 @@ def _loan(draw: random.Random, loan: int, borrower: int | None) -> dict:
         "sk_id_curr": borrower,
         "state": draw.choice(["Active", "active", "Closed ", "", None]),
         "currency": "only without a borrower" if borrower is None else "local",
-        "kind": draw.choice(["a.b", "back`tick", 'say "hi", ok', "${env:HOME}", "two\nlines", None]),
+        "kind": draw.choice(["a.b", "back`tick", '"hi", ok', "${env:HOME}", "two\nlines", None]),
         "days_opened": -draw.randint(1, 3000),
         "days_to_end": _or_missing(draw, 2**31 - 1 - draw.randint(0, 10**9)),
         "days_closed": None,
@@ -196,14 +198,14 @@ def _statement(draw: random.Random, loan: int | None) -> dict:
         "sk_id_bureau": loan,
         "month_offset": None if loan and loan % 11 == 0 else -draw.randint(0, 6),
         "status": "only without a loan" if loan is None else draw.choice(statuses),
-        "balance": _or_missing(draw, draw.randint(0, 999) / 2, float(loan is None or loan % 3 == 0)),
+        "balance": _or_missing(draw, draw.randint(0, 999) / 2, float(not loan or loan % 3 == 0)),
         "received_at": received,
     }
 
 
 def _changes(draw: random.Random) -> list[dict]:
     """Changes that tie in time, lie on month boundaries, repeat, move, remove and add loans."""
-    moments = [NEW_YEAR + timedelta(days, microseconds=tick) for days in (31, 60) for tick in (-1, 0)]
+    moments = [NEW_YEAR + timedelta(days, 0, micros) for days in (31, 60) for micros in (-1, 0)]
     changes = [
         {
             "change_id": change_id,

@@ -13,8 +13,9 @@ from riskloom.operators.density import class_densities
 from tests.helpers import features_of, frame, rows, table
 
 
-def _matrix(features) -> np.ndarray:
-    return frame(correlation.correlation_matrix(features), "feature_a", "feature_b")["corr"].unstack()
+def _matrix(features) -> pd.DataFrame:
+    pairs = frame(correlation.correlation_matrix(features), "feature_a", "feature_b")
+    return pairs["corr"].unstack()
 
 
 def test_missing_values_are_left_out_pair_by_pair(spark):
@@ -50,7 +51,8 @@ def test_an_empty_table_still_lists_every_feature_and_pair(spark):
 def test_short_rankings_overlap_and_skip_undefined_correlations(spark):
     ranking = table(spark, zip("abcd", [-0.5, 0.1, 0.4, None]), "feature string, corr double")
     ends = [row[:3] for row in rows(correlation.extremes(ranking, 2))]
-    assert ends == [("highest", 1, "b"), ("highest", 2, "c"), ("lowest", 1, "a"), ("lowest", 2, "b")]
+    assert ends[:2] == [("highest", 1, "b"), ("highest", 2, "c")]
+    assert ends[2:] == [("lowest", 1, "a"), ("lowest", 2, "b")]
     assert correlation.strongest_names(ranking) == ["a", "c", "b"]
 
 

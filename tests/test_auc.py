@@ -1,7 +1,6 @@
 """Exact and estimated AUC against counting all pairs."""
 
 import numpy as np
-import pytest
 
 from riskloom.operators.auc import auc, estimated_auc, fold_metrics, refusal_curve
 from tests.helpers import features_of, frame, pair_auc, rows, table
@@ -19,8 +18,8 @@ def _awkward_scores(count: int) -> tuple[np.ndarray, np.ndarray]:
 def test_ties_count_half_and_one_class_gives_null(spark):
     scored = [("a", 0.1, 0), ("a", 0.4, 0), ("a", 0.4, 1), ("a", 0.8, 1), ("a", None, 1)]
     scored += [("b", 0.3, 1), ("c", None, 0), ("d", 0.0, 1), ("d", -0.0, 0)]
-    areas = auc(table(spark, scored, "g string, score double, target int"), ["g"])
-    assert rows(areas) == [("a", 2, 2, 0.875), ("b", 1, 0, None), ("c", 0, 0, None), ("d", 1, 1, 0.5)]
+    areas = rows(auc(table(spark, scored, "g string, score double, target int"), ["g"]))
+    assert areas == [("a", 2, 2, 0.875), ("b", 1, 0, None), ("c", 0, 0, None), ("d", 1, 1, 0.5)]
 
 
 def test_groups_that_span_several_slices_are_exact(spark, many_partitions):
@@ -43,7 +42,8 @@ def test_refusal_curve_accumulates_across_slices(spark, many_partitions):
 def test_overall_validation_pools_the_scores_while_training_averages(spark):
     held_out = [(0, 0, 0.1, 0), (0, 0, 0.2, 1), (1, 1, 0.3, 0), (1, 1, 0.4, 1)]
     trained_on = [(0, 1, 0.1, 0), (0, 1, 0.9, 1), (1, 0, 0.5, 0), (1, 0, 0.5, 1)]
-    scored = table(spark, held_out + trained_on, "model_fold int, fold int, score double, target int")
+    schema = "model_fold int, fold int, score double, target int"
+    scored = table(spark, held_out + trained_on, schema)
     assert rows(fold_metrics(scored)) == [("0", 1, 1), ("1", 0.5, 1), ("overall", 0.75, 0.75)]
 
 

@@ -10,7 +10,7 @@ from riskloom.errors import InputError
 from riskloom.models.logistic import Problem, fit_logistic
 from riskloom.plans import preparation_sql, streams, training
 from tests.compare import run_sql
-from tests.helpers import frame, logistic_minimum, pair_auc, rows, training_set
+from tests.helpers import frame, logistic_minimum, pair_metrics, rows, training_set
 
 
 @dataclass
@@ -28,10 +28,11 @@ class BruteForce:
             sql = sql if align else sql.replace(shared, "bool_or(split = 'train')")
             return run_sql(data_dir, sql).to_pandas()
 
-        names = prepared(preparation_sql.MODEL_FEATURE_LIST).query("has_values").sort_values("ordinal")
+        names = prepared(preparation_sql.MODEL_FEATURE_LIST).query("has_values")
         vectors = prepared(preparation_sql.ASSEMBLE_FEATURES).sort_values("sk_id_curr")
         train = vectors.query("split == 'train'").merge(prepared(preparation_sql.KFOLD_ASSIGN))
-        return cls(names.reset_index(), train, vectors.query("split == 'test'"))
+        test = vectors.query("split == 'test'")
+        return cls(names.sort_values("ordinal").reset_index(), train, test)
 
     def fit(self, fold: int, c: float = 1e-4, columns=slice(None)) -> np.ndarray:
         outside = self.train[self.train.fold != fold]
@@ -46,12 +47,7 @@ class BruteForce:
         return scores[np.arange(len(scores)), self.train.fold]
 
     def metrics(self, **variant) -> np.ndarray:
-        scores, y, folds = self.scores(self.train, **variant), self.train.target, self.train.fold
-        per_fold = [
-            [pair_auc(scores[part, k], y[part]) for part in (folds != k, folds == k)] for k in range(5)
-        ]
-        overall = [np.mean(per_fold, axis=0)[0], pair_auc(self.out_of_fold(scores), y)]
-        return np.array([*per_fold, overall])
+        return pair_metrics(self.scores(self.train, **variant), self.train.target, self.train.fold)
 
 
 @pytest.fixture(scope="module")
@@ -73,16 +69,18 @@ def _noisy_problem() -> tuple[np.ndarray, np.ndarray]:
 def test_both_solvers_find_the_minimum(spark, newton_features, error):
     matrix, labels = _noisy_problem()
     problems = [Problem(0, c=2.0), Problem(1, c=0.1, features=["f0", "f2"])]
-    found = fit_logistic(training_set(spark, matrix, labels), problems, newton_features).coefficients
+    models = fit_logistic(training_set(spark, matrix, labels), problems, newton_features)
+    full, narrow = models.coefficients
     first, second, intercept = logistic_minimum(matrix[::2, [0, 2]], labels[::2], 0.1)
-    np.testing.assert_allclose(found[0], logistic_minimum(matrix[1::2], labels[1::2], 2), atol=error)
-    np.testing.assert_allclose(found[1], [first, 0, second, 0, intercept], atol=error)
+    np.testing.assert_allclose(full, logistic_minimum(matrix[1::2], labels[1::2], 2), atol=error)
+    np.testing.assert_allclose(narrow, [first, 0, second, 0, intercept], atol=error)
 
 
 def test_many_partitions_are_merged_in_a_tree(spark):
     matrix, labels = _noisy_problem()
     [found] = fit_logistic(training_set(spark, matrix, labels, 20), [Problem(0)]).coefficients
-    np.testing.assert_allclose(found, logistic_minimum(matrix[1::2], labels[1::2], 1e-4), atol=1e-12)
+    minimum = logistic_minimum(matrix[1::2], labels[1::2], 1e-4)
+    np.testing.assert_allclose(found, minimum, atol=1e-12)
 
 
 def test_an_overshooting_step_is_halved(spark):

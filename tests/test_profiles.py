@@ -19,8 +19,9 @@ def inputs(spark) -> Inputs:
     """Applicant 1 has three loans, 2 has one without statements, and 3 has none."""
     loans = [(1, 10, 100.0, "Active"), (1, 11, 300.0, "Closed"), (1, 12, None, None)]
     statements = [(10, 0, "C"), (10, -1, "C"), (10, -2, "0"), (11, -5, None), (99, -1, "X")]
+    train = [("x", 1, 0), ("y", 2, 1), ("x", 3, 0)]
     return Inputs(
-        table(spark, [("x", 1, 0), ("y", 2, 1), ("x", 3, 0)], "tag string, sk_id_curr long, target int"),
+        table(spark, train, "tag string, sk_id_curr long, target int"),
         table(spark, [("z", 1)], "tag string, sk_id_curr long"),
         table(
             spark,

@@ -94,7 +94,8 @@ def test_profiles_catch_up_after_a_stop_between_their_two_tables(spark, odd_dir,
 
 def test_statement_deliveries_count_once_and_equal_a_rebuild(spark, odd_dir, tmp_path):
     loans, statements = (read_table(spark, odd_dir, name) for name in ("bureau", "bureau_balance"))
-    stored = StatementFeatures(spark, str(tmp_path), loans.select("sk_id_curr").dropna().distinct(), loans)
+    borrowers = loans.select("sk_id_curr").dropna().distinct()
+    stored = StatementFeatures(spark, str(tmp_path), borrowers, loans)
     new_statuses = "status <=> 'PH' OR sk_id_bureau IS NULL"
     known = statements.where(f"NOT ({new_statuses})")
     few = "sk_id_bureau < 1100 AND month_offset <=> -2"
@@ -138,14 +139,14 @@ def _stream_with_stops(make_job, source, unit: str, inbox: str):
     [
         (LoanProfileStream, "bureau_balance", "balance", streams_sql.STREAM_MONTHLY_PROFILE),
         (StatusByMonthStream, "bureau_balance", "balance", streams_sql.STREAM_STATUS_BY_MONTH),
-        (CorrelationStream, "application_train", "sk_id_curr", streams_sql.STREAM_TARGET_CORRELATION),
+        (CorrelationStream, "application_train", "offset", streams_sql.STREAM_TARGET_CORRELATION),
         (UploadStream, "application_csv", "file_id = 0", streams_sql.STREAM_CSV_INGEST),
     ],
     ids=["loan profiles", "status by month", "correlations", "uploads"],
 )
 def test_streams_count_every_row_once(spark, odd_dir, tmp_path, job, source, unit, sql):
-    make_job = partial(job, spark, f"{tmp_path}/job")
-    finished = _stream_with_stops(make_job, read_table(spark, odd_dir, source), unit, f"{tmp_path}/in")
+    make_job, delivered = partial(job, spark, f"{tmp_path}/job"), read_table(spark, odd_dir, source)
+    finished = _stream_with_stops(make_job, delivered, unit, f"{tmp_path}/in")
     assert_same_rows(finished.result().toArrow(), run_sql(odd_dir, sql))
     if job is UploadStream:
         quarantine = rows(finished.quarantine())
@@ -155,10 +156,11 @@ def test_streams_count_every_row_once(spark, odd_dir, tmp_path, job, source, uni
 
 def test_scoring_stream_scores_every_application_once(spark, odd_dir, tmp_path):
     inputs, models = Inputs.from_folder(spark, odd_dir), f"{tmp_path}/models"
-    make_job = partial(ScoringStream, spark, f"{tmp_path}/job", inputs.loans, inputs.statements, models)
+    history = (inputs.loans, inputs.statements)
+    make_job = partial(ScoringStream, spark, f"{tmp_path}/job", *history, models)
     with pytest.raises(MissingInputError, match="no saved models"):
         make_job()
-    Scorer.fit(inputs.train, inputs.loans, inputs.statements, Logistic(), 2).save(spark, models)
+    Scorer.fit(inputs.train, *history, Logistic(), folds=2).save(spark, models)
     with pytest.raises(MissingColumnError, match="amt_income, segment"):
         make_job().prepare(inputs.test.drop("segment", "amt_income"))
     scored = _stream_with_stops(make_job, inputs.test, "sk_id_curr", f"{tmp_path}/in").result()

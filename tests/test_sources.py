@@ -41,9 +41,10 @@ def test_times_are_not_taken_for_categories(spark, tmp_path):
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
-    texts = [*(value for value in ODD_TEXTS if value not in ("", "NA")), '"', '""', " ", "\t", "a\r\nb"]
+    texts = [value for value in ODD_TEXTS if value not in ("", "NA")]
+    texts += ['"', '""', " ", "\t", "a\r\nb"]
     moment = datetime(2023, 4, 1, 13, 30, 0, 123456, UTC)
-    records = [(value, 2**63 - 1 - i, (0.1 + 0.2) * 1e9**i, moment) for i, value in enumerate(texts)]
+    records = [(t, 2**63 - 1 - i, (0.1 + 0.2) * 1e9**i, moment) for i, t in enumerate(texts)]
     original = table(spark, records, 'text string, `a, "b"` long, ` c ` double, at timestamp')
     write_csv(original.limit(1), str(tmp_path))
     write_csv(original.repartition(3), str(tmp_path))
@@ -88,7 +89,7 @@ def test_a_column_that_is_empty_in_one_file_stacks_as_text(spark):
 
 
 def test_csv_load_checks_every_header_before_it_writes(spark, tmp_path):
-    contents = ["sk_id_curr,target\n1,0\n", "sk_id_curr,x\n2,NA\n", "sk_id_bureau,sk_id_curr\n5,1\n"]
+    contents = ["sk_id_curr,target\n1,0", "sk_id_curr,x\n2,NA", "sk_id_bureau,sk_id_curr\n5,1"]
     paths = [_file(tmp_path, f"{i}.csv", content) for i, content in enumerate(contents)]
     output = tmp_path / "loaded"
     with pytest.raises(MissingInputError, match="bureau_balance"):
@@ -101,6 +102,13 @@ def test_csv_load_checks_every_header_before_it_writes(spark, tmp_path):
     assert rows(Inputs.from_folder(spark, str(output)).loans) == [(5, 1)]
 
 
+def test_csv_load_never_overwrites_its_input(spark, tmp_path):
+    (tmp_path / "bureau").mkdir()
+    path = _file(tmp_path / "bureau", "all.csv", "sk_id_curr,sk_id_bureau,target\n1,2,0\n")
+    with pytest.raises(InputError, match="would overwrite"):
+        load_csv_inputs(spark, Locations(path, path, path, path), f"file:{tmp_path}")
+
+
 def test_every_uploaded_line_is_accounted_for(spark, odd_dir, tmp_path):
     records = load_uploads(spark, f"{odd_dir}/application_csv.parquet", str(tmp_path))
     quarantine = rows(spark.read.parquet(f"{tmp_path}/quarantine"))
@@ -116,7 +124,8 @@ def test_every_uploaded_line_is_accounted_for(spark, odd_dir, tmp_path):
     rejected = sum(text != "" for _, _, text, _ in quarantine)
     filled_lines = sum(bool(line) for upload in UPLOADS for line in upload)
     assert records.count() + rejected + usable_headers == filled_lines
-    assert rows(records)[0] == (0, 2, 1, 0, 0.5, 25e3, 2, True, "Everyday", "007", None, 'say "hi", ok')
+    first = rows(records)[0]
+    assert first == (0, 2, 1, 0, 0.5, 25e3, 2, True, "Everyday", "007", None, 'say "hi", ok')
 
 
 def test_a_cluster_must_name_its_scratch_folder():

@@ -7,17 +7,12 @@ import pytest
 from riskloom.models.forest import Forest
 from riskloom.plans import preparation_sql, training
 from tests.compare import run_sql
-from tests.helpers import frame, pair_auc, rows, training_set
+from tests.helpers import frame, pair_auc, pair_metrics, rows, training_set
 
 
-def _metrics_of_written_scores(path: str) -> list[list[float]]:
+def _metrics_of_written_scores(path: str) -> np.ndarray:
     train = pd.read_parquet(path).query("split == 'train'")
-    scores, y, folds = np.stack(train.probabilities), train.target.values, train.fold.values
-    per_fold = [
-        [pair_auc(scores[part, k], y[part]) for part in (folds != k, folds == k)] for k in range(5)
-    ]
-    pooled = scores[np.arange(len(y)), folds.astype(int)]
-    return [*per_fold, [np.mean(per_fold, axis=0)[0], pair_auc(pooled, y)]]
+    return pair_metrics(np.stack(train.probabilities), train.target, train.fold)
 
 
 @pytest.mark.parametrize(
@@ -28,7 +23,9 @@ def test_main_job_finds_the_signal_without_leaking(spark, medium_dir, tmp_path,
     result = query(spark, medium_dir, str(tmp_path))
     found = frame(result, "split", "sk_id_curr")
     train, test = (
-        found.loc[split].merge(pd.read_parquet(f"{medium_dir}/application_{split}.parquet"), on="sk_id_curr")
+        pd.read_parquet(f"{medium_dir}/application_{split}.parquet").merge(
+            found.loc[split], on="sk_id_curr"
+        )
         for split in ("train", "test")
     )
     assert (len(train), len(test)) == (1500, 300)
@@ -48,11 +45,13 @@ def test_main_job_finds_the_signal_without_leaking(spark, medium_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("query", "model_type"), [(training.forest_cv_metrics, "rf"), (training.boosting_cv_metrics, "lgb")]
+    ("query", "model_type"),
+    [(training.forest_cv_metrics, "rf"), (training.boosting_cv_metrics, "lgb")],
 )
 def test_metrics_follow_from_the_written_scores(spark, odd_dir, tmp_path, query, model_type):
     metrics = frame(query(spark, odd_dir, str(tmp_path)), "fold")[["train", "valid"]]
-    np.testing.assert_allclose(metrics, _metrics_of_written_scores(f"{tmp_path}/{model_type}_scores"))
+    expected = _metrics_of_written_scores(f"{tmp_path}/{model_type}_scores")
+    np.testing.assert_allclose(metrics, expected)
     # One odd column is missing in just the unpaid rows, which only unfilled features give away.
     assert metrics.valid["overall"] == 1 if model_type == "lgb" else metrics.valid["overall"] > 0.55
 
@@ -69,9 +68,10 @@ def _ranking(result, expected_names) -> pd.DataFrame:
 
 def test_importance_rankings_list_every_feature(spark, odd_dir):
     names = run_sql(odd_dir, preparation_sql.MODEL_FEATURE_LIST).to_pandas()
-    forest = _ranking(training.forest_importance_ranking(spark, odd_dir), names.query("has_values").feature)
+    every, filled = names.feature, names.query("has_values").feature
+    forest = _ranking(training.forest_importance_ranking(spark, odd_dir), filled)
     assert forest.importance.sum() == pytest.approx(1)
-    boosting = _ranking(training.boosting_importance_ranking(spark, odd_dir, rounds=3), names.feature)
+    boosting = _ranking(training.boosting_importance_ranking(spark, odd_dir, rounds=3), every)
     np.testing.assert_allclose(boosting.importance * 5, np.rint(boosting.importance * 5))
 
 
@@ -84,7 +84,8 @@ def test_learning_curves_mark_each_folds_first_best_point(spark, odd_dir):
 
 
 def test_model_comparison_ranks_by_pooled_validation(spark, odd_dir, tmp_path):
-    ranking = frame(training.model_comparison(spark, odd_dir, str(tmp_path), rounds=2), "model_rank")
+    result = training.model_comparison(spark, odd_dir, str(tmp_path), rounds=2)
+    ranking = frame(result, "model_rank")
     assert ranking.index.tolist() == [1, 2, 3]
     assert ranking.valid.is_monotonic_decreasing
     by_type = ranking.set_index("model_type")
@@ -96,7 +97,8 @@ def test_model_comparison_ranks_by_pooled_validation(spark, odd_dir, tmp_path):
 
 
 def test_pruning_stops_when_validation_falls_and_keeps_the_signal(spark, medium_dir, tmp_path):
-    kept = frame(training.importance_pruning_refit(spark, medium_dir, str(tmp_path), rounds=3), "feature")
+    result = training.importance_pruning_refit(spark, medium_dir, str(tmp_path), rounds=3)
+    kept = frame(result, "feature")
     steps = pd.read_parquet(f"{tmp_path}/pruning_steps").sort_values("step")
     assert len(steps) > 1 and (steps.n_features.diff()[1:] < 0).all()
     assert steps.accepted.tolist() == (steps.valid >= steps.valid.cummax() - 0.002).tolist()
