@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side."""
+"""How much runs at once: tasks within a stage, and independent jobs side by side."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 _MAX_THREADS = 8
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
     """Run the actions at the same time and return their results in order.
 

@@ -4,7 +4,7 @@ Every function takes and returns a SQL fragment. The patterns use possessive qua
 run in linear time and constant stack on fields of any length.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from riskloom.functions.sql import text
 
@@ -40,6 +40,7 @@ TYPE_PATTERNS = {
 }
 PLAIN_TYPES = ("bigint", "double", "boolean")
 
+_TYPE_BITS = {name: 1 << place for place, name in enumerate(TYPE_PATTERNS)}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -78,20 +79,15 @@ def parse_as(field: str, type_name: str) -> str:
     return f"if({fits}, try_cast({field} AS {type_name}), NULL)"
 
 
-def fitting_types(field: str, candidates: Collection[str]) -> str:
+def fitting_types(field: str, candidates: Iterable[str]) -> str:
     """A bit set of the types that the field fits, null if missing. Combine with ``bit_and``."""
-    bits = " + ".join(
-        f"if({parse_as(field, type_name)} IS NULL, 0, {1 << bit})"
-        for bit, type_name in enumerate(TYPE_PATTERNS)
-        if type_name in candidates
-    )
-    return f"if({unless_missing(field)} IS NULL, NULL, {bits})"
+    # Only whole numbers fit a second type, so the first match settles the set.
+    fitting = _TYPE_BITS | {"bigint": _TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+    choices = (f"WHEN {parse_as(field, t)} IS NOT NULL THEN {fitting[t]}" for t in candidates)
+    return f"CASE WHEN {unless_missing(field)} IS NULL THEN NULL {' '.join(choices)} ELSE 0 END"
 
 
 def narrowest_type(bits: str) -> str:
     """The name of the narrowest type in a bit set. A column without values is a double."""
-    choices = " ".join(
-        f"WHEN ({bits} & {1 << bit}) > 0 THEN '{type_name}'"
-        for bit, type_name in enumerate(TYPE_PATTERNS)
-    )
-    return f"CASE WHEN {bits} IS NULL THEN 'double' {choices} ELSE 'string' END"
+    choices = (f"WHEN ({bits} & {bit}) > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+    return f"CASE WHEN {bits} IS NULL THEN 'double' {' '.join(choices)} ELSE 'string' END"

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import shuffle_partitions
 from riskloom.operators.vectors import Features
 from riskloom.schema import LABEL
 from riskloom.sources.tables import small_table
@@ -37,6 +38,8 @@ def class_densities(features: Features, exact: bool = True) -> DataFrame:
     curves = F.broadcast(_curves(values))
     if exact:
         kernels = values.groupBy(*_CURVE, "value").agg(F.expr("count(*) AS weight"))
+        # Spark would size these partitions by their bytes, unaware that each row becomes hundreds.
+        kernels = kernels.repartition(shuffle_partitions(values.sparkSession), "value")
     else:
         cell = F.expr(f"floor((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})")
         cells = values.join(curves, _CURVE).groupBy(*_CURVE, cell)

@@ -137,12 +137,8 @@ def _client_formulas(loan_columns: Sequence[str]) -> list[Formula]:
     column_of = {exact_name(column): quote(column) for column in loan_columns}
 
     def totals(name: str) -> Totals:
-        # Features that are missing together share one count: the mean and the extremes of a
-        # column need a value of it, while all other features need only a statement.
-        stem, _, statistic = name.rpartition("_")
-        needs_value = statistic in ("mean", "max", "min")
-        witness = column_of[f"{stem}_max"] if needs_value else quote(loan_columns[0])
-        count, value = f"sum(if({witness} IS NULL, 0L, copies))", f"double({column_of[name]})"
+        value = f"double({column_of[name]})"
+        count = f"sum(if({column_of[name]} IS NULL, 0L, copies))"
         return Totals(count, f"max({value})", f"min({value})", f"sum({value} * copies)")
 
     return numeric_formulas(list(column_of), CLIENT_PREFIX, totals)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import shuffle_partitions
+
 # Lookup rows take about 100 bytes at most, so a broadcast stays near 50 MB.
 BROADCAST_ROWS = 500_000
 
@@ -38,7 +40,7 @@ def lookup_join(
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
     is_hot = F.col(key).isin(rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", one_salt)

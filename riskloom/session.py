@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Boosting stores its rows again and again; let Spark drop the copies it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fused code for a profile of 80 to 100 aggregates can occupy the JIT compiler for minutes.
+    "spark.sql.codegen.maxFields": "64",
     # Streams keep one row of state per loan, which is more than should live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -75,4 +75,5 @@ def _with_inferred_types(fields: DataFrame) -> DataFrame:
     bit_sets = (csv_text.fitting_types(column, csv_text.TYPE_PATTERNS) for column in columns)
     fitting = fields.selectExpr(*(f"bit_and({bits}) AS c{i}" for i, bits in enumerate(bit_sets)))
     types = fitting.selectExpr(*map(csv_text.narrowest_type, fitting.columns)).first()
-    return fields.selectExpr(*map(csv_text.parse_as, columns, types)).toDF(*fields.columns)
+    values = (f"CAST({csv_text.unless_missing(c)} AS {t})" for c, t in zip(columns, types))
+    return fields.selectExpr(*values).toDF(*fields.columns)
