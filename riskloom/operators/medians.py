@@ -1,57 +1,54 @@
 """Exact and estimated medians of many features at once.
 
 Spark's exact ``median`` holds all distinct values of a column in the memory of one task, and a
-full sort would shuffle every value. Instead, quantile sketches close in on a bracket that is
-certain to hold the middle of each feature. Values outside it are replaced by its ends, which
-leaves the median where it is and lets them collapse into two counts before the shuffle. Only the
-bounded number of values inside the bracket is ever sorted.
+full sort would shuffle every value. On a large table a sample therefore first proposes a narrow
+bracket around each feature's middle (Floyd and Rivest, 1975). One pass over all rows then counts
+the values below and above it, and only those inside are shuffled and ranked. The counts prove
+whether the middle lay inside, so the sample affects the cost but never the result.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import constant_array
-from riskloom.operators.ordered import up_to_row
+from riskloom.operators.ordered import running_totals, up_to_row
 from riskloom.operators.vectors import Features
-from riskloom.schema import LABEL
+from riskloom.schema import DEFAULT_SEED, LABEL
+from riskloom.sources.scratch import materialize
 
-# The most values of one feature that a single task sorts. Smaller tables need no sketches.
-TASK_VALUES = 2_000_000
+# The most values of one feature that a single task sorts. Smaller tables need no bracket.
+TASK_VALUES = 1_000_000
 
-# Each sketch pass reads this many evenly spaced quantiles, each accurate to half a step, and
-# keeps _MARGIN steps on either side of the middle: about a thousandth of the bracket.
-_STEPS = 5_000
-_MARGIN = 2
+_MAX_SAMPLE_SHARE = 1 / 32
 
-
-@dataclass(frozen=True)
-class _Bracket:
-    """Bounds that enclose both middle values, and a limit on how many lie strictly between."""
-
-    low: float
-    high: float
-    inside: float
+# The bracket's reach in standard errors. It misses about once in two million features.
+_MARGIN = 5
 
 
 def exact_medians(features: Features, rows: int, task_values: int = TASK_VALUES) -> DataFrame:
     """Per ``position``: ``n_values``, ``median_value``, ``min_value`` and ``max_value``.
 
     The median of an even count is the mean of the two middle values. ``rows`` is the row count.
-    A large table is read more than once, so materialize it first if it is costly to compute.
+    A large table is read twice, so materialize it first if it is costly to compute.
     """
-    values = features.observations().selectExpr("position AS slot", "value")
-    medians = _medians(values, len(features.names), rows, task_values)
-    return medians.withColumnRenamed("slot", "position")
+
+    def slotted(part: Features) -> DataFrame:
+        return part.observations().selectExpr("position AS slot", "value")
+
+    return _medians(features, slotted, rows, task_values).withColumnRenamed("slot", "position")
 
 
 def class_medians(features: Features, task_values: int = TASK_VALUES) -> DataFrame:
     """Per ``position``, the count and exact median among repaid and among unpaid applications."""
-    slot = f"2 * position + int(coalesce({LABEL}, 0)) AS slot"
-    values = features.where(f"{LABEL} IN (0, 1)").observations(LABEL).selectExpr(slot, "value")
-    medians = _medians(values, 2 * len(features.names), features.rows.count(), task_values)
+
+    def slotted(part: Features) -> DataFrame:
+        labelled = part.where(f"{LABEL} IN (0, 1)").observations(LABEL)
+        return labelled.selectExpr(f"2 * position + int(coalesce({LABEL}, 0)) AS slot", "value")
+
+    medians = _medians(features, slotted, features.rows.count(), task_values)
     by_class = [
         F.expr(f"max(if(slot % 2 = {label}, {column}, {default})) AS {prefix}_{outcome}")
         for label, outcome in enumerate(("repaid", "not_repaid"))
@@ -60,7 +57,7 @@ def class_medians(features: Features, task_values: int = TASK_VALUES) -> DataFra
     return medians.groupBy(F.expr("int(slot div 2) AS position")).agg(*by_class)
 
 
-def estimated_medians(features: Features, rank_error: float = 1e-4) -> DataFrame:
+def estimated_medians(features: Features, rank_error: float = 0.00025) -> DataFrame:
     """Per ``position``: ``n_values`` and a ``median_estimate``, from a single pass.
 
     The estimate is one of the values, with a rank within ``rank_error`` of the middle.
@@ -73,60 +70,70 @@ def estimated_medians(features: Features, rank_error: float = 1e-4) -> DataFrame
     )
 
 
-def _medians(values: DataFrame, slots: int, rows: int, task_values: int) -> DataFrame:
-    brackets = [_Bracket(-math.inf, math.inf, rows)] * slots
-    while any(bracket.inside > task_values for bracket in brackets):
-        brackets = _narrow(values, brackets)
-    low, high = _bounds(brackets)
-    counts = values.groupBy(
-        "slot", F.expr(f"least(greatest(value, {low}), {high}) AS clamped")
-    ).agg(
+def _medians(
+    features: Features, slotted: Callable[[Features], DataFrame], rows: int, task_values: int
+) -> DataFrame:
+    """The statistics of each ``slot``, the group to which ``slotted`` assigns a value."""
+    values = slotted(features)
+    if rows <= task_values:
+        return _summarise(_rank_in_one_task(_count(values)))
+
+    share = min(task_values / rows, _MAX_SAMPLE_SHARE)
+    sample = Features(features.rows.sample(share, DEFAULT_SEED), features.names)
+    low, high = _brackets(slotted(sample))
+    point = f"""CASE
+        WHEN value < {low} THEN double('-inf') WHEN value > {high} THEN double('inf') ELSE value
+    END"""
+    medians = materialize(_summarise(_rank_across_tasks(_count(values, point))))
+
+    is_inside = "n_values = 0 OR abs(median_value) < double('inf')"
+    missed = [row.slot for row in medians.where(f"NOT ({is_inside})").collect()]
+    if not missed:
+        return medians
+    in_full = _summarise(_rank_across_tasks(_count(values.where(F.col("slot").isin(missed)))))
+    return medians.where(is_inside).unionByName(in_full)
+
+
+def _brackets(sample: DataFrame) -> tuple[str, str]:
+    """SQL for the ends of each slot's bracket. An end is null where the sample is too small."""
+    reach = f"{_MARGIN} * sqrt(n_total) / 2"
+    ends = _rank_in_one_task(_count(sample)).groupBy("slot").agg(
+        F.expr(_point_at(f"floor(n_total / 2 - {reach})")),
+        F.expr(_point_at(f"ceil(n_total / 2 + {reach}) + 1")),
+    )
+    by_slot = {slot: bounds for slot, *bounds in ends.collect()}
+    listed = [by_slot.get(slot, (None, None)) for slot in range(max(by_slot, default=0) + 1)]
+    low, high = (f"get({constant_array(side, 'double')}, slot)" for side in zip(*listed))
+    return low, high
+
+
+def _count(values: DataFrame, point: str = "value") -> DataFrame:
+    return values.groupBy("slot", F.expr(f"{point} AS point")).agg(
         F.expr("count(value) AS n"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-    ranked = counts.withColumns(
-        {
-            "last_rank": F.sum("n").over(up_to_row(["slot"], "clamped")),
-            "total": F.sum("n").over(Window.partitionBy("slot")),
-        }
-    )
-    lower, upper = (
-        f"max(if({rank} BETWEEN last_rank - n + 1 AND last_rank, clamped, NULL))"
-        for rank in ("(total + 1) div 2", "total div 2 + 1")
-    )
+
+
+def _rank_in_one_task(counts: DataFrame) -> DataFrame:
+    so_far, whole = up_to_row(["slot"], "point"), Window.partitionBy("slot")
+    amount = F.sum("n")
+    return counts.withColumns({"n_so_far": amount.over(so_far), "n_total": amount.over(whole)})
+
+
+def _rank_across_tasks(counts: DataFrame) -> DataFrame:
+    return running_totals(counts, ["slot"], "point", ["n"])
+
+
+def _point_at(rank: str) -> str:
+    return f"max(if({rank} BETWEEN n_so_far - n + 1 AND n_so_far, point, NULL))"
+
+
+def _summarise(ranked: DataFrame) -> DataFrame:
+    lower, upper = _point_at("(n_total + 1) div 2"), _point_at("n_total div 2 + 1")
     return ranked.groupBy("slot").agg(
         F.expr("sum(n) AS n_values"),
         F.expr(f"if({lower} = {upper}, {lower}, {lower} / 2 + {upper} / 2) AS median_value"),
         F.expr("min(min_value) AS min_value"),
         F.expr("max(max_value) AS max_value"),
     )
-
-
-def _bounds(brackets: list[_Bracket]) -> tuple[str, str]:
-    lows = constant_array((bracket.low for bracket in brackets), "double")
-    highs = constant_array((bracket.high for bracket in brackets), "double")
-    return f"{lows}[slot]", f"{highs}[slot]"
-
-
-def _narrow(values: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
-    """One pass: sketch what lies inside each bracket and keep the quantiles around the middle."""
-    low, high = _bounds(brackets)
-    inner = f"if(value > {low} AND value < {high}, value, NULL)"
-    grid = constant_array((step / _STEPS for step in range(_STEPS + 1)), "double")
-    sketches = values.groupBy("slot").agg(
-        F.expr("count(value) AS total"),
-        F.expr(f"count_if(value <= {low}) AS below"),
-        F.expr(f"count({inner}) AS inside"),
-        F.expr(f"percentile_approx({inner}, {grid}, {2 * _STEPS}) AS quantiles"),
-    )
-    first = f"floor(((total + 1) div 2 - below) / inside * {_STEPS}) - {_MARGIN}"
-    last = f"ceil((total div 2 - below) / inside * {_STEPS}) + {_MARGIN}"
-    cuts = sketches.where("inside > 0").selectExpr(
-        "slot",
-        f"if({first} >= 0, quantiles[int(least({first}, {_STEPS}))], {low})",
-        f"if({last} <= {_STEPS}, quantiles[int(greatest({last}, 0))], {high})",
-        f"inside * {2 * _MARGIN + 3} / {_STEPS}",
-    )
-    narrowed = {slot: _Bracket(*bounds) for slot, *bounds in cuts.collect()}
-    return [narrowed.get(slot, _Bracket(b.low, b.high, 0)) for slot, b in enumerate(brackets)]

@@ -37,15 +37,22 @@ def _awkward_columns(count: int) -> np.ndarray:
     )
 
 
-@pytest.mark.parametrize("task_values", [TASK_VALUES, 1000, 1])
-def test_medians_are_exact_after_any_number_of_sketch_passes(spark, task_values):
+@pytest.mark.parametrize(
+    ("task_values", "margin"),
+    [(TASK_VALUES, 5), (1000, 5), (1000, 0), (1, 5)],
+    ids=["no bracket", "bracket", "bracket misses", "sample too small"],
+)
+def test_medians_are_exact_whatever_the_sample(
+    spark, many_partitions, monkeypatch, task_values, margin
+):
+    monkeypatch.setattr("riskloom.operators.medians._MARGIN", margin)
     matrix = _awkward_columns(40_000)
     found = frame(exact_medians(features_of(spark, matrix), len(matrix), task_values), "position")
     expected = pd.DataFrame(matrix).agg(["count", "median", "min", "max"]).T
     np.testing.assert_array_equal(found, expected)
 
 
-def test_class_medians_are_exact_after_a_sketch_pass(spark):
+def test_class_medians_are_exact_with_a_bracket(spark):
     matrix = _awkward_columns(3001)
     labels = (matrix[:, 0] > 1).astype(int)
     found = frame(class_medians(features_of(spark, matrix, labels), task_values=100), "position")

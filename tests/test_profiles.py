@@ -8,7 +8,12 @@ from riskloom.errors import InputError, MissingColumnError
 from riskloom.jobs.features import FeatureTable
 from riskloom.operators import profiles
 from riskloom.operators.encoding import one_hot
-from riskloom.operators.history import HistoryLayout, history_features
+from riskloom.operators.history import (
+    HistoryLayout,
+    history_features,
+    loan_history,
+    statement_profile,
+)
 from riskloom.operators.vocabulary import fit_vocabularies, shared_vocabulary
 from riskloom.sources.inputs import Inputs
 from tests.helpers import rows, table
@@ -71,6 +76,13 @@ def test_history_of_empty_tables_has_only_numeric_features(inputs):
     assert (history.count(), len(history.columns)) == (0, 1 + 5 + 25)
 
 
+def test_repeated_loan_rows_come_back_as_often_as_they_went_in(inputs):
+    loans = inputs.loans.selectExpr("*", "explode(sequence(10, sk_id_bureau))")
+    per_loan = statement_profile(inputs.statements)
+    plain = loans.select("sk_id_bureau", "sk_id_curr").join(per_loan, "sk_id_bureau", "left")
+    assert rows(loan_history(loans, per_loan, run_length=3)) == rows(plain)
+
+
 def test_saved_layout_needs_its_source_columns(inputs):
     layout = HistoryLayout.fit(inputs.loans, inputs.statements)
     with pytest.raises(MissingColumnError, match="status"):
