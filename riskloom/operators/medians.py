@@ -10,25 +10,22 @@ whether the middle lay inside, so the sample affects the cost but never the resu
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import constant_array
-from riskloom.operators.ordered import running_totals, up_to_row
+from riskloom.operators.ordered import TASK_ROWS, bounded_running_totals, running_totals
 from riskloom.operators.vectors import Features
 from riskloom.schema import DEFAULT_SEED, LABEL
 from riskloom.sources.scratch import materialize
 
-# The most values of one feature that a single task sorts. Smaller tables need no bracket.
-TASK_VALUES = 1_000_000
-
 _MAX_SAMPLE_SHARE = 1 / 32
 
 # The bracket's reach in standard errors. It misses about once in two million features.
 _MARGIN = 5
 
 
-def exact_medians(features: Features, rows: int, task_values: int = TASK_VALUES) -> DataFrame:
+def exact_medians(features: Features, rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per ``position``: ``n_values``, ``median_value``, ``min_value`` and ``max_value``.
 
     The median of an even count is the mean of the two middle values. ``rows`` is the row count.
@@ -38,17 +35,17 @@ def exact_medians(features: Features, rows: int, task_values: int = TASK_VALUES)
     def slotted(part: Features) -> DataFrame:
         return part.observations().selectExpr("position AS slot", "value")
 
-    return _medians(features, slotted, rows, task_values).withColumnRenamed("slot", "position")
+    return _medians(features, slotted, rows, task_rows).withColumnRenamed("slot", "position")
 
 
-def class_medians(features: Features, task_values: int = TASK_VALUES) -> DataFrame:
+def class_medians(features: Features, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per ``position``, the count and exact median among repaid and among unpaid applications."""
 
     def slotted(part: Features) -> DataFrame:
         labelled = part.where(f"{LABEL} IN (0, 1)").observations(LABEL)
         return labelled.selectExpr(f"2 * position + int(coalesce({LABEL}, 0)) AS slot", "value")
 
-    medians = _medians(features, slotted, features.rows.count(), task_values)
+    medians = _medians(features, slotted, features.rows.count(), task_rows)
     by_class = [
         F.expr(f"max(if(slot % 2 = {label}, {column}, {default})) AS {prefix}_{outcome}")
         for label, outcome in enumerate(("repaid", "not_repaid"))
@@ -71,33 +68,34 @@ def estimated_medians(features: Features, rank_error: float = 0.00025) -> DataFr
 
 
 def _medians(
-    features: Features, slotted: Callable[[Features], DataFrame], rows: int, task_values: int
+    features: Features, slotted: Callable[[Features], DataFrame], rows: int, task_rows: int
 ) -> DataFrame:
     """The statistics of each ``slot``, the group to which ``slotted`` assigns a value."""
     values = slotted(features)
-    if rows <= task_values:
-        return _summarise(_rank_in_one_task(_count(values)))
+    if rows <= task_rows:
+        return _summarise(_ranked(values, bounded_running_totals))
 
-    share = min(task_values / rows, _MAX_SAMPLE_SHARE)
+    share = min(task_rows / rows, _MAX_SAMPLE_SHARE)
     sample = Features(features.rows.sample(share, DEFAULT_SEED), features.names)
     low, high = _brackets(slotted(sample))
     point = f"""CASE
         WHEN value < {low} THEN double('-inf') WHEN value > {high} THEN double('inf') ELSE value
     END"""
-    medians = materialize(_summarise(_rank_across_tasks(_count(values, point))))
+    medians = materialize(_summarise(_ranked(values, running_totals, point)))
 
     is_inside = "n_values = 0 OR abs(median_value) < double('inf')"
     missed = [row.slot for row in medians.where(f"NOT ({is_inside})").collect()]
     if not missed:
         return medians
-    in_full = _summarise(_rank_across_tasks(_count(values.where(F.col("slot").isin(missed)))))
+    in_full = _summarise(_ranked(values.where(F.col("slot").isin(missed)), running_totals))
     return medians.where(is_inside).unionByName(in_full)
 
 
 def _brackets(sample: DataFrame) -> tuple[str, str]:
     """SQL for the ends of each slot's bracket. An end is null where the sample is too small."""
     reach = f"{_MARGIN} * sqrt(n_total) / 2"
-    ends = _rank_in_one_task(_count(sample)).groupBy("slot").agg(
+    ranked = _ranked(sample, bounded_running_totals)
+    ends = ranked.groupBy("slot").agg(
         F.expr(_point_at(f"floor(n_total / 2 - {reach})")),
         F.expr(_point_at(f"ceil(n_total / 2 + {reach}) + 1")),
     )
@@ -107,22 +105,14 @@ def _brackets(sample: DataFrame) -> tuple[str, str]:
     return low, high
 
 
-def _count(values: DataFrame, point: str = "value") -> DataFrame:
-    return values.groupBy("slot", F.expr(f"{point} AS point")).agg(
+def _ranked(values: DataFrame, accumulate: Callable, point: str = "value") -> DataFrame:
+    """Each slot's distinct points in order, with how many values lie at and up to each."""
+    counts = values.groupBy("slot", F.expr(f"{point} AS point")).agg(
         F.expr("count(value) AS n"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-
-
-def _rank_in_one_task(counts: DataFrame) -> DataFrame:
-    so_far, whole = up_to_row(["slot"], "point"), Window.partitionBy("slot")
-    amount = F.sum("n")
-    return counts.withColumns({"n_so_far": amount.over(so_far), "n_total": amount.over(whole)})
-
-
-def _rank_across_tasks(counts: DataFrame) -> DataFrame:
-    return running_totals(counts, ["slot"], "point", ["n"])
+    return accumulate(counts, ["slot"], "point", ["n"])
 
 
 def _point_at(rank: str) -> str:

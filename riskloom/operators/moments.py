@@ -19,10 +19,10 @@ from riskloom.operators.vectors import Features
 
 DECIMALS = 9
 
+_COEFFICIENT = "nanvl(try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL)"
+
 # Nine decimals hide the noise of summation order, so equal features tie and rankings are stable.
-PEARSON = f"""round(
-    if(min_x < max_x AND min_y < max_y, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL), {DECIMALS}
-)"""
+PEARSON = f"if(min_x < max_x AND min_y < max_y, round({_COEFFICIENT}, {DECIMALS}), NULL)"
 
 _MEASURES = ("mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
 _PAIR_SCHEMA = "a int, b int, n_pairs bigint, " + ", ".join(f"{m} double" for m in _MEASURES)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.scratch import materialize
 
+# The most rows of one group that a single task is asked to sort.
+TASK_ROWS = 1_000_000
+
 
 def ordered_slices(table: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``slice`` number that rises along ``order`` and cuts the rows into even runs.
@@ -27,6 +30,16 @@ def up_to_row(by: Sequence[str], order: str) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def bounded_running_totals(
+    table: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """:func:`running_totals` in one shuffle, for groups known to have at most ``TASK_ROWS``."""
+    windows = {"so_far": up_to_row(by, order), "total": Window.partitionBy(*by)}
+    return table.withColumns(
+        {f"{a}_{name}": F.sum(a).over(window) for name, window in windows.items() for a in amounts}
+    )
+
+
 def running_totals(
     table: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:

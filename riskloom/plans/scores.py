@@ -37,7 +37,10 @@ def external_score_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     train = read_table(spark, data_dir, TRAIN)
     median = exact_medians(Features.pack(train, [BENCHMARK_SCORE]), train.count()).first()
     filler = f"{constant_array([median.median_value], 'double')}[0]"
-    risks = train.withColumn("fold", fold_column(train)).selectExpr(
+    # A row without a label counts nowhere, but makes every fold appear even without applications.
+    blank = spark.range(0, 1, numPartitions=1).selectExpr("0 AS fold")
+    assigned = train.select(LABEL, BENCHMARK_SCORE, fold_column(train))
+    risks = assigned.unionByName(blank, allowMissingColumns=True).selectExpr(
         "fold",
         LABEL,
         f"-coalesce({number(BENCHMARK_SCORE)}, {filler}) AS risk",

@@ -31,7 +31,7 @@ def read_input(
 ) -> DataFrame:
     """Read one of the lender's tables and check that its key columns and label are there.
 
-    ``location`` is a Parquet or CSV file or folder, or ``table:NAME`` for a catalog table.
+    ``location`` is a Parquet or CSV file, folder or glob, or ``table:NAME`` for a catalog table.
     """
     table = _read_location(spark, location, name)
     required = (*REQUIRED_COLUMNS[name], *also_required)
@@ -73,7 +73,7 @@ def _read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
         if not spark.catalog.tableExists(identifier):
             raise MissingInputError(f"{name}: the catalog has no table {identifier}")
         return spark.table(identifier)
-    if not files.exists(spark, location):
+    if not files.last_match(spark, location):
         raise MissingInputError(f"{name}: there is no file or folder {location}")
     if location.lower().endswith(_CSV_SUFFIXES) or files.last_match(spark, f"{location}/*.csv*"):
         return read_csv(spark, location)

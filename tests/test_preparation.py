@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from riskloom.errors import InputError, MissingColumnError
+from riskloom.operators.binning import bin_edges
 from riskloom.operators.folds import class_weights, fold_column
-from riskloom.operators.medians import TASK_VALUES, class_medians, exact_medians
+from riskloom.operators.medians import class_medians, exact_medians
+from riskloom.operators.ordered import TASK_ROWS
 from riskloom.operators.scaling import Scaling
 from riskloom.plans.preparation import assemble_features, model_feature_list
 from riskloom.sources.tables import write_table
@@ -38,16 +40,16 @@ def _awkward_columns(count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("task_values", "margin"),
-    [(TASK_VALUES, 5), (1000, 5), (1000, 0), (1, 5)],
+    ("task_rows", "margin"),
+    [(TASK_ROWS, 5), (1000, 5), (1000, 0), (1, 5)],
     ids=["no bracket", "bracket", "bracket misses", "sample too small"],
 )
 def test_medians_are_exact_whatever_the_sample(
-    spark, many_partitions, monkeypatch, task_values, margin
+    spark, many_partitions, monkeypatch, task_rows, margin
 ):
     monkeypatch.setattr("riskloom.operators.medians._MARGIN", margin)
     matrix = _awkward_columns(40_000)
-    found = frame(exact_medians(features_of(spark, matrix), len(matrix), task_values), "position")
+    found = frame(exact_medians(features_of(spark, matrix), len(matrix), task_rows), "position")
     expected = pd.DataFrame(matrix).agg(["count", "median", "min", "max"]).T
     np.testing.assert_array_equal(found, expected)
 
@@ -55,11 +57,19 @@ def test_medians_are_exact_whatever_the_sample(
 def test_class_medians_are_exact_with_a_bracket(spark):
     matrix = _awkward_columns(3001)
     labels = (matrix[:, 0] > 1).astype(int)
-    found = frame(class_medians(features_of(spark, matrix, labels), task_values=100), "position")
+    found = frame(class_medians(features_of(spark, matrix, labels), task_rows=100), "position")
     by_class = [pd.DataFrame(matrix[labels == y]).agg(["count", "median"]).T for y in (0, 1)]
     np.testing.assert_array_equal(found, np.hstack(by_class))
 
 
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 1])
+def test_bins_are_even_and_keep_rare_values_apart(spark, many_partitions, task_rows):
+    ranks = np.arange(1, 401)
+    features = features_of(spark, np.column_stack([ranks, ranks > 1, ranks > 399, ranks * np.nan]))
+    edges = frame(bin_edges(features, 4, 400, task_rows), "position", "edge").index.tolist()
+    assert edges == [(0, 100), (0, 200), (0, 300), (0, 400), (1, 0), (1, 1), (2, 0), (2, 1)]
+
+
 def test_scaling_interpolates_the_median_and_does_not_clip(spark, tmp_path):
     nan = np.nan
     train = features_of(spark, [[1, 5, nan], [2, 5, nan], [3, 5, nan], [4, 5, nan], [nan] * 3])

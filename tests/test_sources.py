@@ -42,9 +42,9 @@ def test_times_are_not_taken_for_categories(spark, tmp_path):
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     texts = [value for value in ODD_TEXTS if value not in ("", "NA")]
-    texts += ['"', '""', " ", "\t", "a\r\nb"]
+    texts += ['"', '""', " ", "\t", "a\r\nb", "end\r", "nul\0", "\0", '\\"']
     moment = datetime(2023, 4, 1, 13, 30, 0, 123456, UTC)
-    records = [(t, 2**63 - 1 - i, (0.1 + 0.2) * 1e9**i, moment) for i, t in enumerate(texts)]
+    records = [(t, 2**63 - 1 - i, (0.1 + 0.2) * 1e8**i, moment) for i, t in enumerate(texts)]
     original = table(spark, records, 'text string, `a, "b"` long, ` c ` double, at timestamp')
     write_csv(original.limit(1), str(tmp_path))
     write_csv(original.repartition(3), str(tmp_path))
