@@ -1,18 +1,31 @@
 """How much runs at once: tasks within a stage, and independent jobs side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_THREADS = 8
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions while the block runs."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.concurrency import at_most_partitions
 from riskloom.sources.versioned import VersionedTable
 
+_SMALL_STATE_PARTITIONS = 4
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that appear in a folder or its subfolders."""
@@ -63,6 +66,11 @@ class RunningAggregate(StreamJob):
         super().__init__(spark, folder)
         self._table = VersionedTable(spark, f"{folder}/result")
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, since each batch commits a file for every one."""
+        with at_most_partitions(stream.sparkSession, _SMALL_STATE_PARTITIONS):
+            return super().start(stream, interval)
+
     def store(self, batch: DataFrame, label: str) -> None:
         """Replace the result, also for a repeated batch: reading it is what commits its state."""
         self._table.replace(self.finish(batch), label)
