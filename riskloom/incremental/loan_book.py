@@ -11,8 +11,7 @@ from riskloom.operators.projection import nan_to_null
 from riskloom.schema import APPLICANT, LOAN
 from riskloom.sources.versioned import VersionedTable
 
-INITIAL = "initial"
-
+_INITIAL = "_initial"
 _BOOKKEEPING = ("changed_at", "change_id", "withdrawn", "previous_borrower")
 _RECENCY = "struct(changed_at, change_id)"
 
@@ -45,7 +44,7 @@ class LoanBook:
                 "withdrawn": F.lit(False),
                 "previous_borrower": F.lit(None).cast(loans.schema[APPLICANT].dataType),
             }
-            self._table.replace(rows.withColumns(bookkeeping), INITIAL)
+            self._table.replace(rows.withColumns(bookkeeping), _INITIAL)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge a delivery of changes. Only the loans that it really changes are written."""
@@ -97,7 +96,7 @@ class BorrowerProfiles:
         """Store the starting loans and their profiles, unless that has been done."""
         self._book.initialise(loans)
         if not self._profiles.exists():
-            self._profiles.replace(self._summarise(self._book.loans()), INITIAL)
+            self._profiles.replace(self._summarise(self._book.loans()), _INITIAL)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge a delivery and refresh its borrowers. A repeat only finishes what is undone."""
