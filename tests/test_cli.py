@@ -51,6 +51,30 @@ def test_analysis_of_a_csv_file(csv_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "correlation_matrix")) == 121
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("features", "feature_table/split=test"),
+        ("load-uploads", "quarantine"),
+        ("class-summary --feature car_age", "class_summary"),
+        ("apply-changes --label spring", "profiles/manifests/0000000001.spring.json"),
+        ("add-statements --label spring", "features/manifests/0000000000.spring.json"),
+        ("resume --folds 2", "logreg_combined"),
+    ],
+)
+def test_commands_write_their_output(small_dir, tmp_path, command, written):
+    _run(f"{command} --data {small_dir} --output {tmp_path}")
+    assert (tmp_path / written).exists()
+
+
+def test_loaded_csv_can_be_exported_with_its_features(csv_dir, tmp_path):
+    _run(f"load-csv --data {csv_dir} --output {tmp_path}/typed")
+    _run(f"export-features --data {tmp_path}/typed --output {tmp_path}")
+    exported = _csv(tmp_path / "test_bureau_raw")
+    assert len(exported) == 30 and "target" not in exported
+    assert "client_bureau_balance_BALANCE_mean_max" in exported
+
+
 def test_query_by_name(small_dir, tmp_path):
     _run(f"query kfold_assign --data {small_dir} --output {tmp_path}")
     assert pd.read_parquet(tmp_path / "kfold_assign").fold.value_counts().tolist() == [30] * 5

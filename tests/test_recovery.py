@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.concurrency import shuffle_partitions
 from riskloom.errors import InputError, MissingColumnError, MissingInputError
 from riskloom.incremental.loan_book import BorrowerProfiles, LoanBook
 from riskloom.incremental.statement_features import StatementFeatures
@@ -22,7 +23,9 @@ from riskloom.sources.inputs import Inputs, Locations
 from riskloom.sources.tables import read_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.applications import CorrelationStream, ScoringStream
+from riskloom.streaming.backfill import backfill
 from riskloom.streaming.job import read_inbox
+from riskloom.streaming.loan_changes import LoanCategoryStream
 from riskloom.streaming.statements import LoanProfileStream, StatusByMonthStream
 from riskloom.streaming.uploads import UploadStream
 from tests.compare import assert_same_rows, run_sql
@@ -154,6 +157,25 @@ def test_streams_count_every_row_once(spark, odd_dir, tmp_path, job, source, uni
         assert "the line has no applicant id" in {reason for *_, reason in quarantine}
 
 
+def test_loan_category_stream_counts_every_change_once(spark, odd_dir, tmp_path):
+    loans, changes = (read_table(spark, odd_dir, name) for name in ("bureau", "bureau_updates"))
+    make_job = partial(LoanCategoryStream, spark, f"{tmp_path}/job", loans)
+    finished = _stream_with_stops(make_job, changes, "change_id", f"{tmp_path}/in")
+    expected = run_sql(odd_dir, streams_sql.STREAM_LOAN_CATEGORY_PROFILE)
+    assert_same_rows(finished.result().toArrow(), expected)
+
+
+def test_a_backfill_runs_once_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    job = StatusByMonthStream(spark, str(tmp_path))
+    nothing = read_table(spark, odd_dir, "bureau_balance").limit(0)
+    with mock.patch("riskloom.streaming.job._SMALL_STATE_PARTITIONS", 1):
+        assert backfill(job, nothing, "received_at").isEmpty()
+    assert shuffle_partitions(spark) > 1
+    assert [path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")] == ["0"]
+    with pytest.raises(InputError, match="has run before"):
+        backfill(job, nothing, "received_at")
+
+
 def test_scoring_stream_scores_every_application_once(spark, odd_dir, tmp_path):
     inputs, models = Inputs.from_folder(spark, odd_dir), f"{tmp_path}/models"
     history = (inputs.loans, inputs.statements)

@@ -3,6 +3,7 @@
 import csv
 from datetime import UTC, datetime
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -128,6 +129,13 @@ def test_every_uploaded_line_is_accounted_for(spark, odd_dir, tmp_path):
     assert first == (0, 2, 1, 0, 0.5, 25e3, 2, True, "Everyday", "007", None, 'say "hi", ok')
 
 
+def test_the_sessions_scratch_folder_also_takes_the_checkpoints():
+    context = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch_root(session) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
