@@ -7,6 +7,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Fused code for a profile of 80 to 100 aggregates can occupy the JIT compiler for minutes.
     "spark.sql.codegen.maxFields": "64",
+    # The JVM never compiles longer methods, such as the fused casts of a wide CSV file.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The history plan has more generated classes than Spark keeps, so every run would start cold.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep one row of state per loan, which is more than should live on the heap.
