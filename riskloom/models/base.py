@@ -17,6 +17,9 @@ from riskloom.schema import APPLICANT
 _ENOUGH_PARTITIONS = 4096
 _MAX_GROWTH = 16
 
+# Handling a row costs about as much as this many values, however few features it has.
+_MIN_ROW_CELLS = 100
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -40,7 +43,8 @@ class TrainingSet:
         Placement and order follow from the ids alone. Random draws are made per partition, so
         this makes them the same on any cluster, for any input order and after any task retry.
         """
-        wanted = max(1, math.ceil(self.rows * len(self.features.names) / cells))
+        width = max(len(self.features.names), _MIN_ROW_CELLS)
+        wanted = max(1, math.ceil(self.rows * width / cells))
         partitions = max(min(wanted, _ENOUGH_PARTITIONS), wanted // _MAX_GROWTH)
         return rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT)
 

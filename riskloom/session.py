@@ -2,23 +2,32 @@
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_AT_STARTUP = {
     # Boosting stores its rows again and again; let Spark drop the copies it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The history plan has more generated classes than Spark keeps, so every run would start cold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+_UNLESS_SET = {
     # Fused code for a profile of 80 to 100 aggregates can occupy the JIT compiler for minutes.
     "spark.sql.codegen.maxFields": "64",
     # The JVM never compiles longer methods, such as the fused casts of a wide CSV file.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The history plan has more generated classes than Spark keeps, so every run would start cold.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep one row of state per loan, which is more than should live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+RECOMMENDED_SETTINGS = _AT_STARTUP | _UNLESS_SET
+
 
 def job_session() -> SparkSession:
     """The running session, or a new one. Master, memory and scratch come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("riskloom").config(map=RECOMMENDED_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName("riskloom").config(map=_AT_STARTUP).getOrCreate()
+        for name, value in _UNLESS_SET.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark

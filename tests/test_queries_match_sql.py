@@ -5,6 +5,7 @@ import importlib.util
 
 import pytest
 
+from riskloom.operators.joins import lookup_join
 from riskloom.plans.catalog import all_queries
 from tests.compare import assert_same_rows, run_sql
 
@@ -36,6 +37,12 @@ def test_on_odd_tables(spark, odd_dir, name):
     _check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["csv_scan", "stream_csv_ingest", "loan_profile_refresh"])
+def test_when_lookups_are_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup_join, "__defaults__", (0,))
+    _check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     ["feature_table", "assemble_features", "correlation_report", "csv_scan", "loan_upsert"],
