@@ -17,7 +17,7 @@ from riskloom.schema import APPLICANT
 _ENOUGH_PARTITIONS = 4096
 _MAX_GROWTH = 16
 
-# Handling a row costs about as much as this many values, however few features it has.
+# Narrower rows count as this wide, which bounds the number of rows that one task handles.
 _MIN_ROW_CELLS = 100
 
 
