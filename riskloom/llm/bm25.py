@@ -95,7 +95,8 @@ class Bm25Index:
         names, targets = np.arange(len(alive)), np.zeros(len(alive), np.intp)
         while alive.any():
             kept = np.flatnonzero(alive[lanes])
-            lanes, entries, bounds = (np.cumsum(alive) - 1)[lanes[kept]], entries[kept], bounds[kept]
+            lanes = (np.cumsum(alive) - 1)[lanes[kept]]
+            entries, bounds = entries[kept], bounds[kept]
             names, targets = names[alive], targets[alive]
             # The pivot is the first item at which the cursors so far could reach the threshold.
             cursors = self.next_posting.take(entries * _BLOCK + targets[lanes])

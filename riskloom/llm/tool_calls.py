@@ -31,7 +31,7 @@ _LEVELS = """aggregate(
             AS parents)),
     (nodes, wave) -> if(wave > 0 AND NOT array_contains(nodes.level, wave - 1) <=> true, nodes,
         transform(nodes, n -> struct(
-            coalesce(n.level, if(forall(n.parents, p -> nodes[p - 1].level IS NOT NULL), wave, NULL))
+            coalesce(n.level, if(exists(n.parents, p -> nodes[p - 1].level IS NULL), NULL, wave))
                 AS level,
             n.parents AS parents)))
 ).level"""
