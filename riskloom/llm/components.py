@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     parents then move up to its smallest parent's parent. Passes grow with the logarithm of the
     longest chain, and each is checkpointed.
     """
-    edges = _contracted(links.toDF("node", "root").withColumn("moved", F.lit(True)))
+    given = links.toDF("node", "root").where("node != root").hint("rebalance", "node")
+    edges = _contracted(given.withColumn("moved", F.lit(True)))
     while edges.where("moved").count():
         parents = edges.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("parents"))
         above = parents.selectExpr("node AS best", "parents[0] AS above")
