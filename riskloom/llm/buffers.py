@@ -71,5 +71,8 @@ def bounded_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with at most ``limit`` bytes in a binary column, or else one row."""
     for batch in batches:
+        # Workers live on from task to task, and allocators would keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         for first, end in bounded_runs(byte_view(batch[column])[1], limit):
             yield batch[first:end]

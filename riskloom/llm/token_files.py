@@ -26,15 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import pfor
-from riskloom.llm.buffers import binary_column
+from riskloom.llm.buffers import binary_column, bounded_runs, offsets_of
 from riskloom.llm.corpus import encoded_texts, one_per_id, staged
 from riskloom.llm.tokenization import encode_batches, share_tokenizer
 from riskloom.operators.ordered import running_totals
 
 _MAGIC = b"PFORIDS1"
 
-# Blocks that are coded at once, few enough to stay in the CPU's cache.
-_BLOCKS = 2048
+# Ids that are coded at once, few enough to stay in the CPU's cache.
+_RUN_TOKENS = 2048 * pfor.BLOCK
 
 
 class TokenFile:
@@ -50,26 +50,10 @@ class TokenFile:
         self._index = self._next("<u4", blocks + 1)
         self._words = self._next("<u4", self._index[-1])
 
-    @staticmethod
-    def serialise(
-        doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, percentile: float = 90
-    ) -> bytes:
-        """The content of a file for the documents whose ids meet at the offsets."""
-        bodies, index = [], [np.zeros(1, np.int64)]
-        for first in range(0, len(ids), _BLOCKS * pfor.BLOCK):
-            words, starts = pfor.encode(ids[first : first + _BLOCKS * pfor.BLOCK], percentile)
-            bodies.append(words)
-            index.append(index[-1][-1] + starts[1:])
-        index = np.concatenate(index).astype("<u4")
-        header = np.concatenate([[len(doc_ids), len(index) - 1], doc_ids, offsets]).astype("<i8")
-        return b"".join([_MAGIC, header, index, *bodies])
-
     def ids(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``. Only the blocks that hold them are decoded."""
         starts = self._index[start // pfor.BLOCK : -(-end // pfor.BLOCK)]
-        runs = np.array_split(starts, 1 + len(starts) // _BLOCKS)
-        decoded = np.concatenate([pfor.decode(self._words, some) for some in runs])
-        return decoded[start % pfor.BLOCK :][: end - start]
+        return pfor.decode(self._words, starts)[start % pfor.BLOCK :][: end - start]
 
     def _next(self, dtype: str, count: int) -> np.ndarray:
         values = np.frombuffer(self._content, dtype, count, self._read)
@@ -77,19 +61,49 @@ class TokenFile:
         return values
 
 
+def file_content(
+    runs: Iterator[tuple[np.ndarray, ...]], file_tokens: int, percentile: float
+) -> bytes | None:
+    """One file from the next runs of ``(doc_ids, ids, offsets)``, until it has ``file_tokens``."""
+    documents, lengths, blocks = [], [], []
+    waiting, tokens = np.empty(0, "<u4"), 0
+    for doc_ids, ids, offsets in runs:
+        documents.append(doc_ids.copy())
+        lengths.append(np.diff(offsets))
+        tokens += len(ids)
+        ids = np.concatenate([waiting, ids])
+        *whole, waiting = np.split(ids, range(_RUN_TOKENS, len(ids), _RUN_TOKENS))
+        blocks += [pfor.encode(some, percentile) for some in whole]
+        if tokens >= file_tokens:
+            break
+    if not documents:
+        return None
+    bodies, indexes = zip(*blocks, pfor.encode(waiting, percentile))
+    index = offsets_of(np.concatenate([np.diff(starts) for starts in indexes])).astype("<u4")
+    offsets = offsets_of(np.concatenate(lengths))
+    header = np.concatenate([[len(offsets) - 1, len(index) - 1], *documents, offsets])
+    return b"".join([_MAGIC, header.astype("<i8"), index, *bodies])
+
+
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, percentile: float = 90
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    percentile: float = 90,
+    file_tokens: int = 1 << 22,
 ) -> None:
     """Write the ids of every document, followed by ``end_id``, to a new folder.
 
-    A file holds the ids of about 6 MB of text. A null or empty text is ``end_id`` alone. Rows
-    without an id are left out, and rows that share one count once.
+    A file is closed once it has ``file_tokens`` ids. A null or empty text is ``end_id`` alone.
+    Rows without an id are left out, and rows that share one count once.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for encoded in encode_batches(batches, shared, end_id):
-            yield pa.record_batch({"content": [TokenFile.serialise(*encoded, percentile)]})
+        runs = encode_batches(batches, shared, end_id)
+        while content := file_content(runs, file_tokens, percentile):
+            yield pa.record_batch({"content": [content]})
 
     texts = encoded_texts(one_per_id(docs))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -102,8 +116,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _opened(batches):
-            ids = binary_column(file.ids(0, file.offsets[-1]), file.offsets)
-            yield pa.record_batch({"doc_id": file.doc_ids.copy(), "ids": ids})
+            for first, end in bounded_runs(file.offsets, _RUN_TOKENS):
+                offsets = file.offsets[first : end + 1]
+                ids = binary_column(file.ids(offsets[0], offsets[-1]), offsets - offsets[0])
+                yield pa.record_batch({"doc_id": file.doc_ids[first:end], "ids": ids})
 
     return _contents(spark, path).mapInArrow(decode, "doc_id long, ids binary")
 
@@ -113,7 +129,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _opened(batches):
-            yield pa.record_batch({"doc_id": file.doc_ids.copy(), "size": np.diff(file.offsets)})
+            yield pa.record_batch({"doc_id": file.doc_ids, "size": np.diff(file.offsets)})
 
     documents = staged(_contents(spark, path).mapInArrow(sizes, "doc_id long, size long"))
     totals = running_totals(documents.withColumn("all", F.lit(0)), ["all"], "doc_id", ["size"])

@@ -19,12 +19,12 @@ from riskloom.llm.buffers import (
     byte_view,
     objects,
     offsets_of,
-    ranges,
 )
+from riskloom.llm.word_cache import WordCache
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 1 << 20
 _CALL_BYTES = 1 << 10
-_CACHE_BYTES = 64 << 20
+_PLAIN = r"^ \pL+$"
 
 # A tokenizer is only used word by word if that leaves its ids of this text unchanged.
 _PROBE = "It's  a test, no?\nYes:\n\nNo. ΟΔΟΣ e\u0301a \u00a0x 12 345 İz \t漢字 a.\nb;c!! \n"
@@ -67,7 +67,7 @@ class WordEncoder:
     that are not in a bounded cache.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = 1 << 21):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -78,7 +78,7 @@ class WordEncoder:
         self._marks = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, number in vocabulary.items():
             self._marks[number] = token.endswith(suffix) if suffix else token.startswith("Ġ")
-        self._forget()
+        self._cache = WordCache(cached_words)
         probe = pa.array([_PROBE.encode()])
         self._word_by_word = np.array_equal(self._by_words(probe)[0], self._singly(probe)[0])
 
@@ -89,9 +89,6 @@ class WordEncoder:
         ids, counts = self._singly(texts)
         return ids, offsets_of(counts)
 
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.binary())
-
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = byte_view(texts)
         cuts = _word_cuts(data, offsets)
@@ -101,21 +98,16 @@ class WordEncoder:
 
     def _cached(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as bytes."""
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        found = pc.index_in(self._words, value_set=words)
-        slots = np.full(len(words), -1)
-        slots[found.drop_null().to_numpy()] = np.flatnonzero(objects(found.is_valid()))
-        unknown = np.flatnonzero(slots < 0)
-        plain = objects(pc.match_substring_regex(words.take(unknown).view(pa.string()), r"^ \pL+$"))
-        spellings, encodings = [self._words], [self._ids]
+        known, cached = self._cache.get(words)
+        unknown = np.flatnonzero(~known)
+        plain = objects(pc.match_substring_regex(words.take(unknown).view(pa.string()), _PLAIN))
+        places, encodings = [np.flatnonzero(known)], [cached]
         for some, encode in ((unknown[plain], self._in_a_row), (unknown[~plain], self._singly)):
-            slots[some] = sum(map(len, spellings)) + np.arange(len(some))
-            spellings.append(words.take(some))
-            ids, counts = encode(spellings[-1])
+            ids, counts = encode(words.take(some))
+            places.append(some)
             encodings.append(binary_column(ids, offsets_of(counts)))
-        self._words, self._ids = pa.concat_arrays(spellings), pa.concat_arrays(encodings)
-        return self._ids.take(slots)
+            self._cache.put(words.take(some), encodings[-1])
+        return pa.concat_arrays(encodings).take(np.argsort(np.concatenate(places), kind="stable"))
 
     def _in_a_row(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of a space and letters as running text, which halves the cost of each."""

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from riskloom.llm import pfor
 from riskloom.llm.queries import FILE_TOKENIZER, token_file_contents
-from riskloom.llm.token_files import TokenFile, read_token_files, token_index, write_token_files
+from riskloom.llm.token_files import (
+    TokenFile,
+    file_content,
+    read_token_files,
+    token_index,
+    write_token_files,
+)
 from riskloom.llm.tokenization import tokenizer_file
 from tests.helpers import rows
 from tests.llm.samples import awkward_rows, by_id, documents, plain_ids, prose, supplied
@@ -38,7 +44,11 @@ def test_a_block_worked_out_by_hand():
 
 def test_any_stretch_of_a_file_can_be_read():
     ids = np.random.default_rng(0).zipf(1.3, 600_000).clip(0, 50_000).astype("<u4")
-    content = TokenFile.serialise(np.array([7]), ids, np.array([0, len(ids)]))
+    parts = [*np.split(ids, [1, 300_001]), ids[:9]]
+    runs = ((np.array([n]), part, np.array([0, len(part)])) for n, part in enumerate(parts))
+    content, rest, nothing = (file_content(runs, 400_000, 90) for _ in range(3))
+    assert TokenFile(content).offsets.tolist() == [0, 1, 300_001, 600_000]
+    assert (TokenFile(rest).doc_ids.tolist(), nothing) == ([3], None)
     assert len(content) < 1.7 * len(ids)
     for start, end in [(0, 0), (0, 1), (127, 129), (262_100, 262_200), (5, 600_000)]:
         assert np.array_equal(TokenFile(content).ids(start, end), ids[start:end])

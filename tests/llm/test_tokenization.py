@@ -11,9 +11,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER
 from riskloom.llm.tokenization import WordEncoder, tokenizer_file
+from tests.llm.samples import prose
 
 _PARTS = [
-    *" \n\t\r\x0b\x1c\x00\x85\xa0   　​̸́",
+    *" \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301\u0338",
     *".,;:!?'\"-<|=1aAsSéßİΣ漢🙂",
     *("  ", " the", "The", "'ll", "'s", "ing", " ΟΔΟΣ", "ᄀ", "ᅡ", "<|endoftext|>"),
 ]
@@ -38,10 +39,11 @@ def test_any_texts(coders, texts):
     _agree(*coders, texts)
 
 
-def test_a_full_cache_is_emptied_without_harm(coders, monkeypatch):
-    monkeypatch.setattr("riskloom.llm.tokenization._CACHE_BYTES", 40)
-    for text in ("one two three", "two three four five", "one"):
-        _agree(*coders, [text])
+def test_a_tiny_cache_with_colliding_words_does_no_harm(coders):
+    tokenizer, _ = coders
+    encoder = WordEncoder(tokenizer.to_str(), cached_words=4)
+    for seed in range(60):
+        _agree(tokenizer, encoder, [prose(seed, seed % 7, "a b"), "x" * 3 * seed])
 
 
 def test_a_tokenizer_that_depends_on_where_texts_start_gets_whole_texts():
