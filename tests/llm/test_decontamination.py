@@ -78,7 +78,8 @@ def test_planted_items_are_found_wherever_they_lie(spark, index_bytes):
 
 def test_no_items_or_no_documents(spark):
     assert rows(find_leaks(documents(spark, [(1, "text")]), table(spark, [], _ITEMS))) == []
-    assert rows(find_leaks(documents(spark, []), table(spark, [(1, prose(1, 9), "")], _ITEMS))) == []
+    items = table(spark, [(1, prose(1, 9), "")], _ITEMS)
+    assert rows(find_leaks(documents(spark, []), items)) == []
 
 
 def test_parting_a_text_into_question_and_answer(spark):

@@ -44,9 +44,10 @@ def test_the_linear_program_finds_the_optimum_that_best_fit_misses():
     assert plan_sequences(demand, 1000).total() == 900
 
 
-@pytest.mark.parametrize("draw", [lambda r: r.lognormal(4, 1, 9000), lambda r: r.random(9000) * 512])
-def test_plans_are_about_as_good_as_best_fit_where_that_is_nearly_optimal(draw):
-    demand = np.bincount(np.ceil(draw(np.random.default_rng(0))).clip(1, 512).astype(int))
+@pytest.mark.parametrize(("law", "shape"), [("lognormal", (4, 1)), ("uniform", (0, 512))])
+def test_plans_are_about_as_good_as_best_fit_where_that_is_nearly_optimal(law, shape):
+    lengths = getattr(np.random.default_rng(0), law)(*shape, 9000)
+    demand = np.bincount(np.ceil(lengths).clip(1, 512).astype(int))
     assert plan_sequences(demand, 512).total() <= 1.002 * best_fit(Counter(), demand, 512).total()
 
 

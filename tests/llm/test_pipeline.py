@@ -37,7 +37,8 @@ def test_every_stage_takes_effect(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, write_table(stage(spark, docs, folder), f"{folder}/{name}")
         assert docs.dtypes == before.dtypes
-        dropped[name] = {i for (i,) in rows(before.select("doc_id").subtract(docs.select("doc_id")))}
+        gone = before.select("doc_id").subtract(docs.select("doc_id"))
+        dropped[name] = {doc_id for (doc_id,) in rows(gone)}
     assert dropped == {
         "language_id": {30, 901, 902, 903},
         "simhash_dedup": {None, 31, 32},

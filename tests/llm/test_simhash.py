@@ -29,7 +29,8 @@ def _components(prints: dict[int, int], radius: int = 3) -> dict[int, int]:
 
 def test_awkward_documents(spark):
     long = prose(1, 2000)
-    given = [(1, long), (2, long.upper()), (3, f"{long} more"), (4, "É"), (5, "é"), *awkward_rows()]
+    given = [(1, long), (2, long.upper()), (3, f"{long} more"), (4, "É"), (5, "é")]
+    given += awkward_rows()
     prints = {doc_id: _fingerprint(text) for doc_id, text in by_id(given).items()}
     groups = _components(prints)
     docs = documents(spark, given)

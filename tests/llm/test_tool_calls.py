@@ -78,7 +78,8 @@ def test_every_problem_is_named(spark):
         (1, 3, "tool", "<tool_result>[]</tool_result>"),
         (2, 0, "tool", _result("alone")),
     ]
-    assert [event for event in _events(spark, turns, "kind", "call_id", "problems") if event[2]] == [
+    events = _events(spark, turns, "kind", "call_id", "problems")
+    assert [event for event in events if event[2]] == [
         ("tool_call", "early", ["unmet_dependency"]),
         ("tool_call", "n", ["unknown_tool"]),
         ("tool_call", "x", ["cycle"]),
