@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote, utc_date
-from riskloom.operators.joins import lookup_join
 from riskloom.operators.projection import nan_to_null
 from riskloom.schema import APPLICANT, LOAN
 from riskloom.sources.versioned import VersionedTable
 
-_INITIAL = "_initial"
+# The label under which starting rows are stored.
+INITIAL = "_initial"
+
 _BOOKKEEPING = ("changed_at", "change_id", "withdrawn", "previous_borrower")
 _RECENCY = "struct(changed_at, change_id)"
+_BORROWER = f"if(withdrawn, NULL, {APPLICANT})"
 
 
 def monthly_deliveries(changes: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -44,7 +46,7 @@ class LoanBook:
                 "withdrawn": F.lit(False),
                 "previous_borrower": F.lit(None).cast(loans.schema[APPLICANT].dataType),
             }
-            self._table.replace(rows.withColumns(bookkeeping), _INITIAL)
+            self._table.replace(rows.withColumns(bookkeeping), INITIAL)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge a delivery of changes. Only the loans that it really changes are written."""
@@ -57,10 +59,8 @@ class LoanBook:
             .agg(F.expr(f"max_by({record}, {_RECENCY}) AS winner"))
             .select(LOAN, "winner.*")
         )
-        # A small delivery lets Spark filter the book where it lies instead of shuffling it.
-        stored = self._table.read().join(changes.select(LOAN).distinct(), LOAN, "left_semi")
-        stored = stored.selectExpr(
-            LOAN, f"{APPLICANT} AS previous_borrower", f"{_RECENCY} AS stored_recency"
+        stored = self._table.lookup(changes).selectExpr(
+            LOAN, f"{_BORROWER} AS previous_borrower", f"{_RECENCY} AS stored_recency"
         )
         newer = winners.join(stored, LOAN, "left").where(
             f"stored_recency.change_id IS NULL OR {_RECENCY} > stored_recency"
@@ -71,12 +71,47 @@ class LoanBook:
         """The current loans, with the columns they started with."""
         return self._table.read().where("NOT withdrawn").drop(*_BOOKKEEPING)
 
+    def changed_by(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The loans that an applied delivery wrote, and the borrower and id of those it ended."""
+        changed = self._table.upserted(label)
+        ended = changed.selectExpr(f"previous_borrower AS {APPLICANT}", LOAN).dropna()
+        return changed.where("NOT withdrawn").drop(*_BOOKKEEPING), ended
+
     def borrowers_affected_by(self, label: str) -> DataFrame:
         """The borrowers who gained, lost or changed a loan through an applied delivery."""
-        either = f"explode(array({APPLICANT}, previous_borrower)) AS {APPLICANT}"
+        either = f"explode(array({_BORROWER}, previous_borrower)) AS {APPLICANT}"
         return self._table.upserted(label).selectExpr(either).dropna().distinct()
 
 
+class BorrowerLoans:
+    """A loan book, and a copy of it by borrower so that a few borrowers' loans are found fast."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._book = LoanBook(spark, f"{folder}/loans")
+        self._copy = VersionedTable(spark, f"{folder}/loans_by_borrower", [APPLICANT, LOAN])
+
+    def initialise(self, loans: DataFrame) -> None:
+        """Store the starting loans, unless that has been done."""
+        self._book.initialise(loans)
+        if not self._copy.exists():
+            self._copy.replace(self._book.loans().dropna(subset=[APPLICANT]), INITIAL)
+
+    def apply(self, changes: DataFrame, label: str) -> None:
+        """Merge a delivery. A repeat only finishes what is undone."""
+        self._book.apply(changes, label)
+        if not self._copy.has(label):
+            written, ended = self._book.changed_by(label)
+            self._copy.upsert(written.dropna(subset=[APPLICANT]), label, cleared=ended)
+
+    def affected_by(self, label: str) -> DataFrame:
+        """The borrowers who gained, lost or changed a loan through an applied delivery."""
+        return self._book.borrowers_affected_by(label)
+
+    def of(self, borrowers: DataFrame | None = None) -> DataFrame:
+        """The current loans of some borrowers, or of all."""
+        return self._copy.read() if borrowers is None else self._copy.lookup(borrowers)
+
+
 class BorrowerProfiles:
     """A stored summary of each borrower's current loans, with the loan book behind it.
 
@@ -88,23 +123,23 @@ class BorrowerProfiles:
         self, spark: SparkSession, folder: str, summarise: Callable[[DataFrame], DataFrame]
     ) -> None:
         """``summarise`` turns loans into rows that each depend on one borrower's loans only."""
-        self._book = LoanBook(spark, f"{folder}/loans")
+        self._loans = BorrowerLoans(spark, folder)
         self._profiles = VersionedTable(spark, f"{folder}/profiles", APPLICANT)
         self._summarise = summarise
 
     def initialise(self, loans: DataFrame) -> None:
         """Store the starting loans and their profiles, unless that has been done."""
-        self._book.initialise(loans)
+        self._loans.initialise(loans)
         if not self._profiles.exists():
-            self._profiles.replace(self._summarise(self._book.loans()), _INITIAL)
+            self._profiles.replace(self._summarise(self._loans.of()), INITIAL)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge a delivery and refresh its borrowers. A repeat only finishes what is undone."""
-        self._book.apply(changes, label)
+        self._loans.apply(changes, label)
         if not self._profiles.has(label):
-            affected = self._book.borrowers_affected_by(label)
-            loans = lookup_join(self._book.loans(), affected, APPLICANT, "left_semi", LOAN)
-            self._profiles.upsert(self._summarise(loans), label, cleared=affected)
+            affected = self._loans.affected_by(label)
+            profiles = self._summarise(self._loans.of(affected))
+            self._profiles.upsert(profiles, label, cleared=affected)
 
     def read(self) -> DataFrame:
         """The current profiles. A borrower without loans has no rows."""

@@ -1,31 +1,24 @@
 """Stored client features that take in new statements without reading the earlier ones."""
 
-from collections.abc import Callable
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.columns import category_columns, measure_columns
-from riskloom.functions.sql import quote
 from riskloom.operators.history import client_profile, loan_owners, statement_formulas
-from riskloom.operators.joins import attach, lookup_join
-from riskloom.operators.profiles import Totals, aggregate
+from riskloom.operators.joins import attach
+from riskloom.operators.profiles import aggregate, subtotals
 from riskloom.operators.projection import keep_columns
 from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
 from riskloom.schema import APPLICANT, LOAN
 from riskloom.sources.scratch import cached
 from riskloom.sources.versioned import VersionedTable
 
-# Each stored total, and the aggregate that merges it with others of its kind.
-_MERGED_BY = {"count": "sum", "max": "max", "min": "min", "sum": "sum"}
-
 
 class StatementFeatures:
     """Rows about applicants, followed by the two-level profile of their loans' statements.
 
     Beside them lie the count, sum and extremes of each loan's statements per status. These merge
-    with any later delivery and need no vocabulary, so a status may appear at any time.
+    with any later delivery and need no vocabulary, so a status may appear at any time. Who owns
+    which loan is stored once, by loan and by borrower, so a delivery reads only its own buckets.
     """
 
     def __init__(
@@ -34,11 +27,16 @@ class StatementFeatures:
         """``applicants`` are the rows to extend. They and the ``loans`` must stay as they are."""
         self._totals = VersionedTable(spark, f"{folder}/statement_totals", LOAN)
         self._features = VersionedTable(spark, f"{folder}/features", APPLICANT)
+        self._by_loan = VersionedTable(spark, f"{folder}/owners_by_loan", LOAN)
+        self._by_borrower = VersionedTable(spark, f"{folder}/owners_by_borrower", [APPLICANT, LOAN])
         self._applicants = applicants
         self._loans = loans
 
     def add(self, statements: DataFrame, label: str) -> None:
         """Take in a delivery. Repeating its label only finishes what is left undone, if any."""
+        for owners in (self._by_loan, self._by_borrower):
+            if not owners.exists():
+                owners.replace(loan_owners(self._loans), label)
         if not self._totals.has(label):
             self._merge_totals(statements, label)
         if self._features.has(label):
@@ -48,7 +46,7 @@ class StatementFeatures:
             self._refresh_touched(label, layout)
         else:
             # New columns concern every row, so all are derived anew from the stored totals.
-            rows = _extend(self._applicants, loan_owners(self._loans), self._totals.read(), layout)
+            rows = _extend(self._applicants, self._by_loan.read(), self._totals.read(), layout)
             self._features.replace(rows, label, **layout)
 
     def read(self) -> DataFrame:
@@ -57,51 +55,29 @@ class StatementFeatures:
 
     def touched_by(self, label: str) -> DataFrame:
         """The borrowers who have a loan with a statement in this delivery."""
-        delivered = self._totals.upserted(label).select(LOAN)
-        owners = loan_owners(self._loans).join(delivered, LOAN, "left_semi")
-        return owners.select(APPLICANT).distinct()
+        return self._by_loan.lookup(self._totals.upserted(label)).select(APPLICANT).distinct()
 
     def _merge_totals(self, statements: DataFrame, label: str) -> None:
-        numbers = measure_columns(statements)
-        with cached(_add_up(statements, numbers, Totals.of_values, "count(*)")) as delivered:
+        groups, numbers = [LOAN, *category_columns(statements)], measure_columns(statements)
+        with cached(subtotals(statements, groups, numbers)) as delivered:
             [vocabulary] = fit_vocabularies(delivered)
             totals = delivered.where(f"{LOAN} IS NOT NULL")
             if self._totals.exists():
                 vocabulary = _union(self._totals.notes()["vocabulary"], vocabulary)
-                earlier = self._totals.read().join(totals.select(LOAN), LOAN, "left_semi")
-                totals = _add_up(totals.unionByName(earlier), numbers, _stored, "sum(n_rows)")
+                both = totals.unionByName(self._totals.lookup(totals))
+                totals = subtotals(both, groups, numbers, merge=True)
             self._totals.upsert(totals, label, numbers=numbers, vocabulary=vocabulary)
 
     def _refresh_touched(self, label: str, layout: dict) -> None:
         with cached(self.touched_by(label)) as touched:
-            owners = lookup_join(loan_owners(self._loans), touched, APPLICANT, "left_semi", LOAN)
-            totals = self._totals.read().join(owners.select(LOAN), LOAN, "left_semi")
-            stored = self._features.read().join(touched, APPLICANT, "left_semi")
-            applicants = keep_columns(stored, self._applicants.columns)
-            self._features.upsert(_extend(applicants, owners, totals, layout), label, **layout)
-
-
-def _add_up(
-    rows: DataFrame, numbers: list[str], totals_of: Callable[[str], Totals], row_count: str
-) -> DataFrame:
-    """The totals to store for each loan and status, from statements or from other totals."""
-    totals = (
-        F.expr(f"{sql} AS {quote(f'{column}_{kind}')}")
-        for column in numbers
-        for kind, sql in asdict(totals_of(column)).items()
-    )
-    groups = rows.groupBy(LOAN, *map(quote, category_columns(rows)))
-    return groups.agg(F.expr(f"{row_count} AS n_rows"), *totals)
-
-
-def _stored(column: str) -> Totals:
-    """The totals of a statement column over rows of stored totals."""
-    merged = {kind: f"{merge}({quote(f'{column}_{kind}')})" for kind, merge in _MERGED_BY.items()}
-    return Totals(**merged)
+            owners = self._by_borrower.lookup(touched)
+            applicants = keep_columns(self._features.lookup(touched), self._applicants.columns)
+            rows = _extend(applicants, owners, self._totals.lookup(owners), layout)
+            self._features.upsert(rows, label, **layout)
 
 
 def _extend(applicants: DataFrame, owners: DataFrame, totals: DataFrame, layout: dict) -> DataFrame:
-    formulas = statement_formulas(layout["numbers"], layout["vocabulary"], _stored, "n_rows")
+    formulas = statement_formulas(layout["numbers"], layout["vocabulary"])
     return attach(applicants, client_profile(owners, aggregate(totals, LOAN, formulas)), APPLICANT)
 
 

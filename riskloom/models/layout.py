@@ -13,7 +13,7 @@ from riskloom.operators.encoding import indicator_formulas
 from riskloom.operators.history import HistoryLayout
 from riskloom.operators.joins import attach
 from riskloom.operators.vectors import Features
-from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies, shared_vocabulary
+from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
 from riskloom.schema import APPLICANT
 from riskloom.sources.inputs import Inputs
 
@@ -33,11 +33,11 @@ class FeatureLayout:
         With ``align``, only the columns and categories that the test table has too are kept.
         Without it the test table is not looked at, as when later applications are still unknown.
         """
-        tables = [inputs.loans, inputs.statements, inputs.train, *([inputs.test] if align else [])]
-        of_loans, of_statements, indicators, *of_test = fit_vocabularies(*tables)
+        applications = (inputs.train, inputs.test) if align else inputs.train
+        sources = inputs.loans, inputs.statements, applications
+        of_loans, of_statements, indicators = fit_vocabularies(*sources)
         numbers = feature_columns(inputs.train)
         if align:
-            indicators = shared_vocabulary(indicators, *of_test)
             in_test = set(feature_columns(inputs.test))
             numbers = [name for name in numbers if name in in_test]
         history = HistoryLayout.of(inputs.loans, inputs.statements, of_loans, of_statements)

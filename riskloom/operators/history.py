@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import distinct_names, exact_name, measure_columns, require_columns
 from riskloom.functions.sql import Formula, quote
 from riskloom.operators.joins import attach
-from riskloom.operators.profiles import Totals, aggregate, category_formulas, numeric_formulas
+from riskloom.operators.profiles import (
+    Totals,
+    aggregate,
+    category_formulas,
+    numeric_formulas,
+    subtotals,
+)
 from riskloom.operators.vocabulary import Vocabulary, fit_vocabularies
 from riskloom.schema import APPLICANT, LOAN, LOANS, STATEMENTS
 
@@ -59,23 +65,26 @@ class HistoryLayout:
         return [name for names in self.names_by_origin().values() for name in names]
 
 
-def statement_formulas(
-    numbers: Sequence[str],
-    vocabulary: Vocabulary,
-    totals_of: Callable[[str], Totals] = Totals.of_values,
-    copies: str | None = None,
-) -> list[Formula]:
-    """The features of one loan: the statistics of its statements, then their categories."""
+def statement_formulas(numbers: Sequence[str], vocabulary: Vocabulary) -> list[Formula]:
+    """The features of one loan from its subtotals per status: statistics, then categories."""
     return [
-        *numeric_formulas(numbers, STATEMENTS, totals_of),
-        *category_formulas(vocabulary, STATEMENTS, copies),
+        *numeric_formulas(numbers, STATEMENTS, Totals.of_subtotals),
+        *category_formulas(vocabulary, STATEMENTS, "n_rows"),
     ]
 
 
-def statement_profile(statements: DataFrame) -> DataFrame:
-    """One row per loan that has statements, with their numeric and category profile."""
-    [vocabulary] = fit_vocabularies(statements)
-    return aggregate(statements, LOAN, statement_formulas(measure_columns(statements), vocabulary))
+def statement_profile(statements: DataFrame, layout: HistoryLayout | None = None) -> DataFrame:
+    """One row per loan that has statements, with their numeric and category profile.
+
+    The columns and categories are those of the statements, unless a saved layout fixes them.
+    """
+    if layout:
+        numbers, vocabulary = layout.statement_numbers, layout.statement_categories
+        require_columns(statements, [*numbers, *vocabulary], STATEMENTS)
+    else:
+        numbers, [vocabulary] = measure_columns(statements), fit_vocabularies(statements)
+    per_status = subtotals(statements, [LOAN, *vocabulary], numbers)
+    return aggregate(per_status, LOAN, statement_formulas(numbers, vocabulary))
 
 
 def loan_history(loans: DataFrame, per_loan: DataFrame, run_length: int = 100_000) -> DataFrame:
@@ -125,10 +134,12 @@ def history_features(
     model was fitted on.
     """
     layout = layout or HistoryLayout.fit(loans, statements)
+    return borrower_history(loans, statement_profile(statements, layout), layout)
+
+
+def borrower_history(loans: DataFrame, per_loan: DataFrame, layout: HistoryLayout) -> DataFrame:
+    """:func:`history_features` from a :func:`statement_profile` that is already at hand."""
     require_columns(loans, [*layout.loan_numbers, *layout.loan_categories], LOANS)
-    numbers, categories = layout.statement_numbers, layout.statement_categories
-    require_columns(statements, [*numbers, *categories], STATEMENTS)
-    per_loan = aggregate(statements, LOAN, statement_formulas(numbers, categories))
     of_loans = loan_profile(loans, layout.loan_numbers, layout.loan_categories)
     return attach(of_loans, client_profile(loan_owners(loans), per_loan), APPLICANT)
 

@@ -30,14 +30,17 @@ def lookup_join(
     how: str,
     spread_by: str,
     broadcast_rows: int = BROADCAST_ROWS,
+    *,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a narrow table with one row per key.
 
     A lookup that is counted to be small is broadcast. Otherwise the rows of hot keys are spread
     over all shuffle partitions by their ``spread_by`` column, and only those keys' lookup rows
-    are copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    are copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Passing the
+    counted ``lookup_rows`` saves a pass.
     """
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
     is_hot = F.col(key).isin(rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0])
     salts = shuffle_partitions(rows.sparkSession)

@@ -2,19 +2,22 @@
 
 A numeric column gives its count, mean, maximum, minimum and sum; a category gives its count and
 its share of the key's rows. Every statistic is combined before the shuffle, so a key with a huge
-share of the rows sends just one row per input partition.
+share of the rows sends just one row per input partition. Categories are counted in long form
+first, so the cost of a column per category is paid per count and not per row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import distinct_names
 from riskloom.functions.sql import Formula, number, quote, text
+from riskloom.operators.joins import lookup_join
+from riskloom.operators.ordered import running_totals
 from riskloom.operators.projection import (
     drop_id_columns,
     select_categorical,
@@ -22,9 +25,13 @@ from riskloom.operators.projection import (
     to_rows,
 )
 from riskloom.operators.vocabulary import Vocabulary, category_values, entries, fit_vocabularies
+from riskloom.sources.scratch import materialize
 
 STATISTICS = ("count", "mean", "max", "min", "sum")
 
+# Each subtotal, and the aggregate that merges it with others of its kind.
+_MERGED_BY = {"count": "sum", "max": "max", "min": "min", "sum": "sum"}
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -41,6 +48,25 @@ class Totals:
         value = number(column)
         return cls(f"count({value})", f"max({value})", f"min({value})", f"sum({value})")
 
+    @classmethod
+    def of_subtotals(cls, column: str) -> Totals:
+        """Totals over rows of :func:`subtotals`."""
+        return cls(**{k: f"{merge}({quote(f'{column}_{k}')})" for k, merge in _MERGED_BY.items()})
+
+
+def subtotals(
+    table: DataFrame, by: Sequence[str], numbers: Sequence[str], merge: bool = False
+) -> DataFrame:
+    """Per group, ``n_rows`` and the totals of the numbers. With ``merge``, of other subtotals."""
+    totals_of = Totals.of_subtotals if merge else Totals.of_values
+    totals = (
+        F.expr(f"{sql} AS {quote(f'{column}_{kind}')}")
+        for column in numbers
+        for kind, sql in asdict(totals_of(column)).items()
+    )
+    n_rows = F.sum("n_rows") if merge else F.count("*")
+    return table.groupBy(*map(quote, by)).agg(n_rows.alias("n_rows"), *totals)
+
 
 def numeric_formulas(
     columns: Sequence[str], prefix: str, totals_of: Callable[[str], Totals] = Totals.of_values
@@ -115,19 +141,31 @@ def category_profile(
     categories = select_categorical(table, key)
     if vocabulary is None:
         [vocabulary] = fit_vocabularies(categories.drop(key))
-    return aggregate(categories, key, category_formulas(vocabulary, prefix))
+    counts = subtotals(categories, categories.columns, [])
+    return aggregate(counts, key, category_formulas(vocabulary, prefix, "n_rows"))
 
 
-def category_profile_rows(profile: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A :func:`category_profile` with one row per key and category, zero counts included."""
-    key, *columns = profile.columns
-    outputs = {
-        "column_name string": [text(column) for column, _ in entries(vocabulary)],
-        "category string": [text(category) for _, category in entries(vocabulary)],
-        "category_count bigint": [quote(name) for name in columns[0::2]],
-        "count_norm double": [quote(name) for name in columns[1::2]],
-    }
-    return to_rows(profile, [key], outputs)
+def category_profile_rows(table: DataFrame, key: str) -> DataFrame:
+    """The category profile with one row per key and category, zero counts included.
+
+    The categories are numbered where they lie and only their number is collected, so there may
+    be any number of them.
+    """
+    entry = ["column_name", "category"]
+    values = category_values(table, [key])
+    counts = materialize(values.groupBy(key, *entry).agg(F.expr("count(*) AS n")))
+    known = counts.select(*entry).dropna().distinct()
+    known = known.selectExpr("*", "struct(*) AS entry", "0 AS everything", "1 AS entries")
+    numbered = running_totals(known, ["everything"], "entry", ["entries"])
+    vocabulary = materialize(numbered.selectExpr(*entry, "int(entries_so_far) - 1 AS place"))
+
+    per_column = counts.where(f"{quote(key)} IS NOT NULL").groupBy(key, "column_name").sum("n")
+    sizes = per_column.groupBy(key).agg(F.max("sum(n)").alias("n_rows"))
+    places = f"posexplode(array_repeat(0, {vocabulary.count()})) AS (place, nothing)"
+    grid = lookup_join(sizes.selectExpr("*", places), vocabulary, "place", "inner", key)
+    return grid.join(counts, [key, *entry], "left").selectExpr(
+        key, *entry, "coalesce(n, 0) AS category_count", "coalesce(n, 0) / n_rows AS count_norm"
+    )
 
 
 def sparse_category_profile(table: DataFrame, key: str) -> DataFrame:

@@ -21,9 +21,15 @@ def keep_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.selectExpr(*map(quote, names))
 
 
+def drop_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The table without the named columns. An unknown name is an error, unlike in Spark."""
+    require_columns(table, names, "the table")
+    return keep_columns(table, [name for name in table.columns if name not in names])
+
+
 def drop_id_columns(table: DataFrame, key: str) -> DataFrame:
     """The table without its id columns, other than ``key``."""
-    return keep_columns(table, [name for name in table.columns if name == key or not is_id(name)])
+    return drop_columns(table, [name for name in table.columns if is_id(name) and name != key])
 
 
 def select_numeric(table: DataFrame, key: str) -> DataFrame:

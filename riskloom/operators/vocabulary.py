@@ -1,6 +1,7 @@
 """The categories of string columns, which decide what columns profiles and encodings have."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from riskloom.operators.projection import union_all
 # Per string column in table order, its categories ascending by code point.
 Vocabulary = dict[str, list[str]]
 
-# Every category becomes at least one column, and Spark cannot plan tables much wider than this.
+# Wide tables have a column or more per category, and Spark cannot plan them much wider than this.
+# Long results have no limit, since their categories are never collected.
 MAX_CATEGORIES = 10_000
+MAX_CATEGORIES_SETTING = "spark.riskloom.maxWideCategories"
 
 
 def category_values(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,30 +31,39 @@ def category_values(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return table.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, category)")
 
 
-def fit_vocabularies(*tables: DataFrame, limit: int = MAX_CATEGORIES) -> list[Vocabulary]:
-    """The vocabulary of each table, found by one query that reads only string columns.
+def fit_vocabularies(
+    *sources: DataFrame | tuple[DataFrame, ...], limit: int | None = None
+) -> list[Vocabulary]:
+    """The vocabulary of each source, found by one query that reads only string columns.
 
-    No category is ever left out: more than ``limit`` of them is an error, which usually means
-    that a free-text or id column is among the inputs.
+    A tuple of tables stands for the categories that all of them have in the same column; the
+    others are never collected. No category is left out: more than ``limit`` in one source is an
+    error, which usually means that a free-text or id column is among the inputs. The limit
+    defaults to the session's ``spark.riskloom.maxWideCategories``.
     """
-    vocabularies: list[Vocabulary] = [{c: [] for c in category_columns(t)} for t in tables]
+    vocabularies: list[Vocabulary] = []
     slots: list[tuple[str, list[str]]] = []
     scans = []
-    for table, vocabulary in zip(tables, vocabularies):
-        if vocabulary:
-            scans.append(_numbered_values(table, list(vocabulary), first_slot=len(slots)))
-            slots += vocabulary.items()
+    for source in sources:
+        tables = source if isinstance(source, tuple) else (source,)
+        own, *others = map(category_columns, tables)
+        vocabularies.append({name: [] for name in own if all(name in some for some in others)})
+        if columns := list(vocabularies[-1]):
+            values = (_numbered_values(table, columns, len(slots)).distinct() for table in tables)
+            scans.append(reduce(DataFrame.intersect, values))
+            slots += vocabularies[-1].items()
     if not scans:
         return vocabularies
-    found = union_all(scans).where("category IS NOT NULL").distinct()
-    rows = found.limit(limit + 1).collect()
-    if len(rows) > limit:
+    found = union_all(scans).where("category IS NOT NULL")
+    limit = limit or int(found.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_CATEGORIES)))
+    for slot, category in sorted(found.limit(limit * len(scans) + 1).collect()):
+        slots[slot][1].append(category)
+    if any(len(entries(vocabulary)) > limit for vocabulary in vocabularies):
         slot, count = found.groupBy("slot").count().orderBy(F.desc("count")).first()
         raise InputError(
-            f"more than {limit} categories cannot be made columns; {slots[slot][0]} has {count}"
+            f"more than {limit} categories cannot be made columns; {slots[slot][0]} has {count}. "
+            f"Drop that column or raise {MAX_CATEGORIES_SETTING}"
         )
-    for slot, category in sorted(rows):
-        slots[slot][1].append(category)
     return vocabularies
 
 
@@ -68,15 +80,6 @@ def entries(vocabulary: Vocabulary) -> list[tuple[str, str]]:
     return [(column, category) for column, values in vocabulary.items() for category in values]
 
 
-def shared_vocabulary(first: Vocabulary, second: Vocabulary) -> Vocabulary:
-    """The categories that occur in the same column of both vocabularies."""
-    return {
-        column: sorted(set(values) & set(second[column]))
-        for column, values in first.items()
-        if column in second
-    }
-
-
 def category_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every category of every table with its place in its column, its row count and its share.
 

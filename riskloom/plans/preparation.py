@@ -14,7 +14,7 @@ from riskloom.operators.encoding import alignment_report, indicator_rows, one_ho
 from riskloom.operators.folds import class_weights, fold_column
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.vectors import Features
-from riskloom.operators.vocabulary import fit_vocabularies, shared_vocabulary
+from riskloom.operators.vocabulary import fit_vocabularies
 from riskloom.plans.common import output_folder
 from riskloom.schema import APPLICANT, LABEL, TEST, TRAIN
 from riskloom.sources.inputs import Inputs, stack_applications
@@ -29,7 +29,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
     The wide tables are written to ``train_encoded`` and ``test_encoded``.
     """
     train, test = read_table(spark, data_dir, TRAIN), read_table(spark, data_dir, TEST)
-    vocabulary = shared_vocabulary(*fit_vocabularies(train, test))
+    [vocabulary] = fit_vocabularies((train, test))
     encoded = one_hot(stack_applications(train, test), vocabulary, _KEYS)
     _write_splits(encoded, output_folder(spark, output), "encoded")
     return indicator_rows(encoded, vocabulary, _KEYS)

@@ -4,13 +4,15 @@ Columns that are named after categories depend on the data. Queries that have su
 that wide form to ``output`` and return it with one row per key and feature.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import side_by_side
 from riskloom.jobs.features import export_feature_table, write_feature_table
 from riskloom.operators import profiles
 from riskloom.operators.history import client_profile, loan_history, loan_owners, statement_profile
 from riskloom.operators.joins import attach
-from riskloom.operators.vocabulary import fit_vocabularies
 from riskloom.plans.common import feature_rows, output_folder
 from riskloom.schema import APPLICANT, LABEL, LOAN, LOANS, STATEMENTS, TEST, TRAIN
 from riskloom.sources.inputs import Locations, stack_applications
@@ -59,14 +61,17 @@ def loan_category_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Per borrower, the count and share of their loans in every state, currency and kind."""
-    path = f"{output_folder(spark, output)}/loan_category_profile"
-    return _category_rows(read_table(spark, data_dir, LOANS), APPLICANT, LOANS, path)
+    loans = read_table(spark, data_dir, LOANS)
+    wide = profiles.category_profile(loans, APPLICANT, LOANS)
+    write = partial(write_table, wide, f"{output_folder(spark, output)}/loan_category_profile")
+    lengthen = partial(profiles.category_profile_rows, loans, APPLICANT)
+    return side_by_side(spark, [lengthen, write])[0]
 
 
 def monthly_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loan, the count and share of its statements with every repayment status."""
     statuses = read_table(spark, data_dir, STATEMENTS).select(LOAN, "status")
-    rows = _category_rows(statuses, LOAN, STATEMENTS)
+    rows = profiles.category_profile_rows(statuses, LOAN)
     return rows.drop("column_name").withColumnRenamed("category", "status")
 
 
@@ -91,9 +96,3 @@ def nested_profile(spark: SparkSession, data_dir: str, output: str | None = None
     wide = client_profile(loan_owners(read_table(spark, data_dir, LOANS)), per_loan)
     stored = write_table(wide, f"{output_folder(spark, output)}/nested_profile")
     return feature_rows(stored, APPLICANT)
-
-
-def _category_rows(table: DataFrame, key: str, prefix: str, path: str | None = None) -> DataFrame:
-    [vocabulary] = fit_vocabularies(table)
-    wide = profiles.category_profile(table, key, prefix, vocabulary)
-    return profiles.category_profile_rows(write_table(wide, path) if path else wide, vocabulary)

@@ -32,6 +32,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

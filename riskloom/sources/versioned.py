@@ -2,45 +2,70 @@
 
 Every write goes to a new folder and takes effect when a small manifest that lists the table's
 folders is moved into place. A job that stops midway therefore leaves the earlier table readable.
-A change stores only the rows of the keys it touches, and a reader takes each key's newest rows.
+A table with a key is laid out in buckets by a hash of it. A change stores only the rows of the
+keys it touches, a lookup reads only their buckets, and each bucket is compacted on its own.
 There must be one writer at a time.
 """
 
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError, MissingInputError
+from riskloom.operators.joins import lookup_join
 from riskloom.sources import files
 
-# Once this many changes have piled up, they are folded into one snapshot to keep reads cheap.
+# Once this many changes or appends have piled up, they are folded into one to keep reads cheap.
 MAX_CHANGES = 16
 
+_MIN_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class _Manifest:
+    """Data folders are named ``{write}`` or, in a table with a key, ``{write}/_bucket={n}``."""
+
     version: int
     schema: dict
-    snapshots: list[str]
+    buckets: int
+    snapshots: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    latest: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def only(self, buckets: Collection[int]) -> "_Manifest":
+        snapshots = [folder for folder in self.snapshots if _bucket_of(folder) in buckets]
+        changes = [folder for folder in self.changes if _bucket_of(folder) in buckets]
+        return replace(self, snapshots=snapshots, changes=changes)
+
 
 class VersionedTable:
     """A stored table whose writes each carry a label, so that a repeated step can be told."""
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str | None = None, max_changes: int = MAX_CHANGES
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | Sequence[str] = (),
+        max_changes: int = MAX_CHANGES,
+        buckets: int | None = None,
     ) -> None:
-        """``key`` is needed only for :meth:`upsert`. It must be filled and have few rows each."""
+        """``key`` is needed for lookups and upserts. It must be filled and have few rows each.
+
+        Its first column chooses the bucket. The number of ``buckets`` is fixed by the first write,
+        and defaults to the number of cores of the cluster.
+        """
         self._spark = spark
         self._path = path
-        self._key = key
-        self._max_changes = max_changes
+        self._key = [key] if isinstance(key, str) else list(key)
+        self._max_changes = max(2, max_changes)
+        self._buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
@@ -61,57 +86,92 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        manifest = self._manifest()
-        rows = self._scan(StructType.fromJson(manifest.schema), manifest.snapshots)
-        if not manifest.changes:
-            return rows
-        changes = self._scan_changes(manifest, manifest.changes)
-        newest = F.expr(f"_version = max(_version) OVER (PARTITION BY {self._key})")
-        current = changes.withColumn("_newest", newest).where("_newest AND NOT _cleared")
-        touched = changes.selectExpr(f"{self._key} AS _touched")
-        untouched = rows.join(touched, F.expr(f"{self._key} = _touched"), "left_anti")
-        return untouched.union(current.drop("_version", "_cleared", "_newest"))
+        return self._rows(self._manifest())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value that it has in ``wanted`` too."""
+        manifest, keys = self._manifest(), wanted.select(self._key[0]).dropna().distinct()
+        per_bucket = dict(keys.groupBy(self._bucket(manifest)).count().collect())
+        rows, size = self._rows(manifest.only(per_bucket)), sum(per_bucket.values())
+        found = lookup_join(rows, keys, self._key[0], "left_semi", self._key[-1], lookup_rows=size)
+        return found.to(rows.schema)
 
     def upserted(self, label: str) -> DataFrame:
         """The rows that the :meth:`upsert` with this label stored."""
         manifest = self._manifest(_checked(label))
-        rows = self._scan_changes(manifest, manifest.changes[-1:])
+        rows = self._scan_changes(manifest, manifest.latest)
         return rows.where("NOT _cleared").drop("_version", "_cleared")
 
     def replace(self, rows: DataFrame, label: str, **notes: Any) -> None:
         """Make these rows the whole table. Their columns may differ from the earlier ones."""
-        version = self._manifest().version + 1 if self.exists() else 0
-        snapshots = [self._write(rows)]
-        self._commit(_Manifest(version, rows.schema.jsonValue(), snapshots, notes=notes), label)
+        last = self._last(rows)
+        empty = _Manifest(last.version + 1, rows.schema.jsonValue(), last.buckets, notes=notes)
+        self._commit(replace(empty, snapshots=self._write(rows, empty)), label)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows to a table without a key, unless this label has been appended before."""
-        if not self.exists():
-            self.replace(rows, label)
-        elif not self.has(label):
-            last = self._manifest()
-            snapshots = [*last.snapshots, self._write(rows)]
-            self._commit(_Manifest(last.version + 1, last.schema, snapshots), label)
+        """Add rows to a table without a key, unless this label has been appended before.
+
+        Folders are merged like the digits of a counter, so a row is rewritten only a few times.
+        """
+        if self.has(label):
+            return
+        last = self._last(rows)
+        folders, appends = [*last.snapshots, *self._write(rows, last)], last.version + 2
+        while appends % self._max_changes == 0:
+            appends //= self._max_changes
+            newest = self._rows(replace(last, snapshots=folders[-self._max_changes :]))
+            folders[-self._max_changes :] = self._write(newest, last)
+        self._commit(replace(last, version=last.version + 1, snapshots=folders), label)
 
     def upsert(
         self, rows: DataFrame, label: str, cleared: DataFrame | None = None, **notes: Any
     ) -> None:
         """Make these the only rows of their keys. Keys in ``cleared`` lose their old rows too."""
-        last = self._manifest() if self.exists() else _Manifest(-1, rows.schema.jsonValue(), [])
+        last = self._last(rows)
         version = last.version + 1
         change = rows.to(_nullable(last.schema)).selectExpr("*", "false AS _cleared")
         if cleared is not None:
-            markers = cleared.selectExpr(self._key, "true AS _cleared")
+            markers = cleared.selectExpr(*self._key, "true AS _cleared")
             change = change.unionByName(markers, allowMissingColumns=True)
-        changes = [*last.changes, self._write(change.selectExpr("*", f"{version} AS _version"))]
-        self._commit(_Manifest(version, last.schema, last.snapshots, changes, notes), label)
-        if len(changes) >= self._max_changes:
-            self.replace(self.read(), f"_folded-{version}", **notes)
+        latest = self._write(change.selectExpr("*", f"{version} AS _version"), last)
+        changes = [*last.changes, *latest]
+        manifest = replace(last, version=version, changes=changes, latest=latest, notes=notes)
+        self._commit(manifest, label)
+        self._fold_crowded_buckets(manifest)
+
+    def _fold_crowded_buckets(self, manifest: _Manifest) -> None:
+        piles = Counter(map(_bucket_of, manifest.changes))
+        if crowded := {bucket for bucket, size in piles.items() if size >= self._max_changes}:
+            folded = self._write(self._rows(manifest.only(crowded)), manifest)
+            rest = manifest.only(set(range(manifest.buckets)) - crowded)
+            after = replace(rest, version=rest.version + 1, snapshots=[*rest.snapshots, *folded])
+            self._commit(after, f"_folded-{manifest.version}")
+
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        rows = self._scan(StructType.fromJson(manifest.schema), manifest.snapshots)
+        if not manifest.changes:
+            return rows
+        changes = self._scan_changes(manifest, manifest.changes)
+        newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self._key))
+        current = changes.withColumn("_newest", newest).where("_newest AND NOT _cleared")
+        touched = changes.selectExpr(*(f"{name} AS _{name}" for name in self._key))
+        same_key = [F.col(name) == F.col(f"_{name}") for name in self._key]
+        untouched = rows.join(touched, same_key, "left_anti")
+        return untouched.union(current.drop("_version", "_cleared", "_newest"))
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        # As text, a key has the same bucket whatever the width of its type in a delivery.
+        return F.expr(f"pmod(xxhash64(string({self._key[0]})), {manifest.buckets})")
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self._path}/data/{folder}")
-        return folder
+    def _write(self, rows: DataFrame, manifest: _Manifest) -> list[str]:
+        name = uuid.uuid4().hex
+        path = f"{self._path}/data/{name}"
+        if not self._key:
+            rows.write.parquet(path)
+            return [name]
+        bucketed = rows.withColumn("_bucket", self._bucket(manifest)).hint("rebalance", "_bucket")
+        bucketed.write.parquet(path, partitionBy="_bucket")
+        return [f"{name}/{bucket}" for bucket in files.names(self._spark, f"{path}/_bucket=*")]
 
     def _commit(self, manifest: _Manifest, label: str) -> None:
         path = f"{self._path}/manifests/{manifest.version:010d}.{_checked(label)}.json"
@@ -126,6 +186,12 @@ class VersionedTable:
             raise MissingInputError(f"nothing matching {label} has been stored in {self._path}")
         return _Manifest(**files.read_json(self._spark, path))
 
+    def _last(self, rows: DataFrame) -> _Manifest:
+        """The latest manifest, or before the first write that of an empty table of such rows."""
+        if self.exists():
+            return self._manifest()
+        return _Manifest(-1, rows.schema.jsonValue(), self._buckets)
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         paths = (f"{self._path}/data/{folder}" for folder in folders)
         rows = self._spark.read.schema(schema).parquet(*paths)
@@ -136,6 +202,10 @@ class VersionedTable:
         return self._scan(schema.add("_cleared", "boolean").add("_version", "integer"), folders)
 
 
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _nullable(schema: dict) -> StructType:
     return StructType.fromJson(schema).toNullable()
 

@@ -22,6 +22,13 @@ def frame(result: DataFrame, *index: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().set_index(list(index)).sort_index()
 
 
+def write_tables(folder, **tables: DataFrame) -> str:
+    """Write the tables as Parquet under their names, and return the folder."""
+    for name, content in tables.items():
+        content.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def features_of(spark: SparkSession, matrix, labels=None, partitions: int = 3) -> Features:
     """Features ``f0``, ``f1``, ... with ids from 0, a label, and the id modulo 2 as the fold."""
     matrix = np.asarray(matrix, dtype=float)

@@ -24,7 +24,8 @@ def plan_of(capsys):
 def test_feature_table_broadcasts_nothing_and_stays_in_the_jvm(spark, small_dir, plan_of):
     plan = plan_of(FeatureTable.build(Inputs.from_folder(spark, small_dir)).rows)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan)
-    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("Exchange hashpartitioning") == 7
+    assert re.search(r"Exchange hashpartitioning\(sk_id_bureau#\w+, status#\w+, \d+\)", plan)
     assert len(re.findall(r"FileScan parquet \[sk_id_bureau\S+month_offset", plan)) == 1
     assert "received_at" not in plan
 
