@@ -1,46 +1,40 @@
 """L2-penalised logistic regression, with many models fitted in the same passes over the rows.
 
 Each model minimises ``C * (sum of log losses) + |w|^2 / 2`` with an unpenalised intercept. Spark
-sums the gradient and the Hessian of every model at once, and Newton's method reaches the minimum
-in three to ten such passes. MLlib's quasi-Newton solver needs tens to hundreds of passes for each
-model alone, so it takes over only when there are too many features for a Hessian.
+sums the loss and gradient of every model at once, so a pass is linear in the number of features.
+A first pass sketches the features' covariance, which keeps the quasi-Newton search short however
+strongly they are correlated. The solver and its stopping rule are the same at every width.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import side_by_side
 from riskloom.errors import InputError
 from riskloom.models.base import TrainingSet
+from riskloom.models.descent import Descent
 from riskloom.operators.batches import map_matrix, sigmoid, sum_batches, to_matrix
-from riskloom.operators.vectors import Features
 from riskloom.schema import LABEL
 from riskloom.sources import files
 from riskloom.sources.scratch import cached
 
 DEFAULT_C = 1e-4
 
-# Up to this width, the triangle of one Hessian takes at most 17 MB.
-NEWTON_FEATURES = 2048
+# The random directions along which the covariance is sketched.
+_SKETCH_RANK = 192
 
-# Models share a pass as long as their derivatives together hold no more numbers than this.
-_PASS_NUMBERS = 1 << 22
-
-# Convergence is quadratic, so a last step that gains this share of the objective ends at the
-# minimum to machine precision.
-_TOLERANCE = 1e-12
-_MAX_STEPS = 100
+# A model is fitted once its next step promises less than this share of the objective, which leaves
+# its coefficients right to about twelve digits.
+_TOLERANCE = 1e-24
+MAX_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -95,115 +89,108 @@ class Logistic:
 
 
 def fit_logistic(
-    training: TrainingSet, problems: Sequence[Problem], newton_features: int = NEWTON_FEATURES
+    training: TrainingSet, problems: Sequence[Problem], max_passes: int = MAX_PASSES
 ) -> LogisticModels:
-    """Fit one model per problem. Fails if a model's training rows hold only one class."""
+    """Fit one model per problem. Fails if one has a single class or does not converge."""
     for problem in problems:
         if problem.c <= 0:
             raise InputError(f"c must be positive, not {problem.c}")
         if 0 in training.class_counts[problem.fold]:
             raise InputError(f"the training rows outside fold {problem.fold} hold only one class")
-    names = training.features.names
-    searches = [_Search.start(problem, training) for problem in problems]
+    width = len(training.features.names)
     with cached(training.features.rows.select("features", LABEL, "fold")) as rows:
-        if all(len(search.columns) <= newton_features + 1 for search in searches):
-            _solve_by_newton(rows, searches)
-        else:
-            solve = partial(_solve_with_mllib, Features(rows, names), training)
-            side_by_side(rows.sparkSession, [partial(solve, search) for search in searches])
-    coefficients = np.zeros((len(problems), len(names) + 1))
-    for row, search in zip(coefficients, searches):
-        row[search.columns] = search.point
-    return LogisticModels(coefficients)
-
-
-@dataclass
-class _Search:
-    """One model on its way to the minimum. The last of its ``columns`` is the intercept."""
+        spread = _Spread.measure(rows, width, training.rows)
+        searches = [_Search(problem, training, spread) for problem in problems]
+        passes = 0
+        while unfinished := [search for search in searches if not search.descent.done]:
+            if (passes := passes + 1) > max_passes:
+                raise RuntimeError(f"logistic regression did not converge in {max_passes} passes")
+            folds = np.array([search.problem.fold for search in unfinished])
+            points = np.array([search.coefficients() for search in unfinished])
+            sums = sum_batches(rows, partial(_derivatives, folds, points), points.size + len(folds))
+            for search, part in zip(unfinished, sums.reshape(len(folds), -1)):
+                search.advance(part[0], part[1:])
+    return LogisticModels(np.array([search.coefficients() for search in searches]))
 
-    fold: int
-    c: float
-    columns: np.ndarray
-    point: np.ndarray
-    best_point: np.ndarray | None = None
-    best_objective: float = math.inf
-    done: bool = False
+
+@dataclass(frozen=True)
+class _Spread:
+    """The features' means, and their covariance as ``factor @ factor.T + diag(rest)``.
+
+    It is a Nyström sketch (Frangella, Tropp and Udell, 2023). It only steers the search, so using
+    the rows of all folds for it does not change any model.
+    """
+
+    means: np.ndarray
+    factor: np.ndarray
+    rest: np.ndarray
 
     @classmethod
-    def start(cls, problem: Problem, training: TrainingSet) -> _Search:
+    def measure(cls, rows: DataFrame, width: int, count: int) -> _Spread:
+        probes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(width, _SKETCH_RANK)))
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            x = to_matrix(batch["features"])
+            return np.vstack([x.sum(axis=0), (x * x).sum(axis=0), (x @ probes).T @ x]).ravel()
+
+        sums = sum_batches(rows, products, probes.size + 2 * width).reshape(-1, width) / count
+        if not np.isfinite(sums).all():
+            raise InputError("the features hold infinite values")
+        means, squares = sums[:2]
+        sketch = sums[2:].T - np.outer(means, means @ probes)
+        values, vectors = np.linalg.eigh(probes.T @ sketch)
+        real = values > 1e-12 * squares.sum()
+        factor = sketch @ vectors[:, real] / np.sqrt(values[real])
+        return cls(means, factor, np.maximum(squares - means**2 - (factor**2).sum(axis=1), 0))
+
+    def inverse_hessian(
+        self, columns: np.ndarray, curvature: float
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """For a model whose rows share the total ``curvature`` evenly, by Woodbury's identity."""
+        means, factor = self.means[columns], self.factor[columns] * math.sqrt(curvature)
+        diagonal = 1 + curvature * self.rest[columns]
+        scaled = factor / diagonal[:, None]
+        core = np.linalg.inv(np.eye(factor.shape[1]) + factor.T @ scaled)
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            centred = vector[:-1] - means * vector[-1]
+            weights = centred / diagonal - scaled @ (core @ (centred @ scaled))
+            return np.append(weights, vector[-1] / curvature - means @ weights)
+
+        return times
+
+
+class _Search:
+    """One model on its way to the minimum, starting from the odds of its training rows."""
+
+    def __init__(self, problem: Problem, training: TrainingSet, spread: _Spread) -> None:
         names = training.features.names
         used = set(names if problem.features is None else problem.features)
-        columns = np.flatnonzero([*(name in used for name in names), True])
+        self._used = np.array([*(name in used for name in names), True])
+        columns = np.flatnonzero(self._used[:-1])
         repaid, unpaid = training.class_counts[problem.fold]
-        point = np.append(np.zeros(len(columns) - 1), math.log(unpaid / repaid))
-        return cls(problem.fold, problem.c, columns, point)
-
-    @property
-    def length(self) -> int:
-        """How many numbers the loss, the gradient and the Hessian's triangle take."""
-        width = len(self.columns)
-        return 1 + width + width * (width + 1) // 2
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the summed derivatives, or halve a step that overshot."""
-        width = len(self.columns)
-        penalised = np.append(np.ones(width - 1), 0.0)
-        objective = self.c * sums[0] + penalised @ self.point**2 / 2
-        if not math.isfinite(objective):
-            raise InputError("the features hold infinite values")
-        if objective > self.best_objective * (1 + _TOLERANCE):
-            self.point = (self.point + self.best_point) / 2
-            return
-        gradient = self.c * sums[1 : 1 + width] + penalised * self.point
-        triangle = np.zeros((width, width))
-        triangle[np.triu_indices(width)] = self.c * sums[1 + width :]
-        step = np.linalg.solve(triangle + np.triu(triangle, 1).T + np.diag(penalised), gradient)
-        self.best_point, self.best_objective = self.point, objective
-        self.point = self.point - step
-        self.done = gradient @ step <= _TOLERANCE * objective
-
-
-def _solve_by_newton(rows: DataFrame, searches: list[_Search]) -> None:
-    per_pass = max(1, _PASS_NUMBERS // max(search.length for search in searches))
-    for _ in range(_MAX_STEPS):
-        unfinished = [search for search in searches if not search.done]
-        if not unfinished:
-            return
-        for first in range(0, len(unfinished), per_pass):
-            group = unfinished[first : first + per_pass]
-            ends = np.cumsum([search.length for search in group])
-            trials = [(search.fold, search.columns, search.point) for search in group]
-            sums = sum_batches(rows, partial(_derivatives, trials), int(ends[-1]))
-            for search, part in zip(group, np.split(sums, ends[:-1])):
-                search.advance(part)
-    raise RuntimeError(f"logistic regression did not converge in {_MAX_STEPS} steps")
-
-
-def _derivatives(trials: list[tuple], batch: pa.RecordBatch) -> np.ndarray:
-    """The log loss, its gradient and its Hessian's triangle over one batch, for every trial."""
-    design = np.column_stack([to_matrix(batch["features"]), np.ones(batch.num_rows)])
-    labels, folds = batch[LABEL].to_numpy(), batch["fold"].to_numpy()
-    parts = []
-    for fold, columns, point in trials:
-        used = design if len(columns) == design.shape[1] else design.take(columns, axis=1)
-        x, y = used[folds != fold], labels[folds != fold]
-        margins = x @ point
-        p = sigmoid(margins)
-        parts += [[np.sum(np.logaddexp(0.0, margins) - y * margins)], (p - y) @ x]
-        x *= np.sqrt(p * (1 - p))[:, None]
-        parts.append((x.T @ x)[np.triu_indices(len(columns))])
-    return np.concatenate(parts)
-
-
-def _solve_with_mllib(features: Features, training: TrainingSet, search: _Search) -> None:
-    used = features.select([features.names[column] for column in search.columns[:-1]])
-    outside = used.rows.where(f"fold != {search.fold}")
-    # MLlib minimises the mean loss, so its penalty is divided by the row count.
-    model = LogisticRegression(
-        labelCol=LABEL,
-        regParam=1 / (search.c * sum(training.class_counts[search.fold])),
-        standardization=False,
-        tol=1e-10,
-        maxIter=10_000,
-    ).fit(outside.withColumn("features", array_to_vector("features")))
-    search.point = np.append(model.coefficients.toArray(), model.intercept)
+        start = np.append(np.zeros(len(columns)), math.log(unpaid / repaid))
+        guess = spread.inverse_hessian(columns, problem.c * repaid * unpaid / (repaid + unpaid))
+        self.problem = problem
+        self.descent = Descent(start, _TOLERANCE, guess)
+
+    def coefficients(self) -> np.ndarray:
+        """A weight for every feature, used or not, and the intercept."""
+        coefficients = np.zeros(len(self._used))
+        coefficients[self._used] = self.descent.point
+        return coefficients
+
+    def advance(self, loss: float, gradient: np.ndarray) -> None:
+        """Move on, given the summed log loss and its gradient at :meth:`coefficients`."""
+        c, weights = self.problem.c, np.append(self.descent.point[:-1], 0.0)
+        self.descent.advance(c * loss + weights @ weights / 2, c * gradient[self._used] + weights)
+
+
+def _derivatives(folds: np.ndarray, points: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """For every model, the log loss and its gradient over a batch's rows outside its fold."""
+    x, labels = to_matrix(batch["features"]), batch[LABEL].to_numpy()
+    outside = batch["fold"].to_numpy() != folds[:, None]
+    margins = points[:, :-1] @ x.T + points[:, -1:]
+    losses = outside * np.logaddexp(0.0, np.where(labels, -margins, margins))
+    errors = outside * (sigmoid(margins) - labels)
+    return np.column_stack([losses.sum(axis=1), errors @ x, errors.sum(axis=1)]).ravel()

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 
 from riskloom.errors import InputError
+from riskloom.models.base import TrainingSet
 from riskloom.models.logistic import Problem, fit_logistic
+from riskloom.operators.vectors import Features
 from riskloom.plans import preparation_sql, streams, training
 from tests.compare import run_sql
-from tests.helpers import frame, logistic_minimum, pair_metrics, rows, training_set
+from tests.helpers import frame, logistic_minimum, pair_metrics, rows, table, training_set
 
 
 @dataclass
@@ -65,15 +67,33 @@ def _noisy_problem() -> tuple[np.ndarray, np.ndarray]:
     return matrix, (draw.random(400) < matrix[:, 0] ** 3).astype(int)
 
 
-@pytest.mark.parametrize(("newton_features", "error"), [(10, 1e-10), (1, 1e-3)])
-def test_both_solvers_find_the_minimum(spark, newton_features, error):
+def test_the_solver_finds_the_minimum(spark):
     matrix, labels = _noisy_problem()
     problems = [Problem(0, c=2.0), Problem(1, c=0.1, features=["f0", "f2"])]
-    models = fit_logistic(training_set(spark, matrix, labels), problems, newton_features)
+    models = fit_logistic(training_set(spark, matrix, labels), problems)
     full, narrow = models.coefficients
     first, second, intercept = logistic_minimum(matrix[::2, [0, 2]], labels[::2], 0.1)
-    np.testing.assert_allclose(full, logistic_minimum(matrix[1::2], labels[1::2], 2), atol=error)
-    np.testing.assert_allclose(narrow, [first, 0, second, 0, intercept], atol=error)
+    np.testing.assert_allclose(full, logistic_minimum(matrix[1::2], labels[1::2], 2), atol=1e-10)
+    np.testing.assert_allclose(narrow, [first, 0, second, 0, intercept], atol=1e-10)
+
+
+@pytest.mark.parametrize("width", [3, 2100])
+def test_the_gradient_vanishes_at_any_width(spark, width):
+    draw = np.random.default_rng(width)
+    matrix = (draw.random((120, width)) + draw.random((120, 1))) / 2
+    labels = (draw.random(120) < matrix[:, 0]).astype(int)
+    records = [(x, y, i % 2) for i, (x, y) in enumerate(zip(matrix.tolist(), labels.tolist()))]
+    vectors = table(spark, records, "features array<double>, target int, fold int")
+    counts = {0: tuple(np.bincount(labels[1::2]))}
+    given = TrainingSet(Features(vectors, list(map(str, range(width)))), 120, counts)
+    [(*weights, intercept)] = fit_logistic(given, [Problem(0, c=1.0)]).coefficients
+    errors = 1 / (1 + np.exp(-(matrix[1::2] @ weights + intercept))) - labels[1::2]
+    assert np.abs([*(errors @ matrix[1::2] + weights), errors.sum()]).max() < 1e-9
+
+
+def test_a_search_that_does_not_converge_fails(spark):
+    with pytest.raises(RuntimeError, match="did not converge in 2 passes"):
+        fit_logistic(training_set(spark, *_noisy_problem()), [Problem(0, c=2.0)], max_passes=2)
 
 
 def test_many_partitions_are_merged_in_a_tree(spark):
