@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(riskloom)
 _FAN_IN = 16
 _FAN_IN_BYTES = 256 << 20
 
+_CODEC = "lz4_raw"
+
 
 def to_matrix(arrays: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a matrix, with NaN for null elements."""
@@ -59,9 +61,9 @@ def sum_batches(
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         partials = partials.repartition(partitions).mapInArrow(
-            lambda batches: _add(_vectors(batches)), "total binary"
+            lambda batches: _add(_vectors(batches, length)), "total binary"
         )
-    return sum((np.frombuffer(row.total) for row in partials.collect()), np.zeros(length))
+    return sum((_unpacked(row.total, length) for row in partials.collect()), np.zeros(length))
 
 
 def _add(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +71,16 @@ def _add(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for vector in vectors:
         total = vector if total is None else total + vector
     if total is not None:
-        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
+        # Histograms are mostly zeros.
+        packed = pa.compress(total, _CODEC, asbytes=True)
+        yield pa.record_batch({"total": pa.array([packed], pa.binary())})
 
 
-def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _vectors(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
     for batch in batches:
         for total in batch.column("total"):
-            yield np.frombuffer(total.as_buffer())
+            yield _unpacked(total.as_buffer(), length)
+
+
+def _unpacked(packed: bytes | pa.Buffer, length: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * length, _CODEC))
