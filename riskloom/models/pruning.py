@@ -1,21 +1,37 @@
 """Shrinking the feature set by importance for as long as validation AUC holds up."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import side_by_side
 from riskloom.errors import InputError
-from riskloom.models.base import Learner
-from riskloom.models.cross_validation import cross_validate
+from riskloom.models.base import Learner, TrainingSet
 from riskloom.models.data import ModelData
-from riskloom.operators.auc import OVERALL
+from riskloom.operators.auc import OVERALL, fold_metrics
+from riskloom.operators.projection import union_all
+from riskloom.schema import APPLICANT, LABEL
 from riskloom.sources.tables import small_table
 
 
+@dataclass(frozen=True)
+class FoldFit:
+    """One fold's model at one step: what it was offered, what it used, and its scores."""
+
+    offered: list[str]
+    used: list[tuple[str, float]]
+    scores: DataFrame
+
+
 @dataclass(frozen=True)
 class PruningStep:
-    """One cross-validation: the features offered, its AUCs, and the features its trees used."""
+    """One cross-validation: the most features offered to a model, its AUCs, and a feature set.
+
+    ``used`` holds the features of the highest mean importance, as many as any one model used.
+    """
 
     n_features: int
     train: float
@@ -27,34 +43,59 @@ class PruningStep:
 def prune_features(
     data: ModelData, learner: Learner, keep_share: float = 1 / 3, tolerance: float = 0.002
 ) -> list[PruningStep]:
-    """Drop the least important features again and again, until validation AUC falls.
+    """Follow :func:`shrinking_fits` until validation AUC falls.
 
-    Each step offers only the most important ``keep_share`` of the features that the step before
-    it used. A step is accepted if its validation AUC is within ``tolerance`` of the best so far.
-    The features ``used`` by the last accepted step, most important first, are the smaller set.
-    Because the same folds choose and judge the features, that step's AUC is a little optimistic.
+    A step is accepted if its validation AUC is within ``tolerance`` of the best so far. The
+    features ``used`` by the last accepted step, most important first, are the smaller set.
     """
-    if not 0 < keep_share < 1:
-        raise InputError(f"keep_share must lie between 0 and 1, not {keep_share}")
-    vectors = data.vectors(learner.needs_scaling)
+    training = data.training_set(data.vectors(learner.needs_scaling))
     steps: list[PruningStep] = []
-    offered = vectors.names
-    while offered:
-        run = cross_validate(data, learner, vectors.select(offered))
-        ranking = run.importance_ranking()
-        if ranking is None:
-            raise InputError(f"{learner.model_type} models have no importances to prune by")
-        _, train, valid = run.metrics().where(f"fold = '{OVERALL}'").first()
+    for fits in shrinking_fits(training, learner, keep_share):
+        metrics = fold_metrics(union_all(fit.scores for fit in fits))
+        _, train, valid = metrics.where(f"fold = '{OVERALL}'").first()
         if valid is None:
             raise InputError("pruning needs both repaid and unpaid applications")
-        important = ranking.where("importance > 0").orderBy("feature_rank").collect()
-        used = [(row.feature, row.importance) for row in important]
+        totals = sum((Counter(dict(fit.used)) for fit in fits), Counter())
+        means = _by_importance({name: total / len(fits) for name, total in totals.items()})
+        used = means[: max(len(fit.used) for fit in fits)]
         accepted = all(valid >= step.valid - tolerance for step in steps)
-        steps.append(PruningStep(len(offered), train, valid, used, accepted))
-        offered = [name for name, _ in used[: int(len(used) * keep_share)]] if accepted else []
+        steps.append(PruningStep(max(len(f.offered) for f in fits), train, valid, used, accepted))
+        if not accepted:
+            break
     return steps
 
 
+def shrinking_fits(
+    training: TrainingSet, learner: Learner, keep_share: float
+) -> Iterator[list[FoldFit]]:
+    """The models of all folds, on fewer features at every step.
+
+    Each fold's model is offered the most important ``keep_share`` of what that same fold's model
+    used before. No choice ever sees the labels of the rows that judge it.
+    """
+    if not 0 < keep_share < 1:
+        raise InputError(f"keep_share must lie between 0 and 1, not {keep_share}")
+
+    def fit(fold: int, offered: list[str]) -> FoldFit:
+        features = training.features.select(offered)
+        counts = {fold: training.class_counts[fold]}
+        model = learner.fit(TrainingSet(features, training.rows, counts))
+        if (importances := model.importances()) is None:
+            raise InputError(f"{learner.model_type} models have no importances to prune by")
+        scores = model.score(features.rows).selectExpr(
+            APPLICANT, "fold", LABEL, f"{fold} AS model_fold", "probabilities[0] AS score"
+        )
+        used = _by_importance(dict(zip(features.names, importances[0].tolist())))
+        return FoldFit(offered, used, scores)
+
+    offers = [training.features.names] * len(training.class_counts)
+    while all(offers):
+        jobs = [partial(fit, *offer) for offer in zip(training.class_counts, offers)]
+        fits = side_by_side(training.features.rows.sparkSession, jobs)
+        yield fits
+        offers = [[name for name, _ in f.used[: int(len(f.used) * keep_share)]] for f in fits]
+
+
 def steps_table(spark: SparkSession, steps: Sequence[PruningStep]) -> DataFrame:
     """One row per step, to see how the AUCs moved as the features became fewer."""
     rows = (
@@ -74,3 +115,9 @@ def kept_features(spark: SparkSession, steps: Sequence[PruningStep]) -> DataFram
     )
     ranking = "feature string, importance double, feature_rank int"
     return small_table(spark, rows, f"{ranking}, valid_before double, valid_after double")
+
+
+def _by_importance(importances: dict[str, float]) -> list[tuple[str, float]]:
+    """The features that matter at all, most important first and ties by name."""
+    used = [pair for pair in importances.items() if pair[1] > 0]
+    return sorted(used, key=lambda pair: (-pair[1], pair[0]))

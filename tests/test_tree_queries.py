@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
+from riskloom.models.pruning import shrinking_fits
 from riskloom.plans import preparation_sql, training
 from tests.compare import run_sql
 from tests.helpers import frame, pair_auc, pair_metrics, rows, training_set
@@ -118,3 +120,33 @@ def test_forests_survive_saving_and_a_single_class(spark, tmp_path):
     )
     np.testing.assert_array_equal(first, second)
     assert not first[:, 0].any() and first[:, 1].any()
+
+
+def test_pruning_never_sees_the_labels_that_judge_it(spark):
+    draw = np.random.default_rng(8)
+    matrix, labels = draw.random((300, 9)), draw.integers(0, 2, 300)
+    changed = np.where(np.arange(300) % 2 == 0, matrix[:, 0] + matrix[:, 1] > labels + 0.5, labels)
+
+    def seen_by_each_fold(targets) -> list[tuple]:
+        steps = shrinking_fits(training_set(spark, matrix, targets), Boosting(rounds=1), 0.75)
+        fits = [[(f.offered, rows(f.scores.drop("target"))) for f in step] for step in steps]
+        return list(zip(*fits))
+
+    (own, other), (own_after, other_after) = map(seen_by_each_fold, (labels, changed))
+    steps = min(len(own), len(own_after))
+    assert steps >= 2 and own[:steps] == own_after[:steps]
+    assert other[1][0] != other_after[1][0]
+
+
+def test_forest_importances_follow_from_the_nodes(spark, tmp_path):
+    draw = np.random.default_rng(9)
+    matrix = np.column_stack([draw.random((200, 3)), np.ones(200)])
+    given = training_set(spark, matrix, (draw.random(200) < matrix[:, 0]).astype(int))
+    fitted = Forest(trees=4, max_depth=3).fit(given.only_folds([0]))
+    fitted.save(spark, str(tmp_path))
+    nodes = spark.read.parquet(f"{tmp_path}/forest-0/data").select("treeID", "nodeData.*")
+    decreases = np.zeros((4, 4))
+    for node in nodes.where("leftChild >= 0").collect():
+        decreases[node.treeID, node.split.featureIndex] += node.gain * sum(node.impurityStats)
+    shares = [tree / tree.sum() for tree in decreases if tree.any()]
+    np.testing.assert_allclose(fitted.importances(), [np.mean(shares, axis=0)])
