@@ -1,12 +1,12 @@
 """How much runs at once: tasks within a stage, and independent jobs side by side."""
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 8
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -17,15 +17,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
-@contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions while the block runs."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+def with_at_most_partitions(table: DataFrame, limit: int) -> DataFrame:
+    """The table in a copy of its session that has fewer shuffle partitions."""
+    spark, own = table.sparkSession, table.sparkSession.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
+    view = f"riskloom_{uuid.uuid4().hex}"
+    table.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:

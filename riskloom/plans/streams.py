@@ -35,10 +35,10 @@ def stream_monthly_profile(
 def stream_nested_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Every borrower's two-level statement features, as the statements stream in."""
+    """Every borrower's two-level statement features, as the statements stream in by time."""
     loans = read_table(spark, data_dir, LOANS)
     job = ClientProfileStream(spark, output_folder(spark, output), loans)
-    wide = backfill(job, read_table(spark, data_dir, STATEMENTS), "received_at")
+    wide = backfill(job, read_table(spark, data_dir, STATEMENTS), "received_at", by_time=True)
     return feature_rows(wide, APPLICANT)
 
 

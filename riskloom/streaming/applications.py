@@ -27,7 +27,7 @@ class ScoringStream(StreamJob):
         self._scorer = Scorer.load(spark, model_folder)
         self._loans = loans
         self._statements = statements
-        self._history = VersionedTable(spark, f"{folder}/history")
+        self._history = VersionedTable(spark, f"{folder}/history", APPLICANT)
         self._predictions = VersionedTable(spark, f"{folder}/predictions")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -38,9 +38,8 @@ class ScoringStream(StreamJob):
         return stream
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Append the batch's predictions. Only the history of its own applicants is shuffled."""
-        history = self._history.read().join(batch.select(APPLICANT), APPLICANT, "left_semi")
-        self._predictions.append(self._scorer.score(batch, history), label)
+        """Append the batch's predictions. Only the history of its own applicants is read."""
+        self._predictions.append(self._scorer.score(batch, self._history.lookup(batch)), label)
 
     def result(self) -> DataFrame:
         """All predictions so far."""
@@ -50,13 +49,19 @@ class ScoringStream(StreamJob):
 class CorrelationStream(RunningAggregate):
     """Keeps each numeric column's correlation with the label current over all rows so far."""
 
+    _features: Features
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Aggregate centred moments, so the state is one small row per column."""
-        features = Features.pack(stream, numeric_columns(stream, exclude=[LABEL]), [LABEL])
-        pairs = features.values(LABEL).selectExpr(
+        self._features = Features.pack(stream, numeric_columns(stream, exclude=[LABEL]), [LABEL])
+        pairs = self._features.values(LABEL).selectExpr(
             "position",
             f"if({LABEL} IS NULL, NULL, value) AS value",
             f"if(value IS NULL, NULL, {LABEL}) AS {LABEL}",
         )
-        totals = label_moments(pairs)
-        return features.named(totals.selectExpr("position", "n_pairs", f"{PEARSON} AS corr"))
+        return label_moments(pairs).selectExpr("position", "n_pairs", f"{PEARSON} AS corr")
+
+    def finish(self, totals: DataFrame) -> DataFrame:
+        """List every column, also before any row has arrived."""
+        every = totals.sparkSession.range(len(self._features.names)).selectExpr("int(id) position")
+        return self._features.named(every.join(totals, "position", "left").fillna({"n_pairs": 0}))

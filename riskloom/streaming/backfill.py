@@ -5,25 +5,28 @@ from pyspark.sql import DataFrame
 from riskloom.errors import InputError
 from riskloom.sources import files
 from riskloom.sources.scratch import scratch_folder
-from riskloom.streaming.job import StreamJob, read_inbox
+from riskloom.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
 def backfill(
-    job: StreamJob, table: DataFrame, unit: str, deliveries: int = DELIVERIES
+    job: StreamJob, table: DataFrame, unit: str, deliveries: int = DELIVERIES, by_time: bool = False
 ) -> DataFrame:
     """Stream all rows of the table through a new job in several deliveries; return its result.
 
-    Rows that are equal in the ``unit`` columns arrive together. The job is started from its
-    checkpoint for each delivery and stops when it has caught up, as under a scheduler.
+    Rows that are equal in the ``unit`` columns arrive together: in no particular order, or
+    ``by_time`` if the unit is a timestamp. The job is started from its checkpoint for each delivery
+    and stops when it has caught up, as under a scheduler.
     """
     spark = table.sparkSession
     if files.exists(spark, job.checkpoint):
         raise InputError(f"the job in {job.folder} has run before, so rows might count twice")
     staging = scratch_folder(spark)
     inbox = f"{staging}/inbox"
-    numbered = table.selectExpr("*", f"pmod(xxhash64({unit}), {deliveries}) AS delivery")
+    scattered = f"pmod(xxhash64({unit}), {deliveries})"
+    delivery = _period(table, unit, deliveries) if by_time else scattered
+    numbered = table.selectExpr("*", f"{delivery} AS delivery")
     numbered.write.partitionBy("delivery").parquet(f"{staging}/waiting")
     waiting = [f"{staging}/waiting/delivery={number}" for number in range(deliveries)]
     waiting = [folder for folder in waiting if files.exists(spark, folder)]
@@ -34,5 +37,13 @@ def backfill(
     files.make_folder(spark, inbox)
     for number, folder in enumerate(waiting):
         files.move(spark, folder, f"{inbox}/{number}")
-        job.start(read_inbox(spark, inbox, table.schema)).awaitTermination()
+        job.follow(inbox, table.schema).awaitTermination()
     return job.result()
+
+
+def _period(table: DataFrame, column: str, periods: int) -> str:
+    """SQL that numbers consecutive periods with about equally many rows."""
+    seconds = f"coalesce(unix_seconds({column}), 0)"
+    shares = [number / periods for number in range(1, periods)]
+    ends = table.selectExpr(f"{seconds} AS at").approxQuantile("at", shares, 0.01)
+    return " + ".join(["0", *(f"int({seconds} > {end}D)" for end in ends)])

@@ -7,15 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.concurrency import at_most_partitions
+from riskloom.concurrency import with_at_most_partitions
 from riskloom.sources.versioned import VersionedTable
 
+MAX_BATCH_BYTES = 64 << 30
+
 _SMALL_STATE_PARTITIONS = 4
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder or its subfolders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+def read_inbox(
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    max_batch_bytes: int | None = None,
+) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder or its subfolders.
+
+    A backlog is cut into batches of ``max_batch_bytes``, or of one file if that is larger.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -26,12 +37,19 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
         self.checkpoint = f"{folder}/checkpoint"
 
+    def follow(
+        self, inbox: str, schema: StructType | str, interval: str | None = None
+    ) -> StreamingQuery:
+        """:meth:`start` on the files of a folder, at most ``max_batch_bytes`` of them at a time."""
+        return self.start(read_inbox(self.spark, inbox, schema, self.max_batch_bytes), interval)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an ``interval`` it stops once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -68,8 +86,7 @@ class RunningAggregate(StreamJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start with few state partitions, since each batch commits a file for every one."""
-        with at_most_partitions(stream.sparkSession, _SMALL_STATE_PARTITIONS):
-            return super().start(stream, interval)
+        return super().start(with_at_most_partitions(stream, _SMALL_STATE_PARTITIONS), interval)
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Replace the result, also for a repeated batch: reading it is what commits its state."""

@@ -16,6 +16,9 @@ class UploadStream(StreamJob):
     Uploads may arrive in any order, but all lines of one upload must arrive together.
     """
 
+    # A limit could part the files of one upload, and lines without their header are rejected.
+    max_batch_bytes = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._applicants = VersionedTable(spark, f"{folder}/applicants", APPLICANT)
@@ -30,9 +33,7 @@ class UploadStream(StreamJob):
             self._quarantine.append(parsed.rejects(), label)
             records = parsed.records()
             if self._applicants.exists():
-                uploaded = records.select(APPLICANT).distinct()
-                stored = self._applicants.read().join(uploaded, APPLICANT, "left_semi")
-                records = records.unionByName(stored)
+                records = records.unionByName(self._applicants.lookup(records))
             latest = F.expr("max_by(struct(*), struct(file_id, line_no)) AS latest")
             winners = records.groupBy(APPLICANT).agg(latest).select("latest.*")
             self._applicants.upsert(winners, label)
