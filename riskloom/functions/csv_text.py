@@ -41,7 +41,8 @@ TYPE_PATTERNS = {
 PLAIN_TYPES = ("bigint", "double", "boolean")
 
 _TYPE_BITS = {name: 1 << place for place, name in enumerate(TYPE_PATTERNS)}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPEN_QUOTE}"|[^",]*+)'
 
 
 def _matches(value: str, pattern: str) -> str:
@@ -65,6 +66,17 @@ def split_line(line: str) -> str:
     END"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that starts a record leaves a quoted field open."""
+    unfinished = f'(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}'
+    return f"""(contains({line}, '"') AND {_matches(line, unfinished)})"""
+
+
+def field_count(record: str) -> str:
+    """The number of fields in a whole record."""
+    return f"""1 + length(regexp_replace({record}, {text(f'{_OPEN_QUOTE}"|[^,]++')}, ''))"""
+
+
 def unless_missing(field: str) -> str:
     """The field's text, or null if it is one of :data:`MISSING_TOKENS`."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)

@@ -61,7 +61,11 @@ class FeatureTable:
 
     def stored(self, path: str) -> FeatureTable:
         """Write the wide tables to ``split=train`` and ``split=test``, and read from there."""
-        return replace(self, rows=write_table(self.rows, path, ["split"]))
+        spark, computed = self.rows.sparkSession, replace(self, rows=materialize(self.rows))
+        tables = {f"{path}/split={split}": computed.wide(split) for split in self.own_columns}
+        side_by_side(spark, [partial(write_table, wide, at) for at, wide in tables.items()])
+        both = spark.read.schema(self.rows.schema).parquet(path)
+        return replace(self, rows=keep_columns(both, self.rows.columns))
 
 
 def write_feature_table(spark: SparkSession, locations: Locations, output: str) -> FeatureTable:
@@ -80,7 +84,7 @@ def export_feature_table(spark: SparkSession, locations: Locations, output: str)
     def export(split: str) -> DataFrame:
         path, wide = f"{output}/{split}_bureau_raw", table.wide(split)
         write_csv(wide, path)
-        return read_csv_verbatim(spark, path, wide.schema, multiline=True)
+        return read_csv_verbatim(spark, path, wide.schema)
 
     splits = list(table.own_columns)
     exported = side_by_side(spark, [partial(export, split) for split in splits])

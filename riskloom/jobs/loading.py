@@ -13,6 +13,7 @@ from riskloom.schema import REQUIRED_COLUMNS, UPLOADS
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.inputs import INPUT_NAMES, Locations
+from riskloom.sources.scratch import cached
 from riskloom.sources.tables import read_input, with_required_columns, write_table
 from riskloom.sources.uploads import parse_uploads
 
@@ -22,7 +23,6 @@ def load_csv_inputs(
     locations: Locations,
     output: str,
     schemas: Mapping[str, StructType] | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Write the four CSV inputs as Parquet tables under their usual names, replacing earlier ones.
 
@@ -35,7 +35,7 @@ def load_csv_inputs(
             raise MissingInputError(f"{name}: there is no file or folder {path}")
         if any(files.contains(spark, f"{output}/{table}", path) for table in INPUT_NAMES):
             raise InputError(f"writing the tables to {output} would overwrite the input {path}")
-        table = read_csv(spark, path, (schemas or {}).get(name), multiline)
+        table = read_csv(spark, path, (schemas or {}).get(name))
         return with_required_columns(table, REQUIRED_COLUMNS[name], f"{name} ({path})")
 
     tables = side_by_side(spark, [partial(read, *entry) for entry in zip(INPUT_NAMES, locations)])
@@ -46,11 +46,6 @@ def load_csv_inputs(
 def load_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """Write the uploads' typed rows to ``uploaded_applications`` and rejects to ``quarantine``."""
     parsed = parse_uploads(read_input(spark, uploads, UPLOADS))
-    records, _ = side_by_side(
-        spark,
-        [
-            partial(write_table, parsed.records(), f"{output}/uploaded_applications"),
-            partial(write_table, parsed.rejects(), f"{output}/quarantine"),
-        ],
-    )
-    return records
+    with cached(parsed.lines):
+        write_table(parsed.rejects(), f"{output}/quarantine")
+        return write_table(parsed.records(), f"{output}/uploaded_applications")

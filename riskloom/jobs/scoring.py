@@ -37,8 +37,9 @@ def score_applications(
 ) -> DataFrame:
     """Score the applications at a location with saved models; see :meth:`Scorer.score`."""
     scorer = Scorer.load(spark, model_folder)
-    needed = scorer.layout.application_columns()
-    history = scorer.history(
-        read_input(spark, loans, LOANS), read_input(spark, statements, STATEMENTS)
-    )
-    return scorer.score(read_input(spark, applications, TEST, needed), history)
+
+    def read(location: str, name: str, *needed: str) -> DataFrame:
+        return read_input(spark, location, name, needed, scorer.csv_types[name])
+
+    history = scorer.history(read(loans, LOANS), read(statements, STATEMENTS))
+    return scorer.score(read(applications, TEST, *scorer.layout.application_columns()), history)

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
-from riskloom.functions.columns import require_columns
+from riskloom.functions.columns import require_columns, role_of
 from riskloom.models.base import FoldModels, Learner
 from riskloom.models.cross_validation import MEAN_PROBABILITY
 from riskloom.models.data import ModelData
@@ -17,7 +17,7 @@ from riskloom.models.learners import learner_for
 from riskloom.operators.encoding import unseen_count
 from riskloom.operators.history import history_features
 from riskloom.operators.scaling import FeatureStatistics, Scaling
-from riskloom.schema import APPLICANT, DEFAULT_FOLDS, LABEL
+from riskloom.schema import APPLICANT, DEFAULT_FOLDS, LABEL, LOANS, STATEMENTS, TEST
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs
 
@@ -26,12 +26,17 @@ _DESCRIPTION = "scorer.json"
 
 @dataclass(frozen=True)
 class Scorer:
-    """Categories, feature order, medians, ranges and the fold models. Scoring refits none of it."""
+    """Categories, feature order, medians, ranges and the fold models. Scoring refits none of it.
+
+    ``csv_types`` says for each input how training saw its columns. A CSV file to score is read
+    with those types, since its own few rows might suggest others.
+    """
 
     learner: Learner
     layout: FeatureLayout
     scaling: Scaling | None
     models: FoldModels
+    csv_types: dict[str, dict[str, str]]
 
     @classmethod
     def fit(
@@ -45,7 +50,10 @@ class Scorer:
         """Fit without knowing what will be scored, so every training category has an indicator."""
         data = ModelData.build(Inputs(train, train.limit(0), loans, statements), folds, align=False)
         models = learner.fit(data.training_set(data.vectors(learner.needs_scaling)))
-        return cls(learner, data.layout, data.scaling if learner.needs_scaling else None, models)
+        tables = {TEST: train.drop(LABEL), LOANS: loans, STATEMENTS: statements}
+        types = {name: _csv_types(table) for name, table in tables.items()}
+        scaling = data.scaling if learner.needs_scaling else None
+        return cls(learner, data.layout, scaling, models, types)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorer:
@@ -60,6 +68,7 @@ class Scorer:
             FeatureLayout.from_dict(saved["layout"]),
             Scaling(statistics) if learner.needs_scaling else None,
             learner.load(spark, f"{folder}/{saved['models']}"),
+            saved["csv_types"],
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -72,6 +81,7 @@ class Scorer:
             "layout": asdict(self.layout),
             "features": self.layout.names(),
             "statistics": self.scaling.statistics if self.scaling else [],
+            "csv_types": self.csv_types,
             "models": models,
         }
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
@@ -101,3 +111,12 @@ class Scorer:
         return self.models.score(prepared.rows).selectExpr(
             APPLICANT, "has_loans", f"{MEAN_PROBABILITY} AS {LABEL}", "n_unseen"
         )
+
+
+def _csv_types(table: DataFrame) -> dict[str, str]:
+    """A feature that had whole numbers in training may well have fractions later."""
+    return {
+        field.name: "double" if role_of(field) == "numeric" else field.dataType.simpleString()
+        for field in table.schema
+        if role_of(field) != "ignored"
+    }

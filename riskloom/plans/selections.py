@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import projection
 from riskloom.plans.common import output_folder
 from riskloom.schema import APPLICANT, BENCHMARK_SCORE, EXTERNAL_SCORES, LABEL, LOANS, TEST, TRAIN
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import read_csv_verbatim, write_csv
 from riskloom.sources.tables import read_table
 
 
@@ -44,8 +44,8 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the applications to score as CSV, and return them as a recipient would read them."""
+    """Write the applications to score as CSV, and return them as they read back: unchanged."""
     applications = read_table(spark, data_dir, TEST)
     path = f"{output_folder(spark, output)}/applications_to_score"
-    write_csv(applications, path)
-    return read_csv(spark, path, applications.schema, multiline=True)
+    write_csv(applications, path, keep_empty=True)
+    return read_csv_verbatim(spark, path, applications.schema, keep_empty=True)

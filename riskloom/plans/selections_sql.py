@@ -1,6 +1,5 @@
 """The results of :mod:`riskloom.plans.selections` in DuckDB SQL."""
 
-from riskloom.functions.csv_text import MISSING_TOKENS
 from riskloom.plans.common_sql import LOAN_CATEGORIES, LOAN_NUMBERS, without_nan
 
 PROJECT_COLUMNS = f"""
@@ -20,7 +19,4 @@ DROP_MISSING = """
 
 FILTER_ROWS = f"{DROP_MISSING} AND target = 1"
 
-CSV_SINK = f"""
-    SELECT CASE WHEN COLUMNS(*)::VARCHAR NOT IN {MISSING_TOKENS} THEN COLUMNS(*) END
-    FROM application_test
-"""
+CSV_SINK = "FROM application_test"

@@ -1,11 +1,16 @@
 """CSV files with a header, read and written without changing any text or number."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.errors import InputError
 from riskloom.functions import csv_text
 from riskloom.functions.columns import require_columns
 from riskloom.functions.sql import quote, text
+from riskloom.sources.scratch import scratch_folder
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces belong to the value.
 _DIALECT = {
@@ -16,12 +21,18 @@ _DIALECT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# With this as its spelling of null, Spark tells a quoted empty field from an absent one.
+_NO_SUCH_TEXT = "\uffff\ufffe"
+
+
+def write_csv(table: DataFrame, path: str, keep_empty: bool = False) -> None:
+    """Write a folder of part files, each with a header, in place of any earlier output.
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a folder of part files, each with a header, in place of any earlier output."""
+    Null is an empty field. So is the empty string, unless ``keep_empty`` has it quoted.
+    """
     table.write.options(
         **_DIALECT,
-        emptyValue="",
+        emptyValue='""' if keep_empty else "",
         lineSep="\n",
         timestampFormat=f"{_TIMESTAMP_FORMAT}XXX",
         timestampNTZFormat=_TIMESTAMP_FORMAT,
@@ -29,36 +40,69 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv_verbatim(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType, keep_empty: bool = False
 ) -> DataFrame:
-    """Read fields as they are, so only empty ones become null. Without a schema all are text.
-
-    A record of the wrong length or a part file with another header fails the job. Set
-    ``multiline`` if quoted fields may hold line breaks. Each file is then read by one task, so
-    it suits folders of part files but not one huge file.
-    """
-    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
-    return spark.read.options(**options).csv(path, schema)
+    """Read what :func:`write_csv` wrote. Only empty fields become null, and any flaw is fatal."""
+    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
+    null = _NO_SUCH_TEXT if keep_empty else ""
+    return spark.read.options(**options, nullValue=null).csv(path, schema)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    known_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read typed rows in which every missing-value token is null.
+    """Read delivered files as typed rows in which every missing-value token is null.
+
+    The files are parsed once, into Parquet in the shared scratch space. Short records are padded
+    with nulls; a long record or an unclosed quote is an error that names the file.
 
     With a schema, columns are matched by name and a value that does not fit its type fails the
-    job. Without one, an extra pass finds the narrowest type that fits all values of each column.
-    Spark's own inference is not used because one ``NA`` would turn numbers into categories. ISO
-    dates and times become timestamps, since as text each of them would be a category.
+    job. Without one, columns that are not in ``known_types`` get the narrowest type that fits all
+    their values. Spark's own inference is not used because one ``NA`` would turn numbers into
+    categories. ISO dates and times become timestamps, since as text each would be a category.
     """
-    fields = read_csv_verbatim(spark, path, multiline=multiline)
+    fields = _staged_fields(spark, path)
     if schema is None:
-        return _with_inferred_types(fields)
+        return _with_inferred_types(fields, known_types or {})
     require_columns(fields, schema.names, path)
     values = [_checked_cast(field.name, field.dataType.simpleString()) for field in schema]
     return fields.selectExpr(*values).toDF(*schema.names)
 
 
+def _staged_fields(spark: SparkSession, path: str) -> DataFrame:
+    multiline = _has_quoted_line_breaks(spark, path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline)
+    header = reader.csv(path)
+    if not header.columns:
+        return header
+    schema = StructType(list(header.schema)).add("_misfit", "string")
+    too_long = f"{csv_text.field_count('_misfit')} > {len(header.columns)}"
+    records = reader.csv(path, schema, columnNameOfCorruptRecord="_misfit")
+    records = records.withColumn("_misfit", F.expr(f"if({too_long}, _metadata.file_path, NULL)"))
+    folder = scratch_folder(spark)
+    records.write.parquet(folder)
+    staged = spark.read.schema(records.schema).parquet(folder)
+    if misfit := staged.select("_misfit").dropna().first():
+        raise InputError(f"{misfit[0]} has a record with more fields than its header")
+    return staged.drop("_misfit")
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Only files that have them must be parsed by one task each; all others can be split."""
+    lines = spark.read.text(path).where("""contains(value, '"')""")
+    per_file = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.expr(f"any({csv_text.ends_inside_quotes('value')}) AS continued"),
+        F.expr("""sum(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS unclosed"""),
+    )
+    worst = per_file.where("continued").orderBy(F.desc("unclosed"), "file").first()
+    if worst and worst.unclosed:
+        raise InputError(f"{worst.file} has a quote that is never closed")
+    return worst is not None
+
+
 def _checked_cast(name: str, type_name: str) -> str:
     value = csv_text.unless_missing(quote(name))
     if type_name == "string":
@@ -68,12 +112,12 @@ def _checked_cast(name: str, type_name: str) -> str:
     return f"if({value} IS NULL, NULL, {typed})"
 
 
-def _with_inferred_types(fields: DataFrame) -> DataFrame:
-    columns = [quote(name) for name in fields.columns]
-    if not columns:
-        return fields
-    bit_sets = (csv_text.fitting_types(column, csv_text.TYPE_PATTERNS) for column in columns)
-    fitting = fields.selectExpr(*(f"bit_and({bits}) AS c{i}" for i, bits in enumerate(bit_sets)))
-    types = fitting.selectExpr(*map(csv_text.narrowest_type, fitting.columns)).first()
-    values = (f"CAST({csv_text.unless_missing(c)} AS {t})" for c, t in zip(columns, types))
-    return fields.selectExpr(*values).toDF(*fields.columns)
+def _with_inferred_types(fields: DataFrame, known: Mapping[str, str]) -> DataFrame:
+    values = {name: _checked_cast(name, known[name]) for name in fields.columns if name in known}
+    if unknown := [name for name in fields.columns if name not in known]:
+        bit_sets = (csv_text.fitting_types(quote(name), csv_text.TYPE_PATTERNS) for name in unknown)
+        fitting = fields.selectExpr(*(f"bit_and({bits}) c{i}" for i, bits in enumerate(bit_sets)))
+        types = fitting.selectExpr(*map(csv_text.narrowest_type, fitting.columns)).first()
+        for name, type_name in zip(unknown, types):
+            values[name] = f"CAST({csv_text.unless_missing(quote(name))} AS {type_name})"
+    return fields.selectExpr(*map(values.get, fields.columns)).toDF(*fields.columns)

@@ -1,6 +1,6 @@
 """Locating, reading and writing whole tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,18 @@ def locate(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_input(
-    spark: SparkSession, location: str, name: str, also_required: Sequence[str] = ()
+    spark: SparkSession,
+    location: str,
+    name: str,
+    also_required: Sequence[str] = (),
+    csv_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read one of the lender's tables and check that its key columns and label are there.
 
     ``location`` is a Parquet or CSV file, folder or glob, or ``table:NAME`` for a catalog table.
+    The types of CSV columns are inferred, but for those that ``csv_types`` names.
     """
-    table = _read_location(spark, location, name)
+    table = _read_location(spark, location, name, csv_types)
     required = (*REQUIRED_COLUMNS[name], *also_required)
     return with_required_columns(table, required, f"{name} ({location})")
 
@@ -67,7 +72,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
+def _read_location(
+    spark: SparkSession, location: str, name: str, csv_types: Mapping[str, str] | None
+) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         identifier = location.removeprefix(CATALOG_PREFIX)
         if not spark.catalog.tableExists(identifier):
@@ -76,5 +83,5 @@ def _read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     if not files.last_match(spark, location):
         raise MissingInputError(f"{name}: there is no file or folder {location}")
     if location.lower().endswith(_CSV_SUFFIXES) or files.last_match(spark, f"{location}/*.csv*"):
-        return read_csv(spark, location)
+        return read_csv(spark, location, known_types=csv_types)
     return spark.read.parquet(location)

@@ -87,7 +87,10 @@ def parse_uploads(lines: DataFrame, require_applicant: bool = False) -> ParsedUp
         WHEN array_size(fields) > n_columns THEN 'the line has more fields than the header'
         WHEN {require_applicant} AND {APPLICANT} IS NULL THEN 'the line has no applicant id'
     END AS reason"""
-    return ParsedUploads(split.selectExpr("*", *values).selectExpr("*", reason))
+    judged = split.selectExpr("*", *values).selectExpr("*", reason)
+    rejected_text = "if(reason IS NULL, NULL, line_text) AS line_text"
+    kept = "file_id", "line_no", *UPLOAD_COLUMNS, rejected_text, "reason"
+    return ParsedUploads(judged.selectExpr(*kept))
 
 
 def validate_files(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Profiles and the feature table, on cases small enough to work out by hand."""
 
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -14,9 +15,12 @@ from riskloom.operators.history import (
     loan_history,
     statement_profile,
 )
-from riskloom.operators.vocabulary import fit_vocabularies, shared_vocabulary
+from riskloom.operators.projection import drop_columns
+from riskloom.operators.vocabulary import MAX_CATEGORIES, fit_vocabularies
+from riskloom.plans.preparation import assemble_features, one_hot_encode
+from riskloom.plans.profiles import monthly_category_profile
 from riskloom.sources.inputs import Inputs
-from tests.helpers import rows, table
+from tests.helpers import rows, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +73,8 @@ def test_wide_tables_have_own_columns_first_and_the_same_history(inputs, tmp_pat
         "client_bureau_balance_month_count_count",
     ]
     assert (stored.wide("train").count(), stored.wide("test").count()) == (3, 1)
+    on_its_own = inputs.test.sparkSession.read.parquet(f"{tmp_path}/split=test")
+    assert on_its_own.columns == inputs.test.columns + history
 
 
 def test_history_of_empty_tables_has_only_numeric_features(inputs):
@@ -112,7 +118,7 @@ def test_category_profile_without_string_columns_lists_the_keys(spark):
 def test_one_sided_categories_get_no_indicator(spark):
     train = table(spark, [(1, "a"), (2, "b"), (3, None)], "id int, c string")
     test = table(spark, [(4, "b"), (5, "z")], "id int, c string")
-    vocabulary = shared_vocabulary(*fit_vocabularies(train, test))
+    [vocabulary] = fit_vocabularies((train, test))
     assert one_hot(train, vocabulary).columns == ["id", "c_b"]
     assert rows(one_hot(train.union(test), vocabulary)) == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 0)]
 
@@ -121,3 +127,32 @@ def test_too_many_categories_fail_instead_of_being_cut(spark):
     source = spark.range(30).selectExpr("string(id % 2) AS flag", "string(id) AS free_text")
     with pytest.raises(InputError, match="free_text has 30"):
         fit_vocabularies(source, limit=20)
+
+
+def test_any_number_of_categories_may_occur_in_training_alone(spark, inputs, tmp_path):
+    train = spark.range(MAX_CATEGORIES + 5).selectExpr(
+        "if(id < 2, 'z', string(id)) AS tag", "id AS sk_id_curr", "int(id % 2) AS target"
+    )
+    folder = write_tables(tmp_path, **replace(inputs, train=train).by_name())
+    ones = one_hot_encode(spark, folder).where("value = 1").drop("column_name", "value")
+    assert rows(ones) == [("test", 1, "z"), ("train", 0, "z"), ("train", 1, "z")]
+    vectors = assemble_features(spark, folder)
+    names = vectors.schema["features"].metadata["names"]
+    assert [name for name in names if name.startswith("tag")] == ["tag_z"]
+    assert vectors.count() == MAX_CATEGORIES + 6
+
+
+def test_a_long_profile_takes_any_number_of_statuses(spark, tmp_path):
+    count = MAX_CATEGORIES + 1
+    statements = [(1, str(n)) for n in range(count)] + [(2, "7"), (2, None), (None, "loose")]
+    given = table(spark, statements, "sk_id_bureau long, status string")
+    profile = rows(monthly_category_profile(spark, write_tables(tmp_path, bureau_balance=given)))
+    assert len(profile) == 2 * (count + 1)
+    filled = [(1, str(n), 1, 1 / count) for n in range(count)] + [(2, "7", 1, 0.5)]
+    assert [row for row in profile if row[2:] != (0, 0)] == sorted(filled)
+
+
+def test_dropping_an_unknown_column_is_an_error(inputs):
+    assert drop_columns(inputs.train, ["target", "tag"]).columns == ["sk_id_curr"]
+    with pytest.raises(MissingColumnError, match="tags"):
+        drop_columns(inputs.train, ["target", "tags"])

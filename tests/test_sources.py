@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError, MissingColumnError, MissingInputError
 from riskloom.jobs.loading import load_csv_inputs, load_uploads
+from riskloom.jobs.scoring import fit_and_save, score_applications
+from riskloom.plans.selections import csv_sink
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.inputs import Inputs, Locations, stack_applications
 from riskloom.sources.scratch import scratch_root
 from riskloom.sources.tables import read_input
-from tests.helpers import rows, table
+from tests.helpers import rows, table, write_tables
 from tests.odd_tables import ODD_TEXTS, UPLOADS
 
 
@@ -49,7 +51,7 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     original = table(spark, records, 'text string, `a, "b"` long, ` c ` double, at timestamp')
     write_csv(original.limit(1), str(tmp_path))
     write_csv(original.repartition(3), str(tmp_path))
-    assert rows(read_csv(spark, str(tmp_path), original.schema, multiline=True)) == rows(original)
+    assert rows(read_csv(spark, str(tmp_path), original.schema)) == rows(original)
     read_elsewhere = []
     for part in tmp_path.glob("*.csv"):
         with part.open(newline="") as lines:
@@ -63,6 +65,59 @@ def test_a_value_that_does_not_fit_its_declared_type_fails(spark, tmp_path):
         typed.collect()
 
 
+def test_short_records_are_padded_and_quoted_line_breaks_kept(spark, tmp_path):
+    path = _file(tmp_path, "in.csv", 'n,text,x\n1,"two\nlines, ""quoted""",0.5\n2\n3,"c:\\"\n')
+    expected = [(1, 'two\nlines, "quoted"', 0.5), (2, None, None), (3, "c:\\", None)]
+    assert rows(read_csv(spark, path)) == expected
+
+
+def test_a_quote_inside_a_plain_field_opens_nothing(spark, tmp_path):
+    path = _file(tmp_path, "in.csv", 'size,n,x\n5" disk,1\n"a,b,c"\n')
+    assert rows(read_csv(spark, path)) == [('5" disk', 1, None), ("a,b,c", None, None)]
+
+
+@pytest.mark.parametrize(
+    ("records", "complaint"), [('1,"open\n2,x\n', "never closed"), ("1,x,\n", "more fields")]
+)
+def test_a_broken_file_is_named(spark, tmp_path, records, complaint):
+    # The second file is corrupted on purpose, made up for the test.
+    _file(tmp_path, "good.csv", 'n,text\n1,"two\nlines"\n')
+    _file(tmp_path, "bad.csv", f"n,text\n{records}")
+    with pytest.raises(InputError, match=f"bad.csv .*{complaint}"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_csv_input_is_parsed_once(spark, tmp_path):
+    path = _file(tmp_path, "test.csv", "sk_id_curr\n1\n")
+    loaded = read_input(spark, path, "application_test")
+    _file(tmp_path, "test.csv", "sk_id_curr\n2\n")
+    assert rows(loaded) == [(1,)]
+    assert all(name.endswith(".parquet") for name in loaded.inputFiles())
+
+
+def test_the_csv_sink_keeps_texts_that_look_missing(spark, tmp_path):
+    given = list(enumerate(["None", "NA", "n/a", "", None, " "]))
+    applications = table(spark, given, "sk_id_curr long, segment string")
+    assert rows(csv_sink(spark, write_tables(tmp_path, application_test=applications))) == given
+
+
+def test_a_csv_row_scores_the_same_alone_and_with_others(spark, tmp_path):
+    segments = ["007", '"two\nlines"', "007", "retail"]
+    records = [f"{n},{n // 2 % 2},{segments[n % 4]}" + f",{n}" * (n % 3 > 0) for n in range(12)]
+    train = _file(tmp_path, "train.csv", "\n".join(["sk_id_curr,target,segment,age", *records]))
+    loans = _file(tmp_path, "loans.csv", "sk_id_bureau,sk_id_curr,kind\n1,1,01\n2,50,01\n3,2,car")
+    own_loan = _file(tmp_path, "own.csv", "sk_id_bureau,sk_id_curr,kind\n2,50,01")
+    statements = _file(tmp_path, "statements.csv", "sk_id_bureau,status\n1,OK\n2")
+    fit_and_save(spark, train, loans, statements, f"{tmp_path}/models", folds=2, c=1.0)
+    alone = _file(tmp_path, "alone.csv", "sk_id_curr,segment,age\n50,007,2.5")
+    both = _file(tmp_path, "both.csv", "sk_id_curr,segment,age\n50,007,2.5\n51,retail,3")
+    [by_itself], [with_another, _] = (
+        rows(score_applications(spark, *inputs, statements, f"{tmp_path}/models"))
+        for inputs in ((alone, own_loan), (both, loans))
+    )
+    assert by_itself == with_another and by_itself[-1] == 0
+
+
 def test_key_and_label_may_be_upper_case(spark, tmp_path):
     path = _file(tmp_path, "train.csv", "SK_ID_CURR,TARGET,AGE\n1,0,30\n")
     assert read_input(spark, path, "application_train").columns == ["sk_id_curr", "target", "AGE"]
