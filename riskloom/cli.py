@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import InputError
 from riskloom.incremental.loan_book import BorrowerProfiles
+from riskloom.incremental.predictions import StoredPredictions
 from riskloom.jobs import analysis, features, loading, scoring, training
 from riskloom.jobs.resumable import ResumableTraining
 from riskloom.models.learners import LEARNERS, learner_for
@@ -33,7 +34,7 @@ from riskloom.sources.csv_files import write_csv
 from riskloom.sources.inputs import INPUT_NAMES, Inputs, Locations
 from riskloom.sources.tables import locate, read_input, write_table
 from riskloom.streaming import applications, loan_changes, statements, uploads
-from riskloom.streaming.job import StreamJob, read_inbox
+from riskloom.streaming.job import StreamJob
 
 _TABLE_OPTIONS = {
     TRAIN: "--train",
@@ -102,8 +103,7 @@ class _Commands:
 
     def load_csv(self) -> None:
         """Turn the four CSV inputs into typed Parquet tables, and show control totals."""
-        multiline = self.options.multiline
-        _show(loading.load_csv_inputs(self.spark, self._inputs(), self.output, multiline=multiline))
+        _show(loading.load_csv_inputs(self.spark, self._inputs(), self.output))
 
     def load_uploads(self) -> None:
         """Turn branch uploads into typed rows and a quarantine."""
@@ -125,6 +125,21 @@ class _Commands:
         report = analysis.write_class_report(self.spark, train, self.output, self.options.feature)
         _show(report.summary.orderBy("feature"))
 
+    def history_density(self) -> None:
+        """Write the density curves of all history features, or one's curves and summary."""
+        tables = map(self._location, (TRAIN, LOANS, STATEMENTS))
+        feature = self.options.feature
+        report = analysis.write_history_densities(self.spark, *tables, self.output, feature)
+        if report.summary is not None:
+            _show(report.summary)
+
+    def refresh_predictions(self) -> None:
+        """Rescore the applicants whose loans a delivery changes; the first call stores all."""
+        predictions = StoredPredictions(self.spark, self.output, self.options.models)
+        if not predictions.exists():
+            predictions.initialise(*map(self._table, (TEST, LOANS, STATEMENTS)))
+        predictions.refresh(self._table(LOAN_CHANGES), self.options.label)
+
     def apply_changes(self) -> None:
         """Merge a delivery of loan changes into the stored loans and borrower profiles."""
         summarise = partial(numeric_profile, key=APPLICANT, prefix=LOANS)
@@ -146,8 +161,8 @@ class _Commands:
                 raise InputError("the scoring stream needs --models")
             make_job = partial(make_job, model_folder=self.options.models)
         job = make_job(self.spark, self.output, *map(self._table, tables))
-        arrivals = read_inbox(self.spark, self.options.inbox, self.options.schema)
-        job.start(arrivals, self.options.interval).awaitTermination()
+        options = self.options
+        job.follow(options.inbox, options.schema, options.interval).awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query over a folder of tables and write its result as Parquet."""
@@ -195,13 +210,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--models", required=True, help="the output folder of fit")
     add(_Commands.features, INPUT_NAMES)
     add(_Commands.export_features, INPUT_NAMES)
-    load = add(_Commands.load_csv, INPUT_NAMES)
-    load.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    add(_Commands.load_csv, INPUT_NAMES)
     add(_Commands.load_uploads, (UPLOADS,))
     add(_Commands.correlations, (TRAIN,))
     for command in (_Commands.density, _Commands.class_summary):
         add(command, (TRAIN,)).add_argument("--feature", default=BENCHMARK_SCORE)
+    add(_Commands.history_density, (TRAIN, LOANS, STATEMENTS)).add_argument("--feature")
+    refresh = add(_Commands.refresh_predictions, (TEST, LOANS, STATEMENTS, LOAN_CHANGES))
+    refresh.add_argument("--models", required=True, help="the output folder of fit")
     for delivery in (
+        refresh,
         add(_Commands.apply_changes, (LOANS, LOAN_CHANGES)),
         add(_Commands.add_statements, INPUT_NAMES),
     ):

@@ -1,21 +1,29 @@
 """Reports on how the features of the training applications relate to default."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import side_by_side
-from riskloom.errors import InputError
+from riskloom.errors import InputError, MissingColumnError
 from riskloom.functions.columns import feature_columns, is_numeric, numeric_columns
 from riskloom.operators import correlation
-from riskloom.operators.density import class_densities
+from riskloom.operators.density import class_densities, without_remainders
+from riskloom.operators.history import history_features
+from riskloom.operators.joins import attach
 from riskloom.operators.medians import class_medians
 from riskloom.operators.projection import drop_missing
 from riskloom.operators.vectors import Features
-from riskloom.schema import BENCHMARK_SCORE, LABEL, TRAIN
+from riskloom.schema import APPLICANT, BENCHMARK_SCORE, LABEL, LOANS, STATEMENTS, TRAIN
 from riskloom.sources.scratch import cached
 from riskloom.sources.tables import read_input, write_table
 
+# Derived values that differ by less than this are equal but for the order of summation.
+_ROUNDING_SPAN = 1e-9
+
+_HISTORY_INPUTS = (TRAIN, LOANS, STATEMENTS)
+
 
 @dataclass(frozen=True)
 class CorrelationReport:
@@ -27,9 +35,9 @@ class CorrelationReport:
 
 @dataclass(frozen=True)
 class ClassReport:
-    """Every feature's summary by outcome, and the density curves of one of them."""
+    """Features' correlations and medians by outcome, if asked for, and density curves."""
 
-    summary: DataFrame
+    summary: DataFrame | None
     curves: DataFrame
 
 
@@ -43,6 +51,14 @@ def feature_numbers(applications: DataFrame) -> Features:
     return Features.pack(applications, feature_columns(applications), [LABEL])
 
 
+def labelled_history(
+    train: DataFrame, loans: DataFrame, statements: DataFrame, own: Sequence[str] = ()
+) -> Features:
+    """Some of the applications' ``own`` numbers and then all history features, beside the label."""
+    history = history_features(loans, statements)
+    return Features.pack(attach(train, history, APPLICANT), [*own, *history.columns[1:]], [LABEL])
+
+
 def write_correlation_report(spark: SparkSession, train: str, output: str) -> CorrelationReport:
     """Write ``correlation_extremes`` and ``correlation_matrix`` for the table at ``train``."""
     applications = read_input(spark, train, TRAIN)
@@ -65,15 +81,43 @@ def write_class_report(
 ) -> ClassReport:
     """Write ``class_summary`` for all features and ``class_density`` for the named one."""
     applications = _read_with_feature(spark, train, feature)
+    writes = [
+        lambda: write_table(_summary(feature_numbers(applications)), f"{output}/class_summary"),
+        lambda: _write_curves(applications, feature, output),
+    ]
+    return ClassReport(*side_by_side(spark, writes))
 
-    def write_summary() -> DataFrame:
-        features = feature_numbers(applications)
-        medians = features.named(class_medians(features))
-        summary = correlation.label_correlations(features).drop("n_pairs").join(medians, "feature")
-        return write_table(summary, f"{output}/class_summary")
 
-    writes = [write_summary, lambda: _write_curves(applications, feature, output)]
-    return ClassReport(*side_by_side(spark, writes))
+def write_history_densities(
+    spark: SparkSession,
+    train: str,
+    loans: str,
+    statements: str,
+    output: str,
+    feature: str | None = None,
+) -> ClassReport:
+    """Write ``history_densities``: the curves of every history feature for both outcomes.
+
+    With a ``feature``, which may also be one of the application's own numbers, only its curves
+    are written, and its correlation and medians go to ``history_summary``.
+    """
+    tables = [read_input(spark, *at) for at in zip((train, loans, statements), _HISTORY_INPUTS)]
+    features = labelled_history(*tables, [] if feature is None else feature_columns(tables[0]))
+    if feature is not None:
+        if feature not in features.names:
+            raise MissingColumnError(f"the enriched table has no numeric feature {feature}")
+        features = features.select([feature])
+    features = features.materialized()
+    summary = None
+    if feature is not None:
+        summary = write_table(_summary(features), f"{output}/history_summary")
+    curves = without_remainders(class_densities(features, min_span=_ROUNDING_SPAN))
+    return ClassReport(summary, write_table(curves, f"{output}/history_densities"))
+
+
+def _summary(features: Features) -> DataFrame:
+    medians = features.named(class_medians(features))
+    return correlation.label_correlations(features).drop("n_pairs").join(medians, "feature")
 
 
 def _read_with_feature(spark: SparkSession, train: str, feature: str) -> DataFrame:

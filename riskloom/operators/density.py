@@ -22,20 +22,22 @@ _KERNEL_REACH = 39
 # less than z * z / 8192 of its height: under 1% as far out as a kernel can matter to a chart.
 _CELLS_PER_BANDWIDTH = 32
 
+_NEGLIGIBLE = 1e-100
 _CURVE = ["position", LABEL]
 
 
-def class_densities(features: Features, exact: bool = True) -> DataFrame:
+def class_densities(features: Features, exact: bool = True, min_span: float = 0.0) -> DataFrame:
     """``feature``, label, ``grid_index``, ``x`` and ``density`` for evenly spaced points.
 
     Each class has its own grid and its own bandwidth by Scott's rule. A class with fewer than two
-    distinct values has no curve. Equal values share one kernel; unless ``exact`` is set, so do
-    values that lie very close together, which bounds the kernel work whatever the row count.
+    distinct values, or whose values span less than ``min_span``, has no curve. Equal values share
+    one kernel; unless ``exact`` is set, so do values that lie very close together, which bounds
+    the kernel work whatever the row count.
     """
     labelled = features.where(f"{LABEL} IN (0, 1)")
     values = labelled.values(f"int({LABEL}) AS {LABEL}").where("value IS NOT NULL")
     # There are at most two curves per feature, so the table is safe to broadcast.
-    curves = F.broadcast(_curves(values))
+    curves = F.broadcast(_curves(values, min_span))
     if exact:
         kernels = values.groupBy(*_CURVE, "value").agg(F.expr("count(*) AS weight"))
         # Spark would size these partitions by their bytes, unaware that each row becomes hundreds.
@@ -57,7 +59,12 @@ def class_densities(features: Features, exact: bool = True) -> DataFrame:
     )
 
 
-def _curves(values: DataFrame) -> DataFrame:
+def without_remainders(curves: DataFrame) -> DataFrame:
+    """Far from all values a density is a vanishing remainder of a kernel; report it as 0."""
+    return curves.withColumn("density", F.expr(f"if(density < {_NEGLIGIBLE}D, 0D, density)"))
+
+
+def _curves(values: DataFrame, min_span: float) -> DataFrame:
     """The row count, bandwidth and grid of every curve."""
     spreads = values.groupBy(*_CURVE).agg(
         F.expr("count(*) AS n"),
@@ -66,6 +73,7 @@ def _curves(values: DataFrame) -> DataFrame:
         F.expr("max(value) AS high"),
     )
     start, stop = f"(low - {_GRID_MARGIN} * bandwidth)", f"(high + {_GRID_MARGIN} * bandwidth)"
+    spreads = spreads.where(f"high - low >= {min_span}D")
     curves = spreads.where("low < high AND bandwidth > 0 AND NOT isnan(bandwidth)").selectExpr(
         *_CURVE, "n", "bandwidth", start, f"({stop} - {start}) / {GRID_POINTS - 1}"
     )

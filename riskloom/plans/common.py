@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.history import history_features
-from riskloom.operators.joins import attach
+from riskloom.jobs.analysis import labelled_history
 from riskloom.operators.vectors import Features
-from riskloom.schema import APPLICANT, LABEL, LOANS, STATEMENTS, TRAIN
+from riskloom.schema import LOANS, STATEMENTS, TRAIN
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table
 
@@ -22,9 +21,7 @@ def training_history(
 ) -> Features:
     """The training applications' history features and label, after any columns of their ``own``."""
     train, loans, statements = (read_table(spark, data_dir, t) for t in (TRAIN, LOANS, STATEMENTS))
-    history = history_features(loans, statements)
-    columns = [*(own(train) if own else []), *history.columns[1:]]
-    return Features.pack(attach(train, history, APPLICANT), columns, [LABEL])
+    return labelled_history(train, loans, statements, own(train) if own else [])
 
 
 def feature_rows(wide: DataFrame, *keys: str) -> DataFrame:

@@ -9,18 +9,16 @@ from riskloom.jobs.analysis import (
     feature_numbers,
     write_class_density,
     write_class_report,
+    write_history_densities,
 )
 from riskloom.operators.correlation import label_correlations, strongest_names
-from riskloom.operators.density import class_densities
+from riskloom.operators.density import class_densities, without_remainders
 from riskloom.operators.medians import class_medians, estimated_medians
 from riskloom.operators.vectors import Features
 from riskloom.plans.common import output_folder, training_history
-from riskloom.schema import LABEL, TRAIN
+from riskloom.schema import LABEL, LOANS, STATEMENTS, TRAIN
 from riskloom.sources.tables import locate, read_table
 
-# Far from all values a density is a vanishing remainder of the nearest kernel; report it as 0.
-NEGLIGIBLE_DENSITY = 1e-100
-
 
 def class_density(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The density of the third bought-in score among repaid and among unpaid applications."""
@@ -40,17 +38,25 @@ def history_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.named(class_medians(features))
 
 
+def history_feature_densities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The density of every history feature among repaid and among unpaid applications."""
+    tables = (locate(spark, data_dir, name) for name in (TRAIN, LOANS, STATEMENTS))
+    return write_history_densities(spark, *tables, output_folder(spark, output)).curves
+
+
 def strongest_feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class densities of the 10 application columns most correlated with the label."""
     train = read_table(spark, data_dir, TRAIN)
     names = strongest_names(label_correlations(all_numbers(train)))
-    return class_densities(Features.pack(train, names, [LABEL])).selectExpr(
+    return without_remainders(class_densities(Features.pack(train, names, [LABEL]))).selectExpr(
         "feature",
         f"int(array_position({constant_array(names, 'string')}, feature)) AS strength_rank",
         LABEL,
         "grid_index",
         "x",
-        f"if(density < {NEGLIGIBLE_DENSITY}D, 0D, density) AS density",
+        "density",
     )
 
 

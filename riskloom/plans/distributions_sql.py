@@ -11,13 +11,13 @@ _BY_OUTCOME = """
 """
 
 
-def _densities(values: str) -> str:
+def _densities(values: str, varies: str = "count(DISTINCT value) > 1") -> str:
     return f"""
         observed AS (FROM ({values}) WHERE value IS NOT NULL),
         curves AS (
             SELECT feature, target, stddev_samp(value) * pow(count(*), -0.2) AS h,
                    min(value) - 3 * h AS low, max(value) + 3 * h AS high
-            FROM observed GROUP BY feature, target HAVING count(DISTINCT value) > 1
+            FROM observed GROUP BY feature, target HAVING {varies}
         ),
         grid AS (
             SELECT *, low + grid_index * ((high - low) / 199) AS x
@@ -50,6 +50,14 @@ HISTORY_CLASS_SUMMARY = f"""
     WITH {TRAINING_HISTORY} SELECT feature, {_BY_OUTCOME} FROM training_history GROUP BY feature
 """
 
+HISTORY_FEATURE_DENSITIES = f"""
+    WITH {TRAINING_HISTORY},
+    {_densities("FROM training_history", "max(value) - min(value) >= 1e-9")}
+    SELECT feature, target, grid_index, x,
+           CASE WHEN density < 1e-100 THEN 0 ELSE density END AS density
+    FROM densities
+"""
+
 STRONGEST_FEATURE_DENSITIES = f"""
     WITH {APPLICATION_RANKING},
     {_densities("FROM candidates JOIN ranks USING (feature) WHERE strength_rank <= 10")}

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.incremental.loan_book import BorrowerProfiles, LoanBook, monthly_deliveries
+from riskloom.incremental.predictions import StoredPredictions
 from riskloom.jobs.features import FeatureTable, refreshable_feature_table
+from riskloom.models.logistic import Logistic
+from riskloom.models.scorer import Scorer
 from riskloom.operators.profiles import numeric_profile
 from riskloom.plans.common import output_folder
 from riskloom.schema import APPLICANT, LOAN_CHANGES, LOANS
@@ -49,3 +52,17 @@ def feature_table_refresh(
     stored.add(inputs.statements.where(is_new), "since-cutoff")
     touched = stored.read().join(stored.touched_by("since-cutoff"), APPLICANT, "left_semi")
     return FeatureTable.over(touched, inputs).long()
+
+
+def prediction_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored probabilities of the test applications, before and after the change feed.
+
+    Logistic models are fitted and saved once. Only applicants whose loans change are rescored.
+    """
+    folder, inputs = output_folder(spark, output), Inputs.from_folder(spark, data_dir)
+    models = f"{folder}/saved_models"
+    Scorer.fit(inputs.train, inputs.loans, inputs.statements, Logistic()).save(spark, models)
+    predictions = StoredPredictions(spark, folder, models)
+    predictions.initialise(inputs.test, inputs.loans, inputs.statements)
+    predictions.refresh(read_table(spark, data_dir, LOAN_CHANGES), "feed")
+    return predictions.read()

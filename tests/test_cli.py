@@ -42,6 +42,33 @@ def test_fit_then_score(small_dir, tmp_path):
     _run(f"fit --data {small_dir} --output {tmp_path}/models --model-type lgb --set rounds=1")
     _run(f"score --data {small_dir} --output {tmp_path} --models {tmp_path}/models")
     assert _csv(tmp_path / "predictions").target.between(0, 1).sum() == 30
+    stored = f"--output {tmp_path}/stored --models {tmp_path}/models"
+    _run(f"refresh-predictions --data {small_dir} {stored} --label spring")
+    assert (tmp_path / "stored/predictions/manifests/0000000001.spring.json").exists()
+
+
+def test_training_on_short_records_and_quoted_line_breaks(tmp_path):
+    train = [f'{n},{n // 2 % 2},"two\nlines"' if n % 3 else f"{n},{n % 2}" for n in range(12)]
+    contents = [
+        "\n".join(["sk_id_curr,target,segment", *train]),
+        'sk_id_curr,segment\n20,"two\nlines"\n21',
+        "sk_id_bureau,sk_id_curr,amount\n1,20\n2,3,5.5",
+        "sk_id_bureau,status\n1\n2,OK",
+    ]
+    for name, content in zip(INPUT_NAMES, contents):
+        (tmp_path / f"{name}.csv").write_text(content)
+    _run(f"train --data {tmp_path} --output {tmp_path}/out --folds 2")
+    assert _csv(tmp_path / "out/logreg_combined").index.tolist() == [20, 21]
+
+
+def test_one_feature_of_the_enriched_table(small_dir, tmp_path, capsys):
+    command = f"history-density --data {small_dir} --output {tmp_path} --feature"
+    _run(f"{command} bureau_amount_mean")
+    assert len(pd.read_parquet(tmp_path / "history_densities")) == 400
+    [summary] = pd.read_parquet(tmp_path / "history_summary").itertuples()
+    assert abs(summary.corr) < 1 and min(summary.median_repaid, summary.median_not_repaid) > 0
+    assert main(f"{command} bureau_colour_mean".split()) == 2
+    assert "bureau_colour_mean" in capsys.readouterr().err
 
 
 def test_analysis_of_a_csv_file(csv_dir, tmp_path):

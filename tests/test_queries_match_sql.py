@@ -29,7 +29,8 @@ def _check(spark, name: str, data_dir: str) -> None:
 def test_only_models_and_estimates_lack_sql():
     models = {name for name, query in QUERIES.items() if query.__module__.endswith("training")}
     estimates = {name for name in QUERIES if name.startswith("approx_")}
-    assert QUERIES.keys() - WITH_SQL == {*models, "stream_application_scoring", *estimates}
+    scoring = {"stream_application_scoring", "prediction_refresh"}
+    assert QUERIES.keys() - WITH_SQL == models | scoring | estimates
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -3,21 +3,27 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import shuffle_partitions
 from riskloom.errors import InputError, MissingColumnError, MissingInputError
 from riskloom.incremental.loan_book import BorrowerProfiles, LoanBook
+from riskloom.incremental.predictions import StoredPredictions
 from riskloom.incremental.statement_features import StatementFeatures
 from riskloom.jobs.resumable import ResumableTraining
 from riskloom.models.logistic import Logistic
 from riskloom.models.scorer import Scorer
 from riskloom.operators.history import client_profile, loan_owners, statement_profile
 from riskloom.operators.profiles import numeric_profile
-from riskloom.plans import maintenance_sql, streams_sql
+from riskloom.plans import maintenance, maintenance_sql, streams_sql
+from riskloom.plans.common import feature_rows
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs, Locations
 from riskloom.sources.tables import read_table
@@ -26,10 +32,15 @@ from riskloom.streaming.applications import CorrelationStream, ScoringStream
 from riskloom.streaming.backfill import backfill
 from riskloom.streaming.job import read_inbox
 from riskloom.streaming.loan_changes import LoanCategoryStream
-from riskloom.streaming.statements import LoanProfileStream, StatusByMonthStream
+from riskloom.streaming.statements import (
+    ClientProfileStream,
+    LoanProfileStream,
+    StatusByMonthStream,
+)
 from riskloom.streaming.uploads import UploadStream
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import rows, table
+from tests.helpers import frame, rows, table
+from tests.odd_tables import HOT_LOAN
 
 
 @contextmanager
@@ -49,7 +60,7 @@ def stopped_at(path_part: str, after_commit: bool = False) -> Iterator[None]:
 
 
 def test_upserts_replace_and_clear_keys_before_and_after_folding(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "k", max_changes=2)
+    stored = VersionedTable(spark, str(tmp_path), "k", max_changes=2, buckets=1)
     of = partial(table, spark, ddl="k int, v string")
     stored.replace(of([(1, "a"), (1, "b"), (2, "c"), (3, "d")]), "start")
     stored.upsert(of([(1, "x"), (4, "y")]), "one", cleared=of([(1, None), (2, None)]))
@@ -65,6 +76,87 @@ def test_upserts_replace_and_clear_keys_before_and_after_folding(spark, tmp_path
         stored.has("*")
 
 
+def test_only_crowded_buckets_are_folded(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "k", max_changes=2, buckets=4)
+    stored.replace(spark.range(40).selectExpr("id AS k", "0 AS v"), "start")
+    before = set(stored.live_folders())
+    for value in (1, 2):
+        stored.upsert(table(spark, [(7, value)], "k int, v int"), f"set-{value}")
+    assert len(before - set(stored.live_folders())) == len(set(stored.live_folders()) - before) == 1
+    assert rows(stored.read()) == [(k, 2 * (k == 7)) for k in range(40)]
+    assert rows(stored.lookup(table(spark, [(7,), (None,), (99,)], "k int"))) == [(7, 2)]
+
+
+def test_appends_are_merged_as_they_pile_up(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), max_changes=2)
+    folders = []
+    for number in (0, 1, 2, 2, 3):
+        stored.append(spark.range(number, number + 1), f"add-{number}")
+        folders.append(len(stored.live_folders()))
+    assert folders == [1, 1, 2, 2, 1]
+    assert rows(stored.read()) == [(0,), (1,), (2,), (3,)]
+
+
+@contextmanager
+def one_bucket_per_table(folder: Path, *tables: str) -> Iterator[None]:
+    """Expect the block to read and write just one bucket of each of these stored tables."""
+    before = set(folder.rglob("_bucket=*"))
+    read = DataFrameReader.parquet
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads:
+        yield
+    used = set(folder.rglob("_bucket=*")) - before
+    used |= {Path(path) for call in reads.call_args_list for path in call.args[1:]}
+    buckets = {(path.relative_to(folder).parts[0], path.name) for path in used}
+    assert sorted(name for name, _ in buckets) == sorted(tables)
+
+
+def test_a_change_to_one_loan_touches_only_its_buckets(spark, odd_dir, tmp_path):
+    loans = read_table(spark, odd_dir, "bureau")
+    summarise = partial(numeric_profile, key="sk_id_curr", prefix="bureau")
+    profiles = BorrowerProfiles(spark, str(tmp_path), summarise)
+    profiles.initialise(loans)
+    change = loans.where(f"sk_id_bureau = {HOT_LOAN}").withColumn("amount", F.lit(9e9))
+    change = change.selectExpr("*", "1L change_id", "now() changed_at", "false withdrawn")
+    with one_bucket_per_table(tmp_path, "loans", "loans_by_borrower", "profiles"):
+        profiles.apply(change, "one")
+    assert profiles.read().where("bureau_amount_max = 9e9").count() == 1
+
+
+def test_statements_of_one_loan_touch_only_its_buckets(spark, tmp_path):
+    loans = spark.range(50).selectExpr("id AS sk_id_bureau", "id + 100 AS sk_id_curr")
+    statements = loans.selectExpr("sk_id_bureau", "'OK' AS status")
+    stored = StatementFeatures(spark, str(tmp_path), loans.select("sk_id_curr"), loans)
+    stored.add(statements, "all")
+    tables = "statement_totals", "owners_by_loan", "owners_by_borrower", "features"
+    with one_bucket_per_table(tmp_path, *tables):
+        stored.add(statements.where("sk_id_bureau = 7"), "one")
+    twice = stored.read().where("client_bureau_balance_status_OK_count_sum = 2")
+    assert rows(twice.select("sk_id_curr")) == [(107,)]
+
+
+def test_refreshed_predictions_equal_scoring_the_changed_loans(spark, odd_dir, tmp_path):
+    inputs, models = Inputs.from_folder(spark, odd_dir), f"{tmp_path}/saved_models"
+    with stopped_at("predictions/manifests/0000000001"):
+        maintenance.prediction_refresh(spark, odd_dir, str(tmp_path))
+    stored, scorer = StoredPredictions(spark, str(tmp_path), models), Scorer.load(spark, models)
+    assert stored.read().where("NOT touched").count() == inputs.test.count()
+    changes = read_table(spark, odd_dir, "bureau_updates")
+    stored.refresh(changes, "feed")
+    found = frame(stored.read(), "sk_id_curr")
+    stored.refresh(changes, "same-changes-again")
+    assert frame(stored.read(), "sk_id_curr").equals(found)
+
+    resulting = spark.createDataFrame(run_sql(odd_dir, maintenance_sql.LOAN_UPSERT))
+    for column, loans in (("target_before", inputs.loans.distinct()), ("target", resulting)):
+        scores = scorer.score(inputs.test, scorer.history(loans, inputs.statements))
+        np.testing.assert_allclose(found[column], frame(scores, "sk_id_curr").target, rtol=1e-12)
+    counts = dict(resulting.groupBy("sk_id_curr").count().collect())
+    assert found.n_loans.tolist() == [counts.get(applicant, 0) for applicant in found.index]
+    named = inputs.loans.unionByName(resulting).join(changes, "sk_id_bureau", "left_semi")
+    assert (found.touched == found.index.isin([row.sk_id_curr for row in named.collect()])).all()
+    assert found.query("not touched").eval("target == target_before").all()
+
+
 def test_a_stopped_merge_leaves_the_loans_readable(spark, odd_dir, tmp_path):
     book, changes = LoanBook(spark, str(tmp_path)), read_table(spark, odd_dir, "bureau_updates")
     with pytest.raises(MissingInputError):
@@ -165,6 +257,33 @@ def test_loan_category_stream_counts_every_change_once(spark, odd_dir, tmp_path)
     assert_same_rows(finished.result().toArrow(), expected)
 
 
+def test_client_profile_stream_takes_in_a_late_status(spark, odd_dir, tmp_path):
+    loans, statements = (read_table(spark, odd_dir, name) for name in ("bureau", "bureau_balance"))
+    make_job = partial(ClientProfileStream, spark, f"{tmp_path}/job", loans)
+    # The hash of 0 is positive and that of 1 negative, so PH comes only with the second delivery.
+    unit = "int(status <=> 'PH' OR month_offset <=> 0)"
+    finished = _stream_with_stops(make_job, statements, unit, f"{tmp_path}/in")
+    assert spark.read.parquet(f"{tmp_path}/in/first").where("status = 'PH'").isEmpty()
+    expected = run_sql(odd_dir, streams_sql.STREAM_NESTED_PROFILE)
+    assert_same_rows(feature_rows(finished.result(), "sk_id_curr").toArrow(), expected)
+
+
+def test_a_backlog_is_cut_into_batches_without_losing_rows(spark, odd_dir, tmp_path):
+    statements = read_table(spark, odd_dir, "bureau_balance")
+    statements.repartition(3).write.parquet(f"{tmp_path}/in")
+    job = StatusByMonthStream(spark, f"{tmp_path}/job")
+    job.max_batch_bytes = 100
+    job.follow(f"{tmp_path}/in", statements.schema).awaitTermination()
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 3
+    assert_same_rows(job.result().toArrow(), run_sql(odd_dir, streams_sql.STREAM_STATUS_BY_MONTH))
+
+
+def test_an_empty_stream_still_lists_every_feature(spark, tmp_path):
+    nothing = table(spark, [], "sk_id_curr long, target int, age int, segment string")
+    result = backfill(CorrelationStream(spark, str(tmp_path)), nothing, "sk_id_curr")
+    assert rows(result) == [("age", 0, None), ("sk_id_curr", 0, None)]
+
+
 def test_a_backfill_runs_once_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     job = StatusByMonthStream(spark, str(tmp_path))
     nothing = read_table(spark, odd_dir, "bureau_balance").limit(0)
