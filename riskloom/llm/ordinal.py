@@ -3,15 +3,14 @@
 One weight vector gives each row a score, and ``P(grade <= k) = sigmoid(threshold[k] - score)``.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from riskloom.models.descent import Descent
 from riskloom.operators.batches import sigmoid
 
-_MAX_STEPS = 300
+_MAX_STEPS = 2000
 _TOLERANCE = 1e-6
 
 
@@ -65,41 +64,11 @@ def fit_ordinal(
         d_weights = l2 * weights - features.column_totals(d_low + d_high, width)
         return row_weights @ losses + l2 / 2 * weights @ weights, np.append(d_weights, d_gaps)
 
-    best = _minimum(objective, np.zeros(width + grades.max()))
-    return best[:width], thresholds_at(best)
-
-
-def _minimum(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
-) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
-    value, gradient = objective(point)
-    history = deque(maxlen=8)
+    descent = Descent(np.zeros(width + grades.max()), _TOLERANCE, lambda v: v / row_weights.sum())
     for _ in range(_MAX_STEPS):
-        step = -_inverse_curvature(gradient, history)
-        while True:
-            new_value, new_gradient = objective(point + step)
-            if new_value <= value + 1e-4 * gradient @ step:
-                break
-            step /= 2
-        if step @ (new_gradient - gradient) > 0:
-            history.append((step, new_gradient - gradient))
-        gain = value - new_value
-        point, value, gradient = point + step, new_value, new_gradient
-        if gain <= _TOLERANCE * value:
-            break
-    return point
-
-
-def _inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
-    return direction
+        # A step that overshoots may overflow, and is then halved.
+        with np.errstate(all="ignore"):
+            descent.advance(*objective(descent.point))
+        if descent.done:
+            return descent.point[:width], thresholds_at(descent.point)
+    raise RuntimeError(f"ordinal regression did not converge in {_MAX_STEPS} steps")

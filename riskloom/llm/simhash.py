@@ -44,20 +44,13 @@ def simhash_groups(
     texts have fingerprint 0 and link like any other. Rows without an id are left out, and rows
     that share one count once. Equal fingerprints are merged before any variant is emitted.
     """
-    prints = staged(fingerprints(one_per_id(docs), shingle_words))
-    classes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(ball_links(classes, radius, cell_variants))
-    labels = classes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
-    grouped = spread_join(prints, labels, ["fingerprint"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return _groups(one_per_id(docs), shingle_words, radius, cell_variants)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest id of each :func:`simhash_groups` group, all columns kept."""
     docs = one_per_id(docs)
-    kept = simhash_groups(docs, shingle_words, radius).where("doc_id = component_id")
+    kept = _groups(docs, shingle_words, radius, CELL_VARIANTS).where("doc_id = component_id")
     return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "semi").to(docs.schema)
 
 
@@ -97,6 +90,17 @@ def ball_links(classes: DataFrame, radius: int, cell_variants: int = CELL_VARIAN
     return reduce(DataFrame.union, links)
 
 
+def _groups(docs: DataFrame, shingle_words: int, radius: int, cell_variants: int) -> DataFrame:
+    prints = staged(fingerprints(docs, shingle_words))
+    classes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    roots = connected_components(ball_links(classes, radius, cell_variants))
+    labels = classes.join(roots.hint("shuffle_hash"), "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    )
+    grouped = spread_join(prints, labels, ["fingerprint"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     width = min(shingle_words, len(words))
