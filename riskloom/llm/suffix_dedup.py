@@ -78,11 +78,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int) -> DataFra
     if length < 1:
         raise ValueError("min_bytes must be positive")
     candidates = _shared_pieces(texts, length, anchor_bytes)
-    pieces = texts.join(candidates.hint("shuffle_hash"), "doc_id").mapInArrow(
-        partial(_cut_pieces, length=length),
-        "doc_id long, start int, anchor long, hot boolean, piece binary",
-    )
-    firsts = _shards(pieces, length).mapInArrow(
+    firsts = _shards(texts, candidates, length).mapInArrow(
         partial(_first_occurrences, length=length), "doc_id long, start int, end int"
     )
     found = staged(firsts).selectExpr("doc_id", "array(start, end) AS bounds")
@@ -119,30 +115,38 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
         rows = owners(batch["pieces"].value_lengths().to_numpy())
-        starts, windows, anchors, hot = map(objects, batch["pieces"].flatten().flatten())
+        starts, windows, anchors, _ = map(objects, batch["pieces"].flatten().flatten())
         doc_ids = batch["doc_id"].to_numpy()[rows]
         latest_first = np.lexsort((starts, doc_ids))[::-1]
         lows = (offsets[rows] + starts)[latest_first]
         cuts = map(slice, lows.tolist(), (lows + windows[latest_first] + length - 1).tolist())
         earliest = dict(zip(map(data.tobytes().__getitem__, cuts), latest_first.tolist()))
         kept = np.fromiter(earliest.values(), np.int64)
-        columns = [column[kept] for column in (doc_ids, starts, anchors, hot)]
+        columns = [column[kept] for column in (doc_ids, starts, anchors)]
         columns.append(pa.array(list(earliest), pa.binary()))
-        yield pa.record_batch(columns, ["doc_id", "start", "anchor", "hot", "piece"])
+        yield pa.record_batch(columns, ["doc_id", "start", "anchor", "piece"])
 
 
-def _shards(pieces: DataFrame, length: int) -> DataFrame:
+def _shards(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """The earliest copy of each piece, with equal anchors side by side and none of them hot."""
-    shifts = f"explode(sequence(0, if(hot, length(piece) - {length}, 0))) AS shift"
+
+    def cut(hot: bool) -> DataFrame:
+        listed = candidates.withColumn("pieces", F.filter("pieces", lambda p: p["hot"] == hot))
+        joined = texts.join(listed.where("size(pieces) > 0").hint("shuffle_hash"), "doc_id")
+        schema = "doc_id long, start int, anchor long, piece binary"
+        return joined.mapInArrow(partial(_cut_pieces, length=length), schema)
+
+    def earliest(pieces: DataFrame) -> DataFrame:
+        place = F.min(F.struct("doc_id", "start")).alias("place")
+        return pieces.groupBy("anchor", "piece").agg(place).select("place.*", "anchor", "piece")
+
+    shifts = f"explode(sequence(0, length(piece) - {length})) AS shift"
     window = f"substring(piece, shift + 1, {length})"
-    split = pieces.selectExpr("*", shifts).selectExpr(
-        f"if(hot, xxhash64({window}), anchor) AS anchor",
-        f"if(hot, {window}, piece) AS piece",
-        "struct(doc_id, start + shift AS start) AS place",
+    windows = earliest(cut(hot=True)).selectExpr("*", shifts).selectExpr(
+        "doc_id", "start + shift AS start", f"xxhash64({window}) AS anchor", f"{window} AS piece"
     )
-    earliest = split.groupBy("anchor", "piece").agg(F.min("place").alias("place"))
-    flat = earliest.select("anchor", "piece", "place.*")
-    return flat.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = cut(hot=False).union(earliest(windows)).repartition("anchor")
+    return earliest(dealt).sortWithinPartitions("anchor")
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
