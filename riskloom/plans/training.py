@@ -16,8 +16,13 @@ from riskloom.schema import LABEL
 from riskloom.sources.inputs import Inputs, Locations
 from riskloom.sources.tables import write_table
 
-# Enough boosting for a quick look. A full run, the default of the training job, has 10,000 trees.
-QUICK_ROUNDS = 10
+# A full run, the default of the training job, has 10,000 trees. On 15,000 applications 30 come
+# within 0.01 of the best validation AUC, and 120 take every fold past its best.
+QUICK_ROUNDS = 30
+CURVE_ROUNDS = 120
+
+# Pruning fits every fold again at each of its steps.
+PRUNING_ROUNDS = 10
 
 
 def train_and_score_logistic(
@@ -88,7 +93,7 @@ def boosting_importance_ranking(
     return cross_validate(_data(spark, data_dir), Boosting(rounds)).importance_ranking()
 
 
-def boosting_round_auc(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def boosting_round_auc(spark: SparkSession, data_dir: str, rounds: int = CURVE_ROUNDS) -> DataFrame:
     """Training and validation AUC after each added tree, to see where overfitting starts."""
     return experiments.learning_curves(_data(spark, data_dir), Boosting(rounds))
 
@@ -118,7 +123,7 @@ def strongest_feature_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_pruning_refit(
-    spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = PRUNING_ROUNDS
 ) -> DataFrame:
     """The features that are left when boosting's least important ones are dropped step by step.
 
