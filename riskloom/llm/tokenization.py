@@ -61,7 +61,7 @@ def encode_batches(
 
 
 class WordEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, about ten times as fast.
+    """Gives the ids that the tokenizer gives for whole texts, several times as fast.
 
     Texts are cut where pre-tokenisation cuts anyway, and the tokenizer is only asked about words
     that are not in a bounded cache.

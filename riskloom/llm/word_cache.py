@@ -1,4 +1,4 @@
-"""A cache from words to their ids, a fifth the size of a dictionary and looked up in bulk."""
+"""A cache from words to their ids, held in a few flat arrays and looked up in bulk."""
 
 import numpy as np
 import pyarrow as pa
