@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components, stars
 from riskloom.llm.corpus import one_per_id, spread_join, staged
-from riskloom.llm.hnsw import SmallWorld
+from riskloom.llm.hnsw import SmallWorld, leaders_first
 from riskloom.operators.batches import to_matrix
 
 SHARD_ROWS = 8192
 
 _FIRST_BEAM = 16
+
+# A wider beam would cost more than one that takes in the whole shard.
+_WIDEST_WALK = 512
+
 _AUDIT_QUERIES = 128
 _QUERIES = 256
 
@@ -60,7 +64,8 @@ def embedding_groups(
 
     roots = connected_components(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    results = classes.join(links.join(roots, "node", "left"), "node", "left")
+    linked = links.join(roots.hint("shuffle_hash"), "node", "left")
+    results = classes.join(linked.hint("shuffle_hash"), "node", "left")
     return spread_join(rows, results, ["label", "vector"], "left").selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
@@ -92,7 +97,7 @@ def audited_beam(
             per_query = np.mean(hits.sum(axis=1) / truth.sum(axis=1))
             if min(per_query, hits.sum() / truth.sum()) >= min_recall:
                 break
-            beam *= 2
+            beam = 2 * beam if beam < _WIDEST_WALK else len(graph.vectors)
     return beam
 
 
@@ -104,10 +109,12 @@ def _graphs(classes: DataFrame, shard_rows: int) -> DataFrame:
         vectors = to_matrix(shard["vector"].combine_chunks())
         vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        order, leaders = leaders_first(vectors)
+        shard, vectors = shard.take(order), vectors[order]
         row = {name: shard[name][:1] for name in (*_GROUP, "shard", "shards")}
         packed = {"nodes": shard["node"], "copies": shard["copies"], "vectors": vectors}
         row |= {name: [np.asarray(values).tobytes()] for name, values in packed.items()}
-        return pa.table(row | {"graph": [SmallWorld.build(vectors).to_bytes()]})
+        return pa.table(row | {"graph": [SmallWorld.build(vectors, leaders).to_bytes()]})
 
     sized = classes.withColumn("dimensions", F.size("vector"))
     counts = sized.groupBy(*_GROUP).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))

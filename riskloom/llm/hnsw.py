@@ -1,24 +1,35 @@
 """A hierarchical navigable small-world graph of unit vectors (Malkov and Yashunin, 2020).
 
-Many searches advance in the same array operations, and nodes are inserted in batches. The vectors
-must come in random order: each layer holds the first sixteenth of the nodes of the one below, which
-is the usual random level with the highest nodes inserted first. Node 0 is the entry point.
+Many searches advance in the same array operations, and nodes are inserted in batches. Each layer
+holds the first nodes of the one below, which for vectors in random order is the usual random level
+with the highest nodes inserted first. Node 0 is the entry point.
+
+A crowd of near-duplicates would fill any beam and trap the search. So all but a few *leaders* of
+each crowd are only in the bottom layer, and the beam is spent on the layer above it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 
-from riskloom.llm.buffers import distinct, ranges
+from riskloom.llm.buffers import bounded_runs, distinct, offsets_of, ranges, run_starts
 
 _THINNING = 16
 _LINKS = 16
 _MAX_LINKS = 2 * _LINKS
 _BUILD_BEAM = 32
 _BATCH = 256
-_FRONTIER = 2048
+_FRONTIER = 1 << 15
+
+# A range search also passes through nodes whose cosine is this much too low.
+_DETOUR = 0.03
+
+_CROWD_COSINE = 0.9
+_CROWD_BEAM = 8
+_CROWD_PASSES = 16
 
 
 @dataclass(frozen=True)
@@ -29,55 +40,71 @@ class SmallWorld:
     layers: list[np.ndarray]
 
     @classmethod
-    def build(cls, vectors: np.ndarray) -> SmallWorld:
-        """Insert at least one vector."""
-        sizes = _layer_sizes(len(vectors))
+    def build(cls, vectors: np.ndarray, leaders: int) -> SmallWorld:
+        """Insert at least one vector, in the order of :func:`leaders_first`."""
+        sizes = _layer_sizes(len(vectors), leaders)
         layers = [np.tile(np.arange(size, dtype=np.int32)[:, None], _MAX_LINKS) for size in sizes]
         graph = cls(vectors.astype(np.float32), layers)
         first = 1
-        for size in reversed(sizes):
+        for level, size in reversed(list(enumerate(sizes))):
+            if level == 0:
+                layers[0][:leaders] = layers[1]
             while first < size:
                 end = min(size, first + _BATCH, 4 * first)
-                graph._insert(np.arange(first, end))
+                graph._insert(np.arange(first, end), lowest=min(level, 1))
                 first = end
         return graph
 
     @classmethod
     def from_bytes(cls, vectors: np.ndarray, links: bytes) -> SmallWorld:
         """The graph that :meth:`to_bytes` saved."""
-        stacked = np.frombuffer(links, np.int32).reshape(-1, _MAX_LINKS)
-        layers = np.split(stacked, np.cumsum(_layer_sizes(len(vectors)))[:-1])
-        return cls(vectors.astype(np.float32), layers)
+        numbers = np.frombuffer(links, np.int32)
+        ends = np.cumsum(_layer_sizes(len(vectors), int(numbers[0])))
+        return cls(np.float32(vectors), np.split(numbers[1:].reshape(-1, _MAX_LINKS), ends[:-1]))
 
     def to_bytes(self) -> bytes:
-        """The links of all layers."""
-        return np.concatenate(self.layers).tobytes()
+        """The number of leaders and the links of all layers."""
+        return np.int32(len(self.layers[1])).tobytes() + np.concatenate(self.layers).tobytes()
 
     def within(self, queries: np.ndarray, cosine: float, beam: int) -> np.ndarray:
         """For each query and node, whether the search finds the node at that cosine or above.
 
-        From the results of the beam it follows all links that stay in range, so the beam does not
-        limit how many nodes are found. A beam as wide as the graph takes in every node.
+        From the results of the beam it follows all links that stay in range, both ways, so neither
+        the beam nor a full neighbour list limits how many nodes are found. A beam as wide as the
+        graph takes in every node.
         """
         queries = queries.astype(np.float32)
         if beam >= len(self.vectors):
             return queries @ self.vectors.T >= cosine
         nodes = np.zeros((len(queries), 1), np.intp)
-        for level in reversed(range(len(self.layers))):
-            nodes, scores = self._walk(level, queries, nodes[:, 0], 1 if level else beam)
-        seen, found = np.zeros((2, len(queries), len(self.vectors)), bool)
-        rows, slots = np.nonzero(scores >= cosine)
-        frontier = [(rows, nodes[rows, slots])]
+        for level in range(len(self.layers) - 1, 0, -1):
+            nodes, scores = self._walk(level, queries, nodes[:, 0], beam if level == 1 else 1)
+        in_crowd = self._walk(0, queries, nodes[:, 0], _CROWD_BEAM)
+        return self._flood(queries, *map(np.hstack, zip((nodes, scores), in_crowd)), cosine)
+
+    def _flood(
+        self, queries: np.ndarray, nodes: np.ndarray, scores: np.ndarray, cosine: float
+    ) -> np.ndarray:
+        size = len(self.vectors)
+        sources, slots = np.nonzero(self.layers[0] != np.arange(size)[:, None])
+        targets = self.layers[0][sources, slots].astype(np.intp)
+        links = distinct(np.append(sources * size + targets, targets * size + sources))
+        starts, neighbours = np.searchsorted(links, size * np.arange(size + 1)), links % size
+
+        seen, found = np.zeros((2, len(queries), size), bool)
+        rows, slots = np.nonzero(scores > -np.inf)
+        frontier = [(rows, nodes[rows, slots], scores[rows, slots])]
         while frontier:
-            rows, nodes = frontier.pop()
-            seen[rows, nodes] = found[rows, nodes] = True
-            for first in range(0, len(rows), _FRONTIER):
-                some = slice(first, first + _FRONTIER)
-                cells = rows[some, None] * len(self.vectors) + self.layers[0][nodes[some]]
-                asking, near = np.divmod(distinct(cells[~seen.take(cells)]), len(self.vectors))
+            rows, nodes, scores = frontier.pop()
+            found[rows, nodes] = scores >= cosine
+            rows, nodes = rows[scores >= cosine - _DETOUR], nodes[scores >= cosine - _DETOUR]
+            degrees = starts[nodes + 1] - starts[nodes]
+            for some in starmap(slice, bounded_runs(offsets_of(degrees), _FRONTIER)):
+                cells = np.repeat(rows[some] * size, degrees[some])
+                cells += neighbours[ranges(starts[nodes[some]], degrees[some])]
+                asking, near = np.divmod(distinct(cells[~seen.take(cells)]), size)
                 seen[asking, near] = True
-                close = self._cosines(queries, asking, near) >= cosine
-                frontier.append((asking[close], near[close]))
+                frontier.append((asking, near, self._cosines(queries, asking, near)))
         return found
 
     def _cosines(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -112,15 +139,16 @@ class SmallWorld:
             pending[active] = np.hstack([pending[active], fresh]).take(kept)
         return _best_first(nodes, scores, beam)
 
-    def _insert(self, new: np.ndarray) -> None:
-        """Link nodes to their nearest among the earlier nodes and each other, in every layer."""
+    def _insert(self, new: np.ndarray, lowest: int) -> None:
+        """Link nodes to their nearest among the earlier nodes and each other, down to a layer."""
         queries = self.vectors[new]
         mutual = queries @ queries.T
         np.fill_diagonal(mutual, -np.inf)
         nodes = np.zeros((len(new), 1), np.intp)
-        for level, layer in reversed(list(enumerate(self.layers))):
+        for level, layer in reversed(list(enumerate(self.layers))[lowest:]):
             member = new[0] < len(layer)
-            nodes, scores = self._walk(level, queries, nodes[:, 0], _BUILD_BEAM if member else 1)
+            beam = _BUILD_BEAM if member or level == 1 else 1
+            nodes, scores = self._walk(level, queries, nodes[:, 0], beam)
             if member:
                 offered = np.hstack([nodes, np.tile(new, (len(new), 1))])
                 layer[new] = self._diverse(new, offered, np.hstack([scores, mutual]), _LINKS)
@@ -147,7 +175,12 @@ class SmallWorld:
     def _diverse(
         self, owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray, limit: int
     ) -> np.ndarray:
-        """Neighbour lists that skip any node nearer to a chosen neighbour than to the owner."""
+        """Neighbour lists that skip any node nearer to a chosen neighbour than to the owner.
+
+        The first node offered always stays first. It is the owner's nearest earlier node, so these
+        links form a tree that keeps the layer, and each crowd in it, in one piece.
+        """
+        scores[:, 0] = np.inf
         nodes, scores = _best_first(nodes, scores, _MAX_LINKS + _LINKS // 2)
         points = self.vectors[nodes]
         shadowed = points @ points.mT > scores[:, None, :]
@@ -161,8 +194,26 @@ class SmallWorld:
         return lists
 
 
-def _layer_sizes(nodes: int) -> list[int]:
-    sizes = [nodes]
+def leaders_first(vectors: np.ndarray) -> tuple[np.ndarray, int]:
+    """An order of the vectors that puts most members of crowds last, and how many come first.
+
+    Vectors are bucketed by random hyperplanes again and again, and one that is very close to the
+    first of its bucket stops being a leader.
+    """
+    rng, leaders = np.random.default_rng(0), np.arange(len(vectors))
+    bits = len(vectors).bit_length()
+    for _ in range(_CROWD_PASSES):
+        sides = vectors[leaders] @ rng.normal(size=(vectors.shape[1], bits)) > 0
+        codes = sides @ (1 << np.arange(bits))
+        bucketed, opens = leaders[np.argsort(codes, kind="stable")], run_starts(np.sort(codes))
+        firsts = bucketed[opens][np.cumsum(opens) - 1]
+        apart = np.vecdot(vectors[bucketed], vectors[firsts]) < _CROWD_COSINE
+        leaders = np.sort(bucketed[opens | apart])
+    return np.append(leaders, np.delete(np.arange(len(vectors)), leaders)), len(leaders)
+
+
+def _layer_sizes(nodes: int, leaders: int) -> list[int]:
+    sizes = [nodes, leaders]
     while sizes[-1] >= 2 * _THINNING:
         sizes.append(sizes[-1] // _THINNING)
     return sizes

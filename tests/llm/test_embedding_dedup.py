@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.embedding_dedup import audited_beam, embedding_groups
-from riskloom.llm.hnsw import SmallWorld
+from riskloom.llm.hnsw import SmallWorld, leaders_first
 from tests.helpers import rows, table
 from tests.llm.samples import CLASHING, smallest_reachable
 
@@ -20,8 +20,8 @@ def test_the_audit_widens_the_beam_until_recall_is_reached():
     rng = np.random.default_rng(0)
     vectors = _unit(rng.normal(size=(3000, 96)))
     queries = _unit(vectors[:500] + rng.normal(0, 0.14, (500, 96)))
-    graph = SmallWorld.from_bytes(vectors, SmallWorld.build(vectors).to_bytes())
-    assert [len(layer) for layer in graph.layers] == [3000, 187, 11]
+    graph = SmallWorld.from_bytes(vectors, SmallWorld.build(vectors, 3000).to_bytes())
+    assert [len(layer) for layer in graph.layers] == [3000, 3000, 187, 11]
     truth = queries @ vectors.T >= 0.5
     beam = audited_beam(graph, queries, 0.5, 0.98)
     narrow, wide = ((graph.within(queries, 0.5, b) & truth).sum() / truth.sum() for b in (2, beam))
@@ -29,12 +29,16 @@ def test_the_audit_widens_the_beam_until_recall_is_reached():
     assert narrow < 0.9 < 0.95 < wide
 
 
-def test_a_dense_group_is_found_beyond_the_width_of_the_beam():
+def test_a_dense_group_is_found_whole_and_traps_no_search():
     rng = np.random.default_rng(1)
-    crowd = rng.normal(size=32) + rng.normal(0, 0.05, (700, 32))
+    # Every member is nearest to the first, the original, whose list cannot hold them all.
+    crowd = rng.normal(size=32) + rng.normal(0, 0.05, (700, 32)) * (np.arange(700) > 0)[:, None]
     vectors = _unit(rng.permutation(np.vstack([crowd, rng.normal(size=(1300, 32))])))
-    found = SmallWorld.build(vectors).within(_unit(crowd[:50]), 0.93, 16)
-    assert found.sum(axis=1).mean() > 0.99 * 700
+    order, leaders = leaders_first(vectors)
+    graph = SmallWorld.build(vectors[order], leaders)
+    assert 1300 < leaders < 1310
+    assert graph.within(_unit(crowd[:50]), 0.93, 16).sum(axis=1).mean() > 0.99 * 700
+    assert audited_beam(graph, vectors, 0.93, 0.98) <= 64
 
 
 @pytest.mark.parametrize("shard_rows", [8192, 100])
