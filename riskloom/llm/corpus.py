@@ -61,8 +61,8 @@ def spread_join(
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, about as many for each label, chosen by a hash of the row.
 
-    Adds ``draw``, the row's place in the random order, and ``weight``, the number of rows that it
-    stands for. The choice does not depend on partitioning.
+    Adds ``draw``, which is uniform from 0 to 1 for every label, and ``weight``, the number of rows
+    that a row stands for. The choice does not depend on partitioning.
     """
     sizes = rows.groupBy(label).count().limit(max_rows + 1).collect()
     if len(sizes) > max_rows:
@@ -72,5 +72,5 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
         weights = [(value, max(1.0, size * len(sizes) / max_rows)) for value, size in sizes]
         weight = F.create_map(*(F.lit(part) for pair in weights for part in pair))[F.col(label)]
     draw = F.pmod(F.xxhash64(*rows.columns), 1 << 52) / (1 << 52)
-    drawn = rows.withColumns({"draw": draw, "weight": weight}).where("draw * weight < 1")
+    drawn = rows.withColumns({"draw": draw * weight, "weight": weight}).where("draw < 1")
     return drawn.distinct().orderBy("draw", *rows.columns).limit(max_rows)
