@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,6 +36,32 @@ def encode_applications(inputs: Inputs, layout: FeatureLayout) -> Features:
     return layout.encode(applications, history, ["split", APPLICANT, label])
 
 
+def stage_shapes(
+    inputs: Inputs, layout: FeatureLayout, rows: Mapping[str, int], prepared_columns: int
+) -> DataFrame:
+    """Rows and columns of the tables at each stage, given the number of vectors of each split."""
+    raw = (
+        table.selectExpr(
+            "'raw' AS stage",
+            f"{text(name)} AS table_name",
+            "count(*) AS n_rows",
+            f"{len(table.columns)} AS n_columns",
+        )
+        for name, table in inputs.by_name().items()
+    )
+    derived = [
+        (stage, name, rows.get(split, 0), columns)
+        for split, name in (("train", TRAIN), ("test", TEST))
+        for stage, columns in (
+            ("combined", len(inputs.by_name()[name].columns) + len(layout.history.names())),
+            ("encoded", len(layout.names())),
+            ("preprocessed", prepared_columns),
+        )
+    ]
+    schema = "stage string, table_name string, n_rows bigint, n_columns int"
+    return union_all([*raw, small_table(inputs.train.sparkSession, derived, schema)])
+
+
 @dataclass(frozen=True)
 class ModelData:
     """The materialized vectors of all applications. Training rows have a label and a ``fold``."""
@@ -85,27 +112,8 @@ class ModelData:
 
     def shapes(self, prepared_columns: int) -> DataFrame:
         """Rows and columns of the tables at each stage, of which the last has the given width."""
-        raw = (
-            table.selectExpr(
-                "'raw' AS stage",
-                f"{text(name)} AS table_name",
-                "count(*) AS n_rows",
-                f"{len(table.columns)} AS n_columns",
-            )
-            for name, table in self.inputs.by_name().items()
-        )
-        history_columns = len(self.layout.history.names())
-        derived = [
-            (stage, name, self.row_count(split), columns)
-            for split, name in (("train", TRAIN), ("test", TEST))
-            for stage, columns in (
-                ("combined", len(self.inputs.by_name()[name].columns) + history_columns),
-                ("encoded", len(self.unfilled.names)),
-                ("preprocessed", prepared_columns),
-            )
-        ]
-        schema = "stage string, table_name string, n_rows bigint, n_columns int"
-        return union_all([*raw, small_table(self.unfilled.rows.sparkSession, derived, schema)])
+        rows = {split: self.row_count(split) for split in ("train", "test")}
+        return stage_shapes(self.inputs, self.layout, rows, prepared_columns)
 
     @cached_property
     def _counts(self) -> Counter:

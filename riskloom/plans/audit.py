@@ -1,9 +1,11 @@
 """Queries that describe the inputs and test what the other jobs assume about them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import text
-from riskloom.models.data import IS_TRAIN, ModelData
+from riskloom.models.data import encode_applications, stage_shapes
+from riskloom.models.layout import FeatureLayout
 from riskloom.operators import column_summary
 from riskloom.operators.key_checks import audit_keys, join_coverage
 from riskloom.operators.projection import union_all
@@ -21,9 +23,14 @@ EXPECTED_KEYS = {
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns after each stage, to show that none loses or multiplies applications."""
-    data = ModelData.build(Inputs.from_folder(spark, data_dir))
-    filled = data.unfilled.where(IS_TRAIN).values().where("value IS NOT NULL")
-    return data.shapes(prepared_columns=filled.select("position").distinct().count())
+    inputs = Inputs.from_folder(spark, data_dir)
+    layout = FeatureLayout.fit(inputs)
+    vectors = encode_applications(inputs, layout).rows
+    values = vectors.selectExpr("split", "posexplode_outer(features) AS (position, value)")
+    sizes = F.count("*").alias("n_rows"), F.count("value").alias("n_values")
+    counts = values.groupBy("split", "position").agg(*sizes).collect()
+    filled = sum(row.split == "train" and row.n_values > 0 for row in counts)
+    return stage_shapes(inputs, layout, {row.split: row.n_rows for row in counts}, filled)
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
