@@ -3,45 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup_join
 from riskloom.schema import APPLICANT
 from riskloom.sources.scratch import cached
 from riskloom.sources.uploads import parse_uploads
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.job import StreamJob
 
+_LINE = ["file_id", "line_no"]
+
 
 class UploadStream(StreamJob):
     """Keeps each applicant's latest uploaded record, and a quarantine of what was rejected.
 
-    Uploads may arrive in any order, but all lines of one upload must arrive together.
+    Lines may arrive in any order, and an upload may be spread over any number of batches. Headers
+    are held for the lines that follow them, and lines are held until their header has come.
     """
 
-    # A limit could part the files of one upload, and lines without their header are rejected.
-    max_batch_bytes = None
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._applicants = VersionedTable(spark, f"{folder}/applicants", APPLICANT)
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self._held = VersionedTable(spark, f"{folder}/held", _LINE)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Set the rejects aside, then let the records compete with those already stored."""
-        if self._applicants.has(label):
+        """Set the rejects aside, let the records compete with the stored ones, and hold the rest.
+
+        The held lines change last, so a repeated batch finds them as they were.
+        """
+        if self._held.has(label):
             return
-        parsed = parse_uploads(batch, require_applicant=True)
-        with cached(parsed.lines):
-            self._quarantine.append(parsed.rejects(), label)
-            records = parsed.records()
-            if self._applicants.exists():
-                records = records.unionByName(self._applicants.lookup(records))
-            latest = F.expr("max_by(struct(*), struct(file_id, line_no)) AS latest")
-            winners = records.groupBy(APPLICANT).agg(latest).select("latest.*")
-            self._applicants.upsert(winners, label)
+        with cached(self._with_held_lines(batch)) as lines:
+            parsed = parse_uploads(lines.where("has_header"), require_applicant=True)
+            with cached(parsed.lines):
+                judged_before = lines.where("line_no = 1 AND NOT is_new")
+                self._quarantine.append(parsed.rejects().join(judged_before, _LINE, "anti"), label)
+                if not self._applicants.has(label):
+                    self._applicants.upsert(self._winners(parsed.records()), label)
+            to_hold = lines.where("is_new AND (line_no = 1 OR has_header IS NULL)")
+            released = lines.where("NOT is_new AND line_no != 1 AND has_header")
+            self._held.upsert(to_hold.select(*_LINE, "line_text"), label, cleared=released)
 
     def result(self) -> DataFrame:
         """The latest accepted record of every applicant."""
         return self._applicants.read()
 
     def quarantine(self) -> DataFrame:
-        """Every rejected line so far, with its text and the reason."""
-        return self._quarantine.read()
+        """Every line rejected so far or still without a header, with its text and the reason."""
+        waiting = parse_uploads(self._held.read().where("line_no != 1"))
+        return self._quarantine.read().unionByName(waiting.rejects())
+
+    def _with_held_lines(self, batch: DataFrame) -> DataFrame:
+        """The new and the held lines of the batch's uploads; ``has_header`` is true or null."""
+        lines = batch.selectExpr(*_LINE, "line_text", "true AS is_new")
+        if self._held.exists():
+            lines = lines.unionByName(self._held.lookup(batch).selectExpr("*", "false AS is_new"))
+        headed = lines.where("line_no = 1").selectExpr("file_id", "true AS has_header")
+        return lookup_join(lines, headed, "file_id", "left", "line_no")
+
+    def _winners(self, records: DataFrame) -> DataFrame:
+        if self._applicants.exists():
+            records = records.unionByName(self._applicants.lookup(records))
+        latest = F.expr("max_by(struct(*), struct(file_id, line_no)) AS latest")
+        return records.groupBy(APPLICANT).agg(latest).select("latest.*")

@@ -27,6 +27,7 @@ from riskloom.plans.common import feature_rows
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs, Locations
 from riskloom.sources.tables import read_table
+from riskloom.sources.uploads import parse_uploads
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.applications import CorrelationStream, ScoringStream
 from riskloom.streaming.backfill import backfill
@@ -278,6 +279,20 @@ def test_a_backlog_is_cut_into_batches_without_losing_rows(spark, odd_dir, tmp_p
     assert_same_rows(job.result().toArrow(), run_sql(odd_dir, streams_sql.STREAM_STATUS_BY_MONTH))
 
 
+def test_uploads_may_span_batches_and_their_headers_may_come_late(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "application_csv")
+    early = lines.where("line_no % 2 = file_id % 2")
+    late = lines.where("line_no % 2 != file_id % 2")
+    job = UploadStream(spark, str(tmp_path))
+    job.store(early, "early")
+    assert rows(job.quarantine()) == rows(parse_uploads(early, require_applicant=True).rejects())
+    with stopped_at("held/manifests"):
+        job.store(late, "late")
+    job.store(late, "late")
+    assert_same_rows(job.result().toArrow(), run_sql(odd_dir, streams_sql.STREAM_CSV_INGEST))
+    assert rows(job.quarantine()) == rows(parse_uploads(lines, require_applicant=True).rejects())
+
+
 def test_an_empty_stream_still_lists_every_feature(spark, tmp_path):
     nothing = table(spark, [], "sk_id_curr long, target int, age int, segment string")
     result = backfill(CorrelationStream(spark, str(tmp_path)), nothing, "sk_id_curr")
