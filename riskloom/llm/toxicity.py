@@ -50,9 +50,10 @@ class ToxicityModel:
         """Learn from ``labels`` of ``(doc_id, grade)``; 0 is harmless and higher is worse.
 
         At most ``max_docs`` whole documents and ``max_bytes`` of text are sampled, evenly over
-        the grades and weighted back to their true shares. Null labels and labels without a
-        document are ignored, and of several for one document the worst counts. With a single
-        grade the model always predicts it, and without any it predicts 0.
+        the grades and weighted back to their true shares. A document of over an eighth of
+        ``max_bytes`` is not learnt from, though it is scored like any other. Null labels and labels
+        without a document are ignored, and of several for one document the worst counts. With a
+        single grade the model always predicts it, and without any it predicts 0.
         """
         sample = _labelled_sample(docs, labels, max_docs, max_bytes)
         grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
