@@ -3,11 +3,15 @@
 import threading
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from riskloom.jobs.training import compare_models
 from riskloom.models.boosting import Boosting
+from riskloom.operators.auc import series_auc
+from riskloom.operators.batches import to_matrix
 from riskloom.sources.inputs import Locations
+from tests.helpers import features_of, frame, pair_auc
 
 
 def test_compared_learners_do_not_run_at_the_same_time(spark, odd_dir, tmp_path):
@@ -21,3 +25,21 @@ def test_compared_learners_do_not_run_at_the_same_time(spark, odd_dir, tmp_path)
     with mock.patch.object(Boosting, "fit", fit), pytest.raises(InterruptedError):
         compare_models(spark, locations, str(tmp_path), [Boosting(1), Boosting(2)])
     assert threads == [threading.current_thread()]
+
+
+@pytest.mark.parametrize("task_rows", [60, 1000])
+def test_series_auc_is_exact_with_ties_and_in_any_number_of_slices(spark, task_rows):
+    draw = np.random.default_rng(5)
+    matrix = np.column_stack([draw.random(500), draw.integers(0, 4, 500), np.zeros(500)])
+    labels = (draw.random(500) < matrix[:, 0]).astype(int)
+
+    def series(batch):
+        unpaid = batch["target"].to_numpy() == 1
+        for number, scores in enumerate(to_matrix(batch["features"]).T):
+            yield number, [scores[~unpaid], scores[unpaid]]
+        yield 3, [scores, scores[:0]]
+
+    given = features_of(spark, matrix, labels).rows
+    found = frame(series_auc(given, 500, series, task_rows), "series")
+    np.testing.assert_allclose(found.auc, [*(pair_auc(x, labels) for x in matrix.T), np.nan])
+    assert found.n_positive.tolist() == [labels.sum()] * 3 + [0]
