@@ -8,10 +8,11 @@ import pytest
 
 from riskloom.jobs.training import compare_models
 from riskloom.models.boosting import Boosting
+from riskloom.models.forest import Forest
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import to_matrix
 from riskloom.sources.inputs import Locations
-from tests.helpers import features_of, frame, pair_auc
+from tests.helpers import features_of, frame, pair_auc, training_set
 
 
 def test_compared_learners_do_not_run_at_the_same_time(spark, odd_dir, tmp_path):
@@ -43,3 +44,17 @@ def test_series_auc_is_exact_with_ties_and_in_any_number_of_slices(spark, task_r
     found = frame(series_auc(given, 500, series, task_rows), "series")
     np.testing.assert_allclose(found.auc, [*(pair_auc(x, labels) for x in matrix.T), np.nan])
     assert found.n_positive.tolist() == [labels.sum()] * 3 + [0]
+
+
+def test_forests_that_fill_the_cores_grow_two_at_a_time(spark, monkeypatch):
+    count = 2 * spark.sparkContext.defaultParallelism
+    given = training_set(spark, [[i] for i in range(count)], [i // 2 % 2 for i in range(count)])
+    seen = []
+
+    def record(_, fits, at_once=None):
+        seen.append((at_once, fits[0].args[0].storageLevel.useMemory))
+
+    monkeypatch.setattr("riskloom.models.forest._PARTITION_CELLS", 100)
+    monkeypatch.setattr("riskloom.models.forest.side_by_side", record)
+    Forest().fit(given)
+    assert seen == [(2, False)]
