@@ -1,15 +1,18 @@
 """The tree-model queries, judged by held-out accuracy and by consistency with their own scores."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
 from riskloom.models.pruning import shrinking_fits
 from riskloom.plans import preparation_sql, training
 from tests.compare import run_sql
-from tests.helpers import frame, pair_auc, pair_metrics, rows, training_set
+from tests.helpers import features_of, frame, pair_auc, pair_metrics, rows, training_set
 
 
 def _metrics_of_written_scores(path: str) -> np.ndarray:
@@ -150,3 +153,17 @@ def test_forest_importances_follow_from_the_nodes(spark, tmp_path):
         decreases[node.treeID, node.split.featureIndex] += node.gain * sum(node.impurityStats)
     shares = [tree / tree.sum() for tree in decreases if tree.any()]
     np.testing.assert_allclose(fitted.importances(), [np.mean(shares, axis=0)])
+
+
+def test_forests_score_whole_batches_exactly_as_mllib_scores_rows(spark):
+    draw = np.random.default_rng(10)
+    matrix = draw.integers(0, 9, (300, 4)) / 2
+    given = training_set(spark, matrix, (draw.random(300) < matrix[:, 0] / 4).astype(int))
+    fitted = Forest(trees=7, max_depth=6).fit(given.only_folds([0]))
+    [forest] = fitted.forests
+    on_thresholds = features_of(spark, draw.integers(-1, 19, (200, 4)) / 4).rows
+    vectors = on_thresholds.withColumn("features", array_to_vector("features"))
+    expected = {row.sk_id_curr: [row.probability[1]] for row in forest.transform(vectors).collect()}
+    with mock.patch.object(forest, "transform", side_effect=AssertionError("scored row by row")):
+        scored = fitted.score(on_thresholds)
+    assert dict(scored.select("sk_id_curr", "probabilities").collect()) == expected
