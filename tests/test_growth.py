@@ -11,6 +11,7 @@ from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import to_matrix
+from riskloom.operators.scaling import Scaling
 from riskloom.sources.inputs import Locations
 from tests.helpers import features_of, frame, pair_auc, training_set
 
@@ -58,3 +59,12 @@ def test_forests_that_fill_the_cores_grow_two_at_a_time(spark, monkeypatch):
     monkeypatch.setattr("riskloom.models.forest.side_by_side", record)
     Forest().fit(given)
     assert seen == [(2, False)]
+
+
+def test_scaling_interprets_no_lambda_per_value(spark, capsys):
+    features = features_of(spark, [[1, 7], [np.nan, 7], [2, np.nan], [5, 7]])
+    scaled = Scaling.fit(features).apply(features).rows
+    scaled.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    found = np.stack(frame(scaled, "sk_id_curr").features)
+    assert found.tolist() == [[0, 0], [0.25, 0], [0.25, 0], [1, 0]]
