@@ -9,11 +9,12 @@ import pytest
 from riskloom.jobs.training import compare_models
 from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
+from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import to_matrix
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.inputs import Locations
-from tests.helpers import features_of, frame, pair_auc, training_set
+from tests.helpers import features_of, frame, pair_auc, rows, training_set
 
 
 def test_compared_learners_do_not_run_at_the_same_time(spark, odd_dir, tmp_path):
@@ -68,3 +69,13 @@ def test_scaling_interprets_no_lambda_per_value(spark, capsys):
     assert "lambdafunction" not in capsys.readouterr().out
     found = np.stack(frame(scaled, "sk_id_curr").features)
     assert found.tolist() == [[0, 0], [0.25, 0], [0.25, 0], [1, 0]]
+
+
+def test_pruning_fits_folds_with_the_same_features_together(spark):
+    matrix = np.random.default_rng(3).random((200, 4))
+    given = training_set(spark, matrix, (matrix[:, 0] > matrix[:, 1]).astype(int))
+    with mock.patch.object(Boosting, "fit", autospec=True, side_effect=Boosting.fit) as fits:
+        _, together = next(shrinking_fits(given, Boosting(1), 0.5))
+    assert fits.call_count == 1
+    [alone] = next(shrinking_fits(given.only_folds([1]), Boosting(1), 0.5))
+    assert (together.used, rows(together.scores)) == (alone.used, rows(alone.scores))
