@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.jobs.training import compare_models
+from riskloom.models import trees
 from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
 from riskloom.models.pruning import shrinking_fits
@@ -79,3 +80,17 @@ def test_pruning_fits_folds_with_the_same_features_together(spark):
     assert fits.call_count == 1
     [alone] = next(shrinking_fits(given.only_folds([1]), Boosting(1), 0.5))
     assert (together.used, rows(together.scores)) == (alone.used, rows(alone.scores))
+
+
+def test_histograms_skip_usual_bins_and_still_count_them():
+    draw = np.random.default_rng(2)
+    bins = (draw.integers(0, 200, (500, 3)) * (draw.random((500, 3)) < 0.2)).astype(np.uint8)
+    starts, chosen = np.array([0, 200, 400, 600]), np.arange(0, 500, 3)
+    derivatives = draw.integers(-8, 8, (2, len(chosen))) / 4
+    cells = trees.SparseCells.of(bins, starts)
+    assert cells.other.total_values_length == 2 * np.count_nonzero(bins)
+    every_cell = (bins[chosen] + starts[:-1]).ravel()
+    amounts = [*derivatives, np.ones(len(chosen))]
+    expected = [np.bincount(every_cell, amount.repeat(3), 600) for amount in amounts]
+    np.testing.assert_array_equal(cells.histogram(starts, chosen, derivatives), expected)
+    assert not cells.histogram(starts, chosen[:0], derivatives[:, :0]).any()
