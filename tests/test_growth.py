@@ -13,6 +13,7 @@ from riskloom.models.forest import Forest
 from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import to_matrix
+from riskloom.operators.binning import bin_edges
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.inputs import Locations
 from tests.helpers import features_of, frame, pair_auc, rows, training_set
@@ -94,3 +95,13 @@ def test_histograms_skip_usual_bins_and_still_count_them():
     expected = [np.bincount(every_cell, amount.repeat(3), 600) for amount in amounts]
     np.testing.assert_array_equal(cells.histogram(starts, chosen, derivatives), expected)
     assert not cells.histogram(starts, chosen[:0], derivatives[:, :0]).any()
+
+
+@pytest.mark.parametrize("task_rows", [70, 1000])
+def test_bin_edges_need_no_row_per_value(spark, capsys, task_rows):
+    values = np.random.default_rng(1).permutation(600)
+    features = features_of(spark, np.column_stack([values, values * np.nan, -0.0 * values]))
+    edges = bin_edges(features, 3, 600, task_rows)
+    assert rows(edges) == [(0, 199), (0, 399), (0, 599), (2, 0)]
+    edges.explain()
+    assert "posexplode" not in capsys.readouterr().out
