@@ -12,7 +12,7 @@ from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
 from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
-from riskloom.operators.batches import to_matrix
+from riskloom.operators.batches import sum_batches, to_matrix
 from riskloom.operators.binning import bin_edges
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.inputs import Locations
@@ -105,3 +105,10 @@ def test_bin_edges_need_no_row_per_value(spark, capsys, task_rows):
     assert rows(edges) == [(0, 199), (0, 399), (0, 599), (2, 0)]
     edges.explain()
     assert "posexplode" not in capsys.readouterr().out
+
+
+def test_partial_sums_are_not_collected_as_pickled_rows(spark):
+    numbers = spark.range(100, numPartitions=3)
+    with mock.patch.object(type(numbers), "collect", side_effect=AssertionError("pickled")):
+        total = sum_batches(numbers, lambda batch: np.full(2, float(batch.num_rows)), 2)
+    assert total.tolist() == [100, 100]
