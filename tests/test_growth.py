@@ -6,6 +6,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from riskloom.functions import csv_text
 from riskloom.jobs.training import compare_models
 from riskloom.models import trees
 from riskloom.models.boosting import Boosting
@@ -15,6 +16,7 @@ from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import sum_batches, to_matrix
 from riskloom.operators.binning import bin_edges
 from riskloom.operators.scaling import Scaling
+from riskloom.sources.csv_files import read_csv
 from riskloom.sources.inputs import Locations
 from tests.helpers import features_of, frame, pair_auc, rows, training_set
 
@@ -112,3 +114,12 @@ def test_partial_sums_are_not_collected_as_pickled_rows(spark):
     with mock.patch.object(type(numbers), "collect", side_effect=AssertionError("pickled")):
         total = sum_batches(numbers, lambda batch: np.full(2, float(batch.num_rows)), 2)
     assert total.tolist() == [100, 100]
+
+
+def test_types_that_early_records_rule_out_are_not_tried_again(spark, tmp_path):
+    path = tmp_path / "made_up.csv"
+    path.write_text("a,b,c,d,e\n" + "1,x,NA,1,1\n" * 1500 + "1.5,1,true,x,2\n")
+    with mock.patch.object(csv_text, "fitting_types", wraps=csv_text.fitting_types) as tried:
+        types = [name for _, name in read_csv(spark, str(path)).dtypes]
+    assert types == ["double", "string", "boolean", "string", "bigint"]
+    assert list(tried.call_args.args[1]) == ["bigint", "double"]
