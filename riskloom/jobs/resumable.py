@@ -10,12 +10,14 @@ from riskloom.errors import InputError
 from riskloom.jobs.training import predictions_path
 from riskloom.models.base import Learner, TrainingSet
 from riskloom.models.data import IS_TEST, IS_TRAIN, ModelData
+from riskloom.models.logistic import Logistic
 from riskloom.operators.auc import fold_metrics
 from riskloom.operators.vectors import Features
 from riskloom.schema import APPLICANT, DEFAULT_FOLDS, LABEL
 from riskloom.sources import files
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.inputs import Inputs, Locations
+from riskloom.sources.scratch import materialize
 from riskloom.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -53,13 +55,11 @@ class ResumableTraining:
         chosen = missing[:max_folds]
         if chosen:
             vectors, training = self._prepared()
-            for fold in chosen:
-                _log.info("run %d is fitting fold %d", run_no, fold)
-                scored = self._learner.fit(training.only_folds([fold])).score(vectors.rows)
-                rows = scored.selectExpr(
-                    "*", f"{fold} AS model_fold", "probabilities[0] AS score", f"{run_no} AS run_no"
-                )
-                self._scores.append(rows.drop("probabilities"), f"fold-{fold}")
+            # Logistic models all finish in the passes that one needs. Trees take long enough for
+            # each fold to be worth storing before the next begins.
+            together = isinstance(self._learner, Logistic)
+            for folds in [chosen] if together else [[fold] for fold in chosen]:
+                self._fit_and_store(vectors, training.only_folds(folds), run_no)
         if chosen == missing and not self.is_finished():
             means = self.test_scores().groupBy(APPLICANT).agg(F.avg("probability").alias(LABEL))
             write_csv(means, predictions_path(self._folder, self._learner.model_type))
@@ -79,6 +79,15 @@ class ResumableTraining:
         """The training and validation AUC of the finished folds."""
         return fold_metrics(self._scores.read().where(IS_TRAIN))
 
+    def _fit_and_store(self, vectors: Features, training: TrainingSet, run_no: int) -> None:
+        _log.info("run %d is fitting folds %s", run_no, list(training.class_counts))
+        scored = materialize(self._learner.fit(training).score(vectors.rows))
+        for i, fold in enumerate(training.class_counts):
+            rows = scored.selectExpr(
+                "*", f"{fold} AS model_fold", f"probabilities[{i}] AS score", f"{run_no} AS run_no"
+            )
+            self._scores.append(rows.drop("probabilities"), f"fold-{fold}")
+
     def _register_run(self) -> int:
         """Number this start, and refuse to continue the work of a different job."""
         job = {

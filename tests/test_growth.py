@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from riskloom.functions import csv_text
+from riskloom.jobs.resumable import ResumableTraining
 from riskloom.jobs.training import compare_models
 from riskloom.models import trees
 from riskloom.models.boosting import Boosting
 from riskloom.models.forest import Forest
+from riskloom.models.logistic import Logistic
 from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import sum_batches, to_matrix
@@ -123,3 +125,11 @@ def test_types_that_early_records_rule_out_are_not_tried_again(spark, tmp_path):
         types = [name for _, name in read_csv(spark, str(path)).dtypes]
     assert types == ["double", "string", "boolean", "string", "bigint"]
     assert list(tried.call_args.args[1]) == ["bigint", "double"]
+
+
+def test_missing_logistic_folds_share_their_passes(spark, odd_dir, tmp_path):
+    job = ResumableTraining(spark, Locations.in_folder(spark, odd_dir), str(tmp_path), Logistic())
+    with mock.patch.object(Logistic, "fit", autospec=True, side_effect=Logistic.fit) as fits:
+        assert job.run(max_folds=3) == [0, 1, 2]
+    assert fits.call_count == 1
+    assert rows(job.test_scores().select("fold").distinct()) == [(0,), (1,), (2,)]
