@@ -47,7 +47,7 @@ class StatementFeatures:
         else:
             # New columns concern every row, so all are derived anew from the stored totals.
             rows = _extend(self._applicants, self._by_loan.read(), self._totals.read(), layout)
-            self._features.replace(rows, label, **layout)
+            self._features.replace(rows, label, expected_rows=self._applicants.count(), **layout)
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -66,14 +66,15 @@ class StatementFeatures:
                 vocabulary = _union(self._totals.notes()["vocabulary"], vocabulary)
                 both = totals.unionByName(self._totals.lookup(totals))
                 totals = subtotals(both, groups, numbers, merge=True)
-            self._totals.upsert(totals, label, numbers=numbers, vocabulary=vocabulary)
+            layout = {"numbers": numbers, "vocabulary": vocabulary}
+            self._totals.upsert(totals, label, expected_rows=delivered.count(), **layout)
 
     def _refresh_touched(self, label: str, layout: dict) -> None:
         with cached(self.touched_by(label)) as touched:
             owners = self._by_borrower.lookup(touched)
             applicants = keep_columns(self._features.lookup(touched), self._applicants.columns)
             rows = _extend(applicants, owners, self._totals.lookup(owners), layout)
-            self._features.upsert(rows, label, **layout)
+            self._features.upsert(rows, label, expected_rows=touched.count(), **layout)
 
 
 def _extend(applicants: DataFrame, owners: DataFrame, totals: DataFrame, layout: dict) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.concurrency import shuffle_partitions
 from riskloom.errors import InputError, MissingInputError
 from riskloom.operators.joins import lookup_join
 from riskloom.sources import files
@@ -26,6 +27,9 @@ MAX_CHANGES = 16
 
 _MIN_BUCKETS = 8
 
+# Rows are gathered by bucket only to avoid files of fewer values than this.
+_MIN_FILE_CELLS = 25_000
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -102,11 +106,14 @@ class VersionedTable:
         rows = self._scan_changes(manifest, manifest.latest)
         return rows.where("NOT _cleared").drop("_version", "_cleared")
 
-    def replace(self, rows: DataFrame, label: str, **notes: Any) -> None:
-        """Make these rows the whole table. Their columns may differ from the earlier ones."""
+    def replace(self, rows: DataFrame, label: str, *, expected_rows: int = 0, **notes: Any) -> None:
+        """Make these rows the whole table. Their columns may differ from the earlier ones.
+
+        A rough number of ``expected_rows`` saves a large write its shuffle by bucket.
+        """
         last = self._last(rows)
         empty = _Manifest(last.version + 1, rows.schema.jsonValue(), last.buckets, notes=notes)
-        self._commit(replace(empty, snapshots=self._write(rows, empty)), label)
+        self._commit(replace(empty, snapshots=self._write(rows, empty, expected_rows)), label)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows to a table without a key, unless this label has been appended before.
@@ -124,7 +131,13 @@ class VersionedTable:
         self._commit(replace(last, version=last.version + 1, snapshots=folders), label)
 
     def upsert(
-        self, rows: DataFrame, label: str, cleared: DataFrame | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        label: str,
+        cleared: DataFrame | None = None,
+        *,
+        expected_rows: int = 0,
+        **notes: Any,
     ) -> None:
         """Make these the only rows of their keys. Keys in ``cleared`` lose their old rows too."""
         last = self._last(rows)
@@ -133,7 +146,7 @@ class VersionedTable:
         if cleared is not None:
             markers = cleared.selectExpr(*self._key, "true AS _cleared")
             change = change.unionByName(markers, allowMissingColumns=True)
-        latest = self._write(change.selectExpr("*", f"{version} AS _version"), last)
+        latest = self._write(change.selectExpr("*", f"{version} AS _version"), last, expected_rows)
         changes = [*last.changes, *latest]
         manifest = replace(last, version=version, changes=changes, latest=latest, notes=notes)
         self._commit(manifest, label)
@@ -163,14 +176,17 @@ class VersionedTable:
         # As text, a key has the same bucket whatever the width of its type in a delivery.
         return F.expr(f"pmod(xxhash64(string({self._key[0]})), {manifest.buckets})")
 
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> list[str]:
+    def _write(self, rows: DataFrame, manifest: _Manifest, expected_rows: int = 0) -> list[str]:
         name = uuid.uuid4().hex
         path = f"{self._path}/data/{name}"
         if not self._key:
             rows.write.parquet(path)
             return [name]
-        bucketed = rows.withColumn("_bucket", self._bucket(manifest)).hint("rebalance", "_bucket")
-        bucketed.write.parquet(path, partitionBy="_bucket")
+        bucketed = rows.withColumn("_bucket", self._bucket(manifest))
+        scattered_files = shuffle_partitions(self._spark) * manifest.buckets
+        if expected_rows * len(rows.columns) < scattered_files * _MIN_FILE_CELLS:
+            bucketed = bucketed.hint("rebalance", "_bucket")
+        bucketed.write.parquet(path, partitionBy="_bucket", compression="zstd")
         return [f"{name}/{bucket}" for bucket in files.names(self._spark, f"{path}/_bucket=*")]
 
     def _commit(self, manifest: _Manifest, label: str) -> None:

@@ -20,6 +20,7 @@ from riskloom.operators.binning import bin_edges
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.inputs import Locations
+from riskloom.sources.versioned import VersionedTable
 from tests.helpers import features_of, frame, pair_auc, rows, training_set
 
 
@@ -133,3 +134,12 @@ def test_missing_logistic_folds_share_their_passes(spark, odd_dir, tmp_path):
         assert job.run(max_folds=3) == [0, 1, 2]
     assert fits.call_count == 1
     assert rows(job.test_scores().select("fold").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_a_large_write_is_not_shuffled_by_bucket(spark, tmp_path):
+    given = spark.range(400, numPartitions=3).selectExpr("id AS k", "-id AS v")
+    stored = VersionedTable(spark, str(tmp_path), "k", buckets=2)
+    stored.replace(given, "large", expected_rows=10**9)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 3 * 2
+    assert rows(stored.read()) == rows(given)
+    assert rows(stored.lookup(given.where("k = 7"))) == [(7, -7)]
