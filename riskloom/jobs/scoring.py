@@ -41,5 +41,6 @@ def score_applications(
     def read(location: str, name: str, *needed: str) -> DataFrame:
         return read_input(spark, location, name, needed, scorer.csv_types[name])
 
-    history = scorer.history(read(loans, LOANS), read(statements, STATEMENTS))
-    return scorer.score(read(applications, TEST, *scorer.layout.application_columns()), history)
+    sources = read(loans, LOANS), read(statements, STATEMENTS)
+    to_score = read(applications, TEST, *scorer.layout.application_columns())
+    return scorer.score(to_score, scorer.history(*sources, to_score))

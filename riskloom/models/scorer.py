@@ -16,8 +16,9 @@ from riskloom.models.layout import FeatureLayout
 from riskloom.models.learners import learner_for
 from riskloom.operators.encoding import unseen_count
 from riskloom.operators.history import history_features
+from riskloom.operators.joins import prefilter
 from riskloom.operators.scaling import FeatureStatistics, Scaling
-from riskloom.schema import APPLICANT, DEFAULT_FOLDS, LABEL, LOANS, STATEMENTS, TEST
+from riskloom.schema import APPLICANT, DEFAULT_FOLDS, LABEL, LOAN, LOANS, STATEMENTS, TEST
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs
 
@@ -86,8 +87,16 @@ class Scorer:
         }
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
-    def history(self, loans: DataFrame, statements: DataFrame) -> DataFrame:
-        """The history features that the models were fitted on, for :meth:`score`."""
+    def history(
+        self, loans: DataFrame, statements: DataFrame, applications: DataFrame | None = None
+    ) -> DataFrame:
+        """The history features that the models were fitted on, for :meth:`score`.
+
+        Given the ``applications`` to score, most other borrowers are left out before any shuffle.
+        """
+        if applications is not None:
+            loans = prefilter(loans, applications, APPLICANT)
+            statements = prefilter(statements, loans, LOAN)
         return history_features(loans, statements, self.layout.history)
 
     def check(self, applications: DataFrame) -> None:

@@ -17,6 +17,7 @@ from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import sum_batches, to_matrix
 from riskloom.operators.binning import bin_edges
+from riskloom.operators.joins import prefilter
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.inputs import Locations
@@ -143,3 +144,13 @@ def test_a_large_write_is_not_shuffled_by_bucket(spark, tmp_path):
     assert len(list(tmp_path.rglob("part-*.parquet"))) == 3 * 2
     assert rows(stored.read()) == rows(given)
     assert rows(stored.lookup(given.where("k = 7"))) == [(7, -7)]
+
+
+def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    given = spark.range(4000).selectExpr("id", "nullif(id % 2000, 5) AS k")
+    wanted = spark.range(100).toDF("k")
+    exact = set(rows(given.where("k < 100")))
+    assert set(rows(prefilter(given, wanted, "k"))) == exact
+    crowded = set(rows(prefilter(given, wanted, "k", words=8)))
+    assert exact < crowded and len(crowded) < 1500
+    assert exact <= set(rows(prefilter(given, wanted.selectExpr("int(k) AS k"), "k")))
