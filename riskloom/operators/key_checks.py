@@ -1,15 +1,23 @@
 """Checks of what the feature joins take for granted: unique keys, and rows that find a match."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import shuffle_partitions
 from riskloom.functions.sql import quote, text
 from riskloom.operators.projection import nan_to_null, to_rows
-from riskloom.schema import APPLICANT, LOAN, LOANS, STATEMENTS, TEST, TRAIN
+from riskloom.schema import APPLICANT, DEFAULT_SEED, LOAN, LOANS, STATEMENTS, TEST, TRAIN
 from riskloom.sources.inputs import Inputs, stack_applications
 
+# The values that one task holds while it compares the rows of its keys.
+_TASK_CELLS = 2_500_000
+
+# A key with a task's worth of rows turns up about this often in the sample that finds hot keys.
+_HOT_SAMPLE_ROWS = 100
+
 # Per table and outcome, how many rows one borrower contributes; see _linked_counts for the terms.
 _OUTCOMES = {
     (TRAIN, "no_loans"): "if(loans IS NULL, train_rows, 0)",
@@ -29,15 +37,25 @@ _OUTCOMES = {
 }
 
 
-def audit_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+def audit_keys(table: DataFrame, key: Sequence[str], task_cells: int = _TASK_CELLS) -> DataFrame:
     """One row that counts null keys, repeated keys, and repeated keys whose rows disagree.
 
-    Copies are counted before the first shuffle and variants before the second, so neither a hot
-    key nor a much repeated row gathers in one task.
+    Ordinary keys are nearly unique, so combining them before the shuffle would hold a whole input
+    split in memory for nothing. They are dealt to tasks of about ``task_cells`` values instead.
+    Hot keys have their copies counted before a first shuffle and their variants before a second,
+    so they never gather in one task. A sample tells the two apart, which affects no count.
     """
-    columns = [quote(name) for name in table.columns]
-    variants = nan_to_null(table).groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    keys = variants.groupBy(*key).agg(F.expr("sum(_copies) AS n"), F.expr("count(*) AS variants"))
+    rows, count = nan_to_null(table), table.count()
+    tasks = math.ceil(count * len(table.columns) / task_cells)
+    digest = F.xxhash64(*map(quote, key))
+    sample = rows.select(digest.alias("digest")).sample(
+        min(1.0, _HOT_SAMPLE_ROWS * len(table.columns) / task_cells), DEFAULT_SEED
+    )
+    frequent = sample.groupBy("digest").count().where(f"count > {_HOT_SAMPLE_ROWS // 2}")
+    is_hot = digest.isin([row.digest for row in frequent.collect()] if tasks > 1 else [])
+    partitions = max(tasks, shuffle_partitions(table.sparkSession))
+    ordinary = rows.where(~is_hot).repartition(partitions, *key)
+    keys = _per_key(ordinary, key).union(_per_key(rows.where(is_hot), key))
     filled = " AND ".join(f"{quote(name)} IS NOT NULL" for name in key)
     return keys.selectExpr(
         "coalesce(sum(n), 0) AS n_rows",
@@ -63,6 +81,11 @@ def join_coverage(inputs: Inputs) -> DataFrame:
     return to_rows(totals, [], outputs).where("n_rows > 0").selectExpr("*", share)
 
 
+def _per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    variants = rows.groupBy(*map(quote, rows.columns)).agg(F.expr("count(*) AS _copies"))
+    return variants.groupBy(*key).agg(F.expr("sum(_copies) AS n"), F.expr("count(*) AS variants"))
+
+
 def _linked_counts(inputs: Inputs) -> DataFrame:
     """Per borrower, their applications, loans and statements. Whatever has none is under null.
 

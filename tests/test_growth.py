@@ -18,6 +18,7 @@ from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import sum_batches, to_matrix
 from riskloom.operators.binning import bin_edges
 from riskloom.operators.joins import prefilter
+from riskloom.operators.key_checks import audit_keys
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.inputs import Locations
@@ -154,3 +155,12 @@ def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
     crowded = set(rows(prefilter(given, wanted, "k", words=8)))
     assert exact < crowded and len(crowded) < 1500
     assert exact <= set(rows(prefilter(given, wanted.selectExpr("int(k) AS k"), "k")))
+
+
+def test_key_audit_tasks_multiply_with_the_rows_and_hot_keys_still_count(spark, capsys):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id div 4 END AS k"
+    given = spark.range(8000).selectExpr(key, "if(id < 400, id, 0) AS v")
+    audit = audit_keys(given, ["k"], task_cells=1000)
+    audit.explain()
+    assert ", 16), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows(audit) == [(8000, 2000, 2001, 2001, 101, 2000)]
