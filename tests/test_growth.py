@@ -17,7 +17,7 @@ from riskloom.models.pruning import shrinking_fits
 from riskloom.operators.auc import series_auc
 from riskloom.operators.batches import sum_batches, to_matrix
 from riskloom.operators.binning import bin_edges
-from riskloom.operators.joins import prefilter
+from riskloom.operators.joins import lookup_join, prefilter
 from riskloom.operators.key_checks import audit_keys
 from riskloom.operators.scaling import Scaling
 from riskloom.sources.csv_files import read_csv
@@ -164,3 +164,12 @@ def test_key_audit_tasks_multiply_with_the_rows_and_hot_keys_still_count(spark,
     audit.explain()
     assert ", 16), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert rows(audit) == [(8000, 2000, 2001, 2001, 101, 2000)]
+
+
+def test_a_lookup_that_cannot_be_spread_keeps_its_partitioning(spark, capsys):
+    given, lookup = spark.range(900).selectExpr("id % 300 AS k"), spark.range(200).toDF("k")
+    found = lookup_join(given, lookup.hint("merge"), "k", "left_semi", "k", broadcast_rows=10)
+    counts = found.groupBy("k").count()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(k#") == 2
+    assert rows(counts) == [(k, 3) for k in range(200)]
