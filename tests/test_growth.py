@@ -173,3 +173,13 @@ def test_a_lookup_that_cannot_be_spread_keeps_its_partitioning(spark, capsys):
     counts.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(k#") == 2
     assert rows(counts) == [(k, 3) for k in range(200)]
+
+
+def test_logistic_passes_read_packed_vectors(spark):
+    matrix = np.random.default_rng(4).random((40, 3))
+    with mock.patch("riskloom.models.logistic.sum_batches", wraps=sum_batches) as passes:
+        Logistic().fit(training_set(spark, matrix, [0, 0, 1, 1] * 10))
+    read = passes.call_args.args[0]
+    assert dict(read.dtypes)["features"] == "binary"
+    unpacked = to_matrix(read.toArrow()["features"].combine_chunks())
+    assert sorted(unpacked.tolist()) == sorted(matrix.tolist())
