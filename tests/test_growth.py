@@ -183,3 +183,12 @@ def test_logistic_passes_read_packed_vectors(spark):
     assert dict(read.dtypes)["features"] == "binary"
     unpacked = to_matrix(read.toArrow()["features"].combine_chunks())
     assert sorted(unpacked.tolist()) == sorted(matrix.tolist())
+
+
+def test_a_large_semi_join_drops_unwanted_rows_before_its_shuffle(spark, capsys):
+    given, lookup = spark.range(900).selectExpr("id % 300 AS k"), spark.range(20).toDF("k")
+    found = lookup_join(given, lookup.hint("merge"), "k", "left_semi", "k", broadcast_rows=10)
+    found.explain()
+    _, _, below_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning(k#")
+    assert "BroadcastHashJoin" in below_shuffle
+    assert rows(found) == rows(given.where("k < 20"))
